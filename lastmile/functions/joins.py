@@ -1,0 +1,20 @@
+"""Join helpers with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a side may have to be shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast only after counting it under ``max_rows``.
+
+    The count runs one cheap job over the (already pruned and filtered) side.
+    Above the bound the side is returned unhinted, so the join shuffles and
+    adaptive execution may still pick a broadcast from runtime sizes.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
