@@ -306,3 +306,91 @@ def operations_view(spark: SparkSession, root: str) -> DataFrame:
     return vw.operations_view(wh.read("fact_deliveries"), wh.read("dim_date"),
                               wh.read_time_dimension(), wh.read("dim_vehicle"),
                               wh.read("dim_driver"), wh.read("dim_route"), wh.read("dim_customer"))
+
+
+# ------------------------------------------------------------- landing, scans
+
+def raw_feed_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land raw scans with their load time, quarantine invalid JSON, write typed scans."""
+    from lastmile.sources import landing as ld
+    rows = read_source(spark, root, "delivery_landing")
+    out = run_folder(spark, "raw_feed_landing")
+    ld.staging_rows(rows).write.mode("overwrite").parquet(out + "/staging_daily_load")
+    landed = spark.read.parquet(out + "/staging_daily_load")
+    parsed = ld.parse_scans(ld.land_raw(rows))
+    parsed.write.mode("overwrite").parquet(out + "/parsed")
+    staged = spark.read.parquet(out + "/parsed")
+    staged.where(~F.col("is_valid")).select("load_id", "load_timestamp", "raw_data") \
+        .write.mode("overwrite").parquet(out + "/quarantine")
+    staged.where(F.col("is_valid")).select(*ld.SCAN_COLUMNS) \
+        .write.mode("overwrite").parquet(out + "/scans")
+    landed.count()
+    return spark.read.parquet(out + "/scans").select(*ld.SCAN_COLUMNS)
+
+
+def latest_delivery_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all parsed scans into an empty per-delivery state table and read the table."""
+    from lastmile.sources import landing as ld
+    from lastmile.streaming import scans as sc
+    scans, _ = ld.split_landing(read_source(spark, root, "delivery_landing"))
+    out = run_folder(spark, "latest_delivery_scan")
+    sc.merge_scan_state(None, scans).write.mode("overwrite").parquet(out + "/state/v=1")
+    state = spark.read.schema(sc.PAIR_SCHEMA).parquet(out + "/state/v=1")
+    return sc.latest_scan_table(state)
+
+
+def write_clustered_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Write deliveries clustered by status and scheduled month, read them back unchanged."""
+    from lastmile.schemas import DELIVERIES
+    from lastmile.sources import layout
+    out = run_folder(spark, "write_clustered_deliveries") + "/deliveries"
+    layout.write_clustered_deliveries(read_source(spark, root, "deliveries"), out)
+    return layout.read_clustered_deliveries(spark, out, DELIVERIES.schema)
+
+
+# ------------------------------------------------------------------ streaming
+
+def incremental_delivery_load(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the deliveries files into an empty warehouse and return the loaded facts."""
+    from lastmile.schemas import DELIVERIES
+    from lastmile.streaming import incremental as inc
+    out = run_folder(spark, "incremental_delivery_load")
+    trips, vehicles, drivers, routes, deliveries = _tables(
+        spark, root, "trips", "vehicles", "drivers", "routes", "deliveries")
+    inc.incremental_load(spark, root, DELIVERIES.schema, trips, vehicles,
+                         drivers, routes, deliveries, out + "/warehouse", out + "/checkpoint",
+                         run_date, max_files_per_trigger, file_glob="deliveries.parquet")
+    return inc.loaded_facts(spark, out + "/warehouse")
+
+
+def late_delivery_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the deliveries files through the late-delivery alert job; read the alert sink."""
+    from lastmile.schemas import DELIVERIES
+    from lastmile.streaming import alerts as al
+    out = run_folder(spark, "late_delivery_alerts")
+    al.run_alerts(spark, root, DELIVERIES.schema, out + "/alerts", out + "/checkpoint",
+                  file_glob="deliveries.parquet")
+    return al.read_alerts(spark, out + "/alerts")
+
+
+def hourly_scan_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landing feed into hourly event-window counts; read the final counts."""
+    from lastmile.streaming import scans as sc
+    out = run_folder(spark, "hourly_scan_counts")
+    sc.run_hourly_counts(spark, root, out + "/changes", out + "/checkpoint",
+                         file_glob="delivery_landing.parquet")
+    return sc.read_hourly_counts(spark, out + "/changes")
+
+
+def stream_scan_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landing feed against known deliveries; read back both sinks."""
+    from lastmile.streaming import scans as sc
+    out = run_folder(spark, "stream_scan_validation")
+    known = ex.distinct_deliveries(read_source(spark, root, "deliveries")
+                                   .select("delivery_id", "tracking_number"))
+    known.write.mode("overwrite").parquet(out + "/known")
+    sc.run_scan_validation(spark, root, spark.read.parquet(out + "/known"), out + "/accepted",
+                           out + "/quarantine", out + "/checkpoint",
+                           file_glob="delivery_landing.parquet")
+    return sc.read_scan_status(spark, out + "/accepted", out + "/quarantine")

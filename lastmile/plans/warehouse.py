@@ -9,13 +9,12 @@ is never read, and any earlier state can be read back by batch id.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastmile import schemas as S
+from lastmile.session import path_exists
 
 TABLE_SCHEMAS = {
     "dim_customer": S.DIM_CUSTOMER,
@@ -41,15 +40,7 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def _exists(self, table: str) -> bool:
-        path = self.path(table)
-        if "://" in path and not path.startswith("file:"):
-            jvm = self.spark._jvm
-            p = jvm.org.apache.hadoop.fs.Path(path)
-            fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-            return fs.exists(p)
-        return os.path.isdir(path.removeprefix("file:")) and any(
-            n.startswith("etl_batch_id=") or n.endswith(".parquet")
-            for n in os.listdir(path.removeprefix("file:")))
+        return path_exists(self.spark, self.path(table))
 
     def _schema(self, table: str) -> T.StructType:
         if table == "dim_time":
@@ -90,7 +81,8 @@ class Warehouse:
             df = df.where(F.col("etl_batch_id") < before)
         if table == "dim_time":
             return df
-        return df.join(F.broadcast(self.completed_batches()), "etl_batch_id", "left_semi")
+        cols = df.columns
+        return df.join(F.broadcast(self.completed_batches()), "etl_batch_id", "left_semi").select(*cols)
 
     def read_for_batch(self, table: str, batch_id: int) -> DataFrame:
         """Rows of complete batches before ``batch_id`` plus batch ``batch_id`` itself.
