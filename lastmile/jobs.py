@@ -394,3 +394,65 @@ def stream_scan_validation(spark: SparkSession, root: str) -> DataFrame:
                            out + "/quarantine", out + "/checkpoint",
                            file_glob="delivery_landing.parquet")
     return sc.read_scan_status(spark, out + "/accepted", out + "/quarantine")
+
+
+# ------------------------------------------------------------------ synthesis
+
+TRIPS_PER_VEHICLE = 500
+SYNTHESIS_NOW = dt.datetime(2026, 1, 1, 0, 0, 0)
+
+
+def weighted_assign(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """A repeatable vehicle class per vehicle, drawn from the class weights."""
+    from lastmile.operators import synthesis as sy
+    return sy.vehicle_class_assignment(read_source(spark, root, "vehicles"), seed)
+
+
+def expand_routes(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    from lastmile.operators import synthesis as sy
+    return sy.expand_routes(*_tables(spark, root, "cities", "city_distances"), seed)
+
+
+def synthesize_trips(spark: SparkSession, root: str, seed: int = 42,
+                     trips_per_vehicle: int = TRIPS_PER_VEHICLE) -> DataFrame:
+    """Trips over two years for the given fleet: ``trips_per_vehicle`` per vehicle."""
+    from lastmile.operators import synthesis as sy
+    vehicles, drivers, routes = _tables(spark, root, "vehicles", "drivers", "routes")
+    n = vehicles.count() * trips_per_vehicle
+    return sy.synthesize_trips(spark, n, vehicles, drivers, routes, SYNTHESIS_NOW, seed)
+
+
+def expand_deliveries(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    from lastmile.operators import synthesis as sy
+    return sy.expand_deliveries(read_source(spark, root, "trips"), seed)
+
+
+def clamp_to_trip(spark: SparkSession, root: str) -> DataFrame:
+    from lastmile.operators import synthesis as sy
+    return sy.clamp_to_trip(*_tables(spark, root, "deliveries", "trips"))
+
+
+def allocate_weight(spark: SparkSession, root: str) -> DataFrame:
+    from lastmile.operators import synthesis as sy
+    return sy.allocate_package_weights(*_tables(spark, root, "deliveries", "trips"))
+
+
+def schedule_maintenance(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    from lastmile.operators import synthesis as sy
+    return sy.schedule_maintenance(*_tables(spark, root, "vehicles", "trips"), seed)
+
+
+def synthesize_fleet_data(spark: SparkSession, root: str, vehicles: int = 200, drivers: int = 400,
+                          trips: int = 20_000, seed: int = 42) -> DataFrame:
+    """Generate a fleet over the given cities, validate it and return its summary row."""
+    from lastmile.plans.generate import FleetSize, synthesize_and_validate
+    cities, distances = _tables(spark, root, "cities", "city_distances")
+    out = run_folder(spark, "synthesize_fleet_data")
+    return synthesize_and_validate(spark, cities, distances, out, FleetSize(vehicles, drivers, trips),
+                                   SYNTHESIS_NOW, seed)
+
+
+def trip_eta_model(spark: SparkSession, root: str) -> DataFrame:
+    """Learn trip durations before the cutoff and predict later trips' arrivals."""
+    from lastmile.operators.eta import trip_eta_model as model
+    return model(*_tables(spark, root, "trips", "routes", "vehicles"))

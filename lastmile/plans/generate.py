@@ -1,0 +1,105 @@
+"""Generate a consistent fleet data set of any size, validate it and summarize it.
+
+Parents first (vehicles, drivers, routes), then trips, their stops
+(deliveries) and services (maintenance). Ids are computed, so nothing is
+read back to link children to parents. The generated tables pass the
+orphan, reversed-trip, overweight and tracking checks by construction; the
+validation report and the JSON summary confirm it.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lastmile import schemas as S
+from lastmile.functions.draws import uniform, uniform_between, weighted_choice
+from lastmile.operators import quality as qa
+from lastmile.operators import synthesis as sy
+from lastmile.operators.keys import assign_keys
+
+
+@dataclass(frozen=True)
+class FleetSize:
+    vehicles: int = 200
+    drivers: int = 400
+    trips: int = 100_000
+
+
+def synthesize_deliveries(trips: DataFrame, seed: int = sy.SEED) -> DataFrame:
+    """Deliveries for the stops of completed trips, with weights, times, status and signature."""
+    stops = sy.expand_deliveries(trips, seed)
+    keyed = assign_keys(stops, ["trip_id", "stop_index"], "delivery_id")
+    k = F.col("delivery_id")
+    first = sy._pick(F.floor(uniform(seed, "customer_first", k) * len(sy.FIRST_NAMES)), sy.FIRST_NAMES)
+    last = sy._pick(F.floor(uniform(seed, "customer_last", k) * len(sy.LAST_NAMES)), sy.LAST_NAMES)
+    late = weighted_choice(uniform(seed, "late_kind", k), [("near", 0.9), ("far", 0.1)])
+    u_delay = uniform(seed, "delay", k)
+    delay_min = F.when(late == "near", uniform_between(0.0, 30.0, u_delay)) \
+        .otherwise(uniform_between(60.0, 180.0, u_delay))
+    share = -F.log(uniform(seed, "weight_share", k))
+    rows = keyed.select(
+        "delivery_id", "trip_id", "scheduled_datetime",
+        F.format_string("FL%04d%08d", F.year("scheduled_datetime"), k).alias("tracking_number"),
+        F.concat_ws(" ", first, last).alias("customer_name"),
+        F.format_string("Calle %d # %d-%d", (k % 200 + 1), (k % 97 + 1), (k % 89 + 1)).alias("delivery_address"),
+        F.timestamp_add("SECOND", (delay_min * 60).cast("long"), F.col("scheduled_datetime"))
+        .alias("delivered_datetime"),
+        F.lit("delivered").alias("delivery_status"),
+        (uniform(seed, "signature", k) < 0.95).alias("recipient_signature"),
+        share.alias("_share"))
+    t = trips.select("trip_id", "total_weight_kg")
+    weighted = sy.allocate_weight(rows.join(t, "trip_id"), "trip_id", "_share", "total_weight_kg")
+    weighted = weighted.withColumn("package_weight_kg", F.round("allocated_kg", 2))
+    clamped = sy.clamp_to_trip(weighted, trips).select(
+        "delivery_id", F.col("delivered_datetime").alias("_dl"), F.col("delivery_status").alias("_st"),
+        F.col("recipient_signature").alias("_sig"))
+    out = weighted.join(clamped, "delivery_id").select(
+        "delivery_id", "trip_id", "tracking_number", "customer_name", "delivery_address",
+        "package_weight_kg", "scheduled_datetime", F.col("_dl").alias("delivered_datetime"),
+        F.col("_st").alias("delivery_status"), F.col("_sig").alias("recipient_signature"))
+    return out.select(*[F.col(c.name).cast(c.dtype) for c in S.DELIVERIES.columns])
+
+
+def synthesize_maintenance(vehicles: DataFrame, trips: DataFrame, seed: int = sy.SEED) -> DataFrame:
+    services = sy.schedule_maintenance(vehicles, trips, seed)
+    keyed = assign_keys(services, ["vehicle_id", "service_index"], "maintenance_id")
+    out = keyed.select("maintenance_id", "vehicle_id", "maintenance_date", "maintenance_type",
+                       F.lit(None).alias("description"), "cost", "next_maintenance_date",
+                       F.format_string("Taller %d", (F.col("vehicle_id") % 40 + 1)).alias("performed_by"))
+    return out.select(*[F.col(c.name).cast(c.dtype) for c in S.MAINTENANCE.columns])
+
+
+def synthesize_fleet(spark: SparkSession, cities: DataFrame, city_distances: DataFrame,
+                     out_root: str, size: FleetSize, now: dt.datetime,
+                     seed: int = sy.SEED) -> dict[str, DataFrame]:
+    """Generate and write the six tables under ``out_root``; return them read back."""
+    out_root = out_root.rstrip("/")
+    written: dict[str, DataFrame] = {}
+
+    def save(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out_root}/{name}.parquet")
+        written[name] = spark.read.schema(S.ALL_TABLES[name].schema).parquet(f"{out_root}/{name}.parquet")
+        return written[name]
+
+    vehicles = save("vehicles", sy.synthesize_vehicles(spark, size.vehicles, now.date(), seed))
+    drivers = save("drivers", sy.synthesize_drivers(spark, size.drivers, now.date(), seed))
+    routes = save("routes", sy.routes_table(sy.expand_routes(cities, city_distances, seed)))
+    trips = save("trips", sy.synthesize_trips(spark, size.trips, vehicles, drivers, routes, now, seed))
+    save("deliveries", synthesize_deliveries(trips, seed))
+    save("maintenance", synthesize_maintenance(vehicles, trips, seed))
+    return written
+
+
+def synthesize_and_validate(spark: SparkSession, cities: DataFrame, city_distances: DataFrame,
+                            out_root: str, size: FleetSize, now: dt.datetime,
+                            seed: int = sy.SEED) -> DataFrame:
+    """Generate the data set, validate it and save the JSON summary; return the summary."""
+    tables = synthesize_fleet(spark, cities, city_distances, out_root, size, now, seed)
+    summary = qa.dataset_summary(tables, now)
+    path = f"{out_root.rstrip('/')}/generation_summary"
+    qa.save_summary(summary, path)
+    return spark.read.schema(qa.SUMMARY_SCHEMA).json(path)
