@@ -456,3 +456,30 @@ def trip_eta_model(spark: SparkSession, root: str) -> DataFrame:
     """Learn trip durations before the cutoff and predict later trips' arrivals."""
     from lastmile.operators.eta import trip_eta_model as model
     return model(*_tables(spark, root, "trips", "routes", "vehicles"))
+
+
+# ------------------------------------------------------------------ flagship
+
+def batch_performance(spark: SparkSession, root: str, batch_id: int = 1,
+                      report_date: dt.date = RUN_DATE) -> DataFrame:
+    """How did this batch of deliveries perform? Count, mean delay, revenue, mean efficiency.
+
+    Extract, KPIs and stored fact types, then the batch summary, in one plan
+    with no dimension lookups and no writes.
+    """
+    kpis = _kpis(spark, root)
+    for key in ("vehicle_key", "driver_key", "route_key", "customer_key"):
+        kpis = kpis.withColumn(key, F.lit(dims.UNKNOWN_KEY).cast("long"))
+    facts = fx.fact_rows(kpis, batch_id, dt.datetime.combine(report_date, dt.time()))
+    return fx.batch_summary(facts, batch_id, report_date)
+
+
+# Reference SQL (DuckDB dialect) of the capped delivery list.
+CAPPED_DELIVERIES_SQL = """
+WITH d AS (
+  SELECT DISTINCT d.delivery_id, d.trip_id FROM deliveries d
+  WHERE EXISTS (SELECT 1 FROM trips t WHERE t.trip_id = d.trip_id)
+)
+SELECT delivery_id, trip_id, CAST(row_number() OVER (ORDER BY trip_id, delivery_id) AS INTEGER) AS position
+FROM d ORDER BY trip_id, delivery_id LIMIT 1000
+"""

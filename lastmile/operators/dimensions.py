@@ -269,3 +269,50 @@ def version_dimension(history: DataFrame, snapshot: DataFrame, id_col: str, key_
         id_col, F.lit(run_date).alias("valid_from"), key_col, *tracked,
         F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"))
     return closed_rows.unionByName(kept).unionByName(closed).unionByName(opened)
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their own
+# names. Surrogate keys are issued in an open order, so a comparison leaves
+# the key column out.
+ROUTE_DIMENSION_SQL = """
+SELECT row_number() OVER (ORDER BY route_id) AS route_key, route_id, route_code, origin_city,
+       destination_city, distance_km, estimated_duration_hours, toll_cost,
+       CASE WHEN distance_km < 300 THEN 'Fácil' WHEN distance_km < 700 THEN 'Medio'
+            WHEN distance_km IS NOT NULL THEN 'Difícil' END AS difficulty_level,
+       CASE WHEN origin_city = destination_city THEN 'Urbana' ELSE 'Interurbana' END AS route_type
+FROM routes
+UNION ALL
+SELECT -1, -1, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+"""
+
+DATE_DIMENSION_SQL = """
+WITH span AS (
+  SELECT CAST(min(scheduled_datetime) AS DATE) AS lo, CAST(max(scheduled_datetime) AS DATE) AS hi
+  FROM deliveries
+),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM span)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date,
+       CAST(isodow(d) AS INTEGER) AS day_of_week, dayname(d) AS day_name,
+       CAST(day(d) AS INTEGER) AS day_of_month, CAST(dayofyear(d) AS INTEGER) AS day_of_year,
+       CAST(weekofyear(d) AS INTEGER) AS week_of_year, CAST(month(d) AS INTEGER) AS month_num,
+       monthname(d) AS month_name, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(year(d) AS INTEGER) AS year, isodow(d) >= 6 AS is_weekend, false AS is_holiday,
+       CAST(NULL AS VARCHAR) AS holiday_name, CAST(quarter(d) AS INTEGER) AS fiscal_quarter,
+       CAST(year(d) AS INTEGER) AS fiscal_year
+FROM days
+UNION ALL
+SELECT 0, DATE '1900-01-01', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       NULL, NULL, NULL
+"""
+
+VEHICLE_SERVICE_ATTRIBUTES_SQL = """
+WITH last AS (
+  SELECT vehicle_id, max(maintenance_date) AS last_maintenance_date FROM maintenance
+  WHERE vehicle_id IS NOT NULL AND maintenance_date <= DATE '2026-01-01' GROUP BY vehicle_id
+)
+SELECT v.vehicle_id, v.acquisition_date,
+       CAST(12 * (2026 - year(v.acquisition_date)) + (1 - month(v.acquisition_date))
+            - CASE WHEN 1 < day(v.acquisition_date) THEN 1 ELSE 0 END AS INTEGER) AS age_months,
+       l.last_maintenance_date
+FROM vehicles v LEFT JOIN last l ON v.vehicle_id = l.vehicle_id
+"""

@@ -53,3 +53,19 @@ def first_positions(rows: DataFrame, order: list[str], n: int, name: str = "posi
     """
     top = rows.orderBy(*order).limit(n)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def issue_new_keys(existing: DataFrame | None, ids: DataFrame, natural_key: list[str],
+                   key_name: str) -> DataFrame:
+    """Keys for natural keys not issued before, continuing after the largest issued key.
+
+    Issued keys are never recomputed: ids already in ``existing`` are
+    dropped by an anti join, so re-running a load issues nothing.
+    """
+    new = ids.select(*natural_key).where(
+        F.lit(True) if not natural_key else F.col(natural_key[0]).isNotNull()).distinct()
+    offset = 0
+    if existing is not None:
+        new = new.join(existing.select(*natural_key), natural_key, "left_anti")
+        offset = max_key(existing, key_name)
+    return assign_keys(new, natural_key, key_name, offset)

@@ -120,14 +120,17 @@ def delivery_kpis(extract: DataFrame, counts: DataFrame | None = None) -> DataFr
             .transform(smart_keys))
 
 
-# Reference SQL (DuckDB dialect) of the KPI rows, over tables registered
-# under their own names; used to check the DataFrame version.
-DELIVERY_KPIS_SQL = """
-WITH d AS (SELECT DISTINCT * FROM deliveries),
+# Reference SQL (DuckDB dialect) over tables registered under their own
+# names: the extract with its KPI columns (before the weight filter), used as
+# a common table expression by the KPI-based reference queries.
+KPI_WIDE_SQL = """
+d AS (SELECT DISTINCT * FROM deliveries),
 e AS (
-  SELECT d.delivery_id, d.trip_id, d.scheduled_datetime, d.delivered_datetime,
-         d.package_weight_kg, t.departure_datetime, t.arrival_datetime,
-         t.fuel_consumed_liters, r.distance_km, r.toll_cost
+  SELECT d.delivery_id, d.tracking_number, d.customer_name, d.package_weight_kg,
+         d.scheduled_datetime, d.delivered_datetime, d.delivery_status, d.recipient_signature,
+         t.trip_id, t.fuel_consumed_liters, t.departure_datetime, t.arrival_datetime,
+         v.vehicle_id, v.license_plate, v.vehicle_type, v.capacity_kg, v.fuel_type,
+         dr.driver_id, r.route_id, r.origin_city, r.destination_city, r.distance_km, r.toll_cost
   FROM d
   JOIN trips t ON d.trip_id = t.trip_id
   JOIN vehicles v ON t.vehicle_id = v.vehicle_id
@@ -142,22 +145,31 @@ k AS (
     round_even(date_diff('microsecond', departure_datetime, arrival_datetime)
                / 1000000.0 / 3600.0 * 100, 0) / 100 AS hrs
   FROM e
-)
-SELECT delivery_id, trip_id, n AS deliveries_in_trip,
-  dtm AS delivery_time_minutes,
-  coalesce(greatest(dtm, 0.0), 0.0) AS delay_minutes,
-  coalesce(greatest(dtm, 0.0), 0.0) <= 30 AS is_on_time,
-  CASE WHEN hrs > 0 THEN hrs END AS trip_duration_hours,
-  coalesce(round_even(n / CASE WHEN hrs > 0 THEN hrs END * 100, 0) / 100, 0.0) AS deliveries_per_hour,
-  round_even(coalesce(CAST(distance_km AS DOUBLE) / nullif(CAST(fuel_consumed_liters AS DOUBLE), 0), 0.0) * 100, 0) / 100
-    AS fuel_efficiency_km_per_liter,
-  round_even((coalesce(CAST(fuel_consumed_liters AS DOUBLE), 0.0) * 5000.0
-              + coalesce(CAST(toll_cost AS DOUBLE), 0.0)) / n * 100, 0) / 100 AS cost_per_delivery,
-  round_even((20000.0 + CAST(package_weight_kg AS DOUBLE) * 500.0) * 100, 0) / 100 AS revenue_per_delivery,
-  CAST(coalesce(year(scheduled_datetime) * 10000 + month(scheduled_datetime) * 100
-       + day(scheduled_datetime), 0) AS INTEGER) AS date_key,
-  CAST(coalesce(hour(scheduled_datetime) * 10000 + minute(scheduled_datetime) * 100, 0) AS INTEGER)
-    AS scheduled_time_key
-FROM k
-WHERE package_weight_kg > 0 AND package_weight_kg < 10000
+),
+kw AS (
+  SELECT *, n AS deliveries_in_trip,
+    dtm AS delivery_time_minutes,
+    coalesce(greatest(dtm, 0.0), 0.0) AS delay_minutes,
+    coalesce(greatest(dtm, 0.0), 0.0) <= 30 AS is_on_time,
+    CASE WHEN hrs > 0 THEN hrs END AS trip_duration_hours,
+    coalesce(round_even(n / CASE WHEN hrs > 0 THEN hrs END * 100, 0) / 100, 0.0) AS deliveries_per_hour,
+    round_even(coalesce(CAST(distance_km AS DOUBLE) / nullif(CAST(fuel_consumed_liters AS DOUBLE), 0), 0.0)
+               * 100, 0) / 100 AS fuel_efficiency_km_per_liter,
+    round_even((coalesce(CAST(fuel_consumed_liters AS DOUBLE), 0.0) * 5000.0
+                + coalesce(CAST(toll_cost AS DOUBLE), 0.0)) / n * 100, 0) / 100 AS cost_per_delivery,
+    round_even((20000.0 + CAST(package_weight_kg AS DOUBLE) * 500.0) * 100, 0) / 100 AS revenue_per_delivery,
+    CAST(coalesce(year(scheduled_datetime) * 10000 + month(scheduled_datetime) * 100
+         + day(scheduled_datetime), 0) AS INTEGER) AS date_key,
+    CAST(coalesce(hour(scheduled_datetime) * 10000 + minute(scheduled_datetime) * 100, 0) AS INTEGER)
+      AS scheduled_time_key
+  FROM k
+),
+kept AS (SELECT * FROM kw WHERE package_weight_kg > 0 AND package_weight_kg < 10000)
+"""
+
+DELIVERY_KPIS_SQL = "WITH " + KPI_WIDE_SQL + """
+SELECT delivery_id, trip_id, deliveries_in_trip, delivery_time_minutes, delay_minutes, is_on_time,
+       trip_duration_hours, deliveries_per_hour, fuel_efficiency_km_per_liter, cost_per_delivery,
+       revenue_per_delivery, date_key, scheduled_time_key
+FROM kept
 """

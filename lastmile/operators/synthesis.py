@@ -294,3 +294,32 @@ def schedule_maintenance(vehicles: DataFrame, trips: DataFrame, seed: int = SEED
     return s.select("vehicle_id", F.col("service_index").cast("int"), date.alias("maintenance_date"),
                     names.alias("maintenance_type"), cost.cast(S.DEC).alias("cost"),
                     F.date_add(date, interval).alias("next_maintenance_date"))
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their own names.
+CLAMP_TO_TRIP_SQL = """
+WITH j AS (
+  SELECT d.delivery_id, d.trip_id, d.delivered_datetime AS dl, d.delivery_status, d.recipient_signature,
+         t.departure_datetime AS dep, t.arrival_datetime AS arr
+  FROM (SELECT DISTINCT * FROM deliveries) d JOIN trips t ON d.trip_id = t.trip_id
+),
+a AS (SELECT *, CASE WHEN dl > arr THEN arr - INTERVAL 5 MINUTE ELSE dl END AS dl1 FROM j)
+SELECT delivery_id, trip_id,
+       CASE WHEN arr IS NULL THEN NULL
+            WHEN dl1 < dep THEN dep + INTERVAL 30 MINUTE ELSE dl1 END AS delivered_datetime,
+       CASE WHEN arr IS NULL THEN 'pending' ELSE delivery_status END AS delivery_status,
+       CASE WHEN arr IS NULL THEN false ELSE recipient_signature END AS recipient_signature
+FROM a
+"""
+
+ALLOCATE_WEIGHT_SQL = """
+WITH j AS (
+  SELECT d.delivery_id, d.trip_id, CAST(d.package_weight_kg AS DOUBLE) AS share,
+         CAST(t.total_weight_kg AS DOUBLE) AS total
+  FROM (SELECT DISTINCT * FROM deliveries) d JOIN trips t ON d.trip_id = t.trip_id
+  WHERE d.package_weight_kg > 0 AND t.total_weight_kg IS NOT NULL
+)
+SELECT delivery_id, trip_id,
+       greatest(0.5, 0.95 * total * share / sum(share) OVER (PARTITION BY trip_id)) AS allocated_kg
+FROM j
+"""

@@ -45,3 +45,15 @@ def run_alerts(spark: SparkSession, delivery_folder: str, delivery_schema: T.Str
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).select("delivery_id", "trip_id", "scheduled_datetime",
                                            "delivered_datetime", "delay_minutes")
+
+
+# Reference SQL (DuckDB dialect): the final alert set over the whole table.
+LATE_DELIVERY_ALERTS_SQL = """
+WITH d AS (
+  SELECT DISTINCT delivery_id, trip_id, scheduled_datetime, delivered_datetime,
+         round_even(date_diff('microsecond', scheduled_datetime, delivered_datetime)
+                    / 1000000.0 / 60.0 * 100, 0) / 100 AS delay_minutes
+  FROM deliveries WHERE scheduled_datetime IS NOT NULL AND delivered_datetime IS NOT NULL
+)
+SELECT * FROM d WHERE delay_minutes > 30
+"""
