@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastmile.functions.joins import bounded_broadcast
+from lastmile.functions.joins import bounded_broadcast, bounded_broadcast_all
 
 EXTRACT_COLUMNS = [
     "delivery_id", "tracking_number", "customer_name", "delivery_address", "package_weight_kg",
@@ -49,9 +49,8 @@ def trip_attributes(trips: DataFrame, vehicles: DataFrame, drivers: DataFrame,
                       "distance_km", "toll_cost")
     t = trips.select("trip_id", "vehicle_id", "driver_id", "route_id", "fuel_consumed_liters",
                      "departure_datetime", "arrival_datetime")
-    return (t.join(bounded_broadcast(v), "vehicle_id")
-            .join(bounded_broadcast(d), "driver_id")
-            .join(bounded_broadcast(r), "route_id"))
+    v, d, r = bounded_broadcast_all([v, d, r])
+    return t.join(v, "vehicle_id").join(d, "driver_id").join(r, "route_id")
 
 
 def delivery_extract(deliveries: DataFrame, trips: DataFrame, vehicles: DataFrame,

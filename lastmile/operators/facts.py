@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastmile import schemas as S
-from lastmile.functions.joins import bounded_broadcast
+from lastmile.functions.joins import bounded_broadcast_all
 from lastmile.functions.numeric import exact_mean, exact_sum, round_half_up_int
 from lastmile.functions.timecols import minute_time_key
 from lastmile.operators.dimensions import UNKNOWN_KEY
@@ -30,12 +30,13 @@ def resolve_keys(kpis: DataFrame, dim_vehicle: DataFrame, dim_driver: DataFrame,
     after a size check; a large customer dimension is shuffle-joined, where
     adaptive execution splits the partition of a very busy customer.
     """
+    specs = ((dim_vehicle, "vehicle_id", "vehicle_key", True),
+             (dim_driver, "driver_id", "driver_key", True),
+             (dim_route, "route_id", "route_key", False),
+             (dim_customer, "customer_name", "customer_key", False))
+    lookups = bounded_broadcast_all([_lookup(d, n, k, c) for d, n, k, c in specs])
     out = kpis
-    for dim, natural, key, current in ((dim_vehicle, "vehicle_id", "vehicle_key", True),
-                                       (dim_driver, "driver_id", "driver_key", True),
-                                       (dim_route, "route_id", "route_key", False),
-                                       (dim_customer, "customer_name", "customer_key", False)):
-        lk = bounded_broadcast(_lookup(dim, natural, key, current))
+    for (_, natural, key, _), lk in zip(specs, lookups):
         out = (out.join(lk, out[natural] == lk[f"_{natural}"], "left")
                .withColumn(key, F.coalesce(F.col(key), F.lit(UNKNOWN_KEY)).cast("long"))
                .drop(f"_{natural}"))
@@ -43,7 +44,7 @@ def resolve_keys(kpis: DataFrame, dim_vehicle: DataFrame, dim_driver: DataFrame,
 
 
 def fact_rows(resolved: DataFrame, batch_id: int, load_ts: dt.datetime) -> DataFrame:
-    """Fact columns in stored types, without the delivery key.
+    """Fact columns in stored types (with the delivery key when ``resolved`` has one).
 
     Minutes are rounded half away from zero into ints; rates and money are
     cast to their declared decimals, and a value that does not fit fails the
@@ -68,7 +69,11 @@ def fact_rows(resolved: DataFrame, batch_id: int, load_ts: dt.datetime) -> DataF
         "has_signature": c("recipient_signature"), "delivery_status": c("delivery_status"),
         "etl_batch_id": F.lit(batch_id), "etl_timestamp": F.lit(load_ts),
     }
-    fields = [f for f in S.FACT_DELIVERIES.fields if f.name != "delivery_key"]
+    if "delivery_key" in resolved.columns:
+        cols["delivery_key"] = c("delivery_key")
+        fields = list(S.FACT_DELIVERIES.fields)
+    else:
+        fields = [f for f in S.FACT_DELIVERIES.fields if f.name != "delivery_key"]
     return resolved.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in fields])
 
 

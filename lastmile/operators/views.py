@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastmile.functions.joins import bounded_broadcast
+from lastmile.functions.joins import bounded_broadcast, bounded_broadcast_all
 
 
 def sales_view(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def operations_view(fact: DataFrame, dim_date: DataFrame, dim_time: DataFrame,
         (dim_route.select("route_key", "route_code"), "route_key"),
         (dim_customer.select("customer_key", "customer_name"), "customer_key"),
     ]
-    for dim, key in lookups:
-        f = f.join(bounded_broadcast(dim), key, "left")
+    for dim, (_, key) in zip(bounded_broadcast_all([d for d, _ in lookups]), lookups):
+        f = f.join(dim, key, "left")
     return f.select("full_date", "hora", "license_plate", "conductor", "route_code", "customer_name",
                     "delivery_time_minutes", "delay_minutes", "is_on_time", "fuel_consumed_liters")

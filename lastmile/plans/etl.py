@@ -12,6 +12,7 @@ that an earlier batch already holds. Any stage error fails the run.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,60 +41,97 @@ class BatchResult:
     records_loaded: int
 
 
-def _is_empty(df: DataFrame) -> bool:
-    return df.limit(1).count() == 0
+# Columns of the KPI rows that the dimension merges and the fact load read.
+STAGED_COLUMNS = [
+    "delivery_id", "trip_id", "tracking_number", "customer_name", "package_weight_kg",
+    "scheduled_datetime", "delivered_datetime", "delivery_status", "recipient_signature",
+    "fuel_consumed_liters", "vehicle_id", "license_plate", "vehicle_type", "capacity_kg",
+    "fuel_type", "driver_id", "route_id", "destination_city", "distance_km",
+    "deliveries_in_trip", "delivery_time_minutes", "delay_minutes", "is_on_time",
+    "trip_duration_hours", "deliveries_per_hour", "fuel_efficiency_km_per_liter",
+    "cost_per_delivery", "revenue_per_delivery", "date_key", "scheduled_time_key",
+]
 
 
 def stage_kpis(wh: Warehouse, kpis: DataFrame, batch_id: int) -> DataFrame:
-    """Write a batch's KPI rows to the staging area and read them back."""
+    """Write a batch's KPI rows (the columns later stages read) to staging; read them back.
+
+    The staged files cut the lineage: later stages and retries read them
+    instead of recomputing the five-table join.
+    """
     path = f"{wh.root}/_staging/etl_batch_id={batch_id}"
-    kpis.write.mode("overwrite").parquet(path)
+    kpis.select(*STAGED_COLUMNS).write.mode("overwrite").parquet(path)
     return wh.spark.read.parquet(path)
 
 
 def load_dimensions(spark: SparkSession, wh: Warehouse, kpis: DataFrame, drivers: DataFrame,
                     routes: DataFrame, deliveries: DataFrame | None, batch_id: int,
                     run_date: dt.date, performance_bands=dims.PERFORMANCE_BANDS) -> None:
-    """Append this batch's new members to every dimension (dimensions first)."""
+    """Append this batch's new members to every dimension (dimensions first).
+
+    The six dimension writes are independent, so they run as concurrent
+    Spark jobs; the first failure is raised and fails the run.
+    """
     def merge(table, key, build, unknown):
-        existing = wh.read(table, before=batch_id)
-        first = _is_empty(existing)
-        new_rows = build(None if first else existing, max_key(existing, key))
+        first = wh.is_empty(table, before=batch_id)
+        existing = None if first else wh.read(table, before=batch_id)
+        new_rows = build(existing, 0 if first else max_key(existing, key))
         if first:
             new_rows = new_rows.unionByName(unknown(spark))
         wh.write_batch(table, new_rows, batch_id)
 
-    merge("dim_customer", "customer_key",
-          lambda ex, off: dims.merge_customers(ex, kpis, run_date, off), dims.unknown_customer)
-    merge("dim_vehicle", "vehicle_key",
-          lambda ex, off: dims.merge_vehicles(ex, kpis, run_date, off), dims.unknown_vehicle)
-    merge("dim_driver", "driver_key",
-          lambda ex, off: dims.driver_dimension(drivers, kpis, run_date, ex, off, performance_bands),
-          dims.unknown_driver)
-    merge("dim_route", "route_key",
-          lambda ex, off: dims.route_dimension(routes, ex, off), dims.unknown_route)
-
-    existing_dates = wh.read("dim_date", before=batch_id)
-    span_source = deliveries if deliveries is not None else kpis
-    new_dates = dims.date_dimension(spark, span_source, with_unknown=_is_empty(existing_dates))
-    new_dates = new_dates.join(existing_dates.select("date_key"), "date_key", "left_anti")
-    wh.write_batch("dim_date", new_dates, batch_id)
-    if not wh.has_time_dimension():
-        wh.write_time_dimension(dims.time_dimension(spark))
+    def dates():
+        no_dates = wh.is_empty("dim_date", before=batch_id)
+        span_source = deliveries if deliveries is not None else kpis
+        new_dates = dims.date_dimension(spark, span_source, with_unknown=no_dates)
+        if not no_dates:
+            existing_dates = wh.read("dim_date", before=batch_id).select("date_key")
+            new_dates = new_dates.join(existing_dates, "date_key", "left_anti")
+        wh.write_batch("dim_date", new_dates, batch_id)
+
+    def clock():
+        if not wh.has_time_dimension():
+            wh.write_time_dimension(dims.time_dimension(spark))
+
+    steps = [
+        lambda: merge("dim_customer", "customer_key",
+                      lambda ex, off: dims.merge_customers(ex, kpis, run_date, off),
+                      dims.unknown_customer),
+        lambda: merge("dim_vehicle", "vehicle_key",
+                      lambda ex, off: dims.merge_vehicles(ex, kpis, run_date, off),
+                      dims.unknown_vehicle),
+        lambda: merge("dim_driver", "driver_key",
+                      lambda ex, off: dims.driver_dimension(drivers, kpis, run_date, ex, off,
+                                                            performance_bands),
+                      dims.unknown_driver),
+        lambda: merge("dim_route", "route_key",
+                      lambda ex, off: dims.route_dimension(routes, ex, off), dims.unknown_route),
+        dates,
+        clock,
+    ]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
 
 
 def load_facts(wh: Warehouse, kpis: DataFrame, batch_id: int, load_ts: dt.datetime) -> int:
     """Write the batch's fact partition; deliveries held by earlier batches are skipped."""
-    earlier = wh.read("fact_deliveries", before=batch_id).select("delivery_id", "delivery_key")
-    new = kpis.join(earlier.select("delivery_id"), "delivery_id", "left_anti")
+    new, offset = kpis, 0
+    if not wh.is_empty("fact_deliveries", before=batch_id):
+        earlier = wh.read("fact_deliveries", before=batch_id).select("delivery_id", "delivery_key")
+        new = kpis.join(earlier.select("delivery_id"), "delivery_id", "left_anti")
+        offset = max_key(earlier, "delivery_key")
+    # Keys are issued on the staged rows, before the dimension lookups, so the
+    # two passes key assignment needs read staged files rather than joins.
+    keyed = assign_keys(new, ["delivery_id"], "delivery_key", offset)
     resolved = fx.resolve_keys(
-        new,
+        keyed,
         wh.read_for_batch("dim_vehicle", batch_id), wh.read_for_batch("dim_driver", batch_id),
         wh.read_for_batch("dim_route", batch_id), wh.read_for_batch("dim_customer", batch_id))
-    rows = fx.fact_rows(resolved, batch_id, load_ts)
-    keyed = assign_keys(rows, ["delivery_id"], "delivery_key", max_key(earlier, "delivery_key"))
-    wh.write_batch("fact_deliveries", keyed, batch_id)
-    return wh.read_raw("fact_deliveries").where(F.col("etl_batch_id") == batch_id).count()
+    written = Observation(f"facts_{batch_id}")
+    rows = fx.fact_rows(resolved, batch_id, load_ts).observe(written, F.count(F.lit(1)).alias("n"))
+    wh.write_batch("fact_deliveries", rows, batch_id)
+    return int(written.get["n"])
 
 
 def write_summary(wh: Warehouse, batch_id: int, report_date: dt.date) -> None:

@@ -84,6 +84,12 @@ class Warehouse:
         cols = df.columns
         return df.join(F.broadcast(self.completed_batches()), "etl_batch_id", "left_semi").select(*cols)
 
+    def is_empty(self, table: str, before: int | None = None) -> bool:
+        """No rows of complete batches (below ``before``); no job when the table was never written."""
+        if not self._exists(table) or not self._exists(SUMMARY):
+            return True
+        return self.read(table, before=before).limit(1).count() == 0
+
     def read_for_batch(self, table: str, batch_id: int) -> DataFrame:
         """Rows of complete batches before ``batch_id`` plus batch ``batch_id`` itself.
 
