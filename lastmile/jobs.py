@@ -48,7 +48,8 @@ def _extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _kpis(spark: SparkSession, root: str) -> DataFrame:
-    return kp.delivery_kpis(_extract(spark, root))
+    sources = _tables(spark, root, *EXTRACT_SOURCES)
+    return kp.delivery_kpis(ex.delivery_extract(*sources), ex.extract_trip_counts(*sources))
 
 
 # ------------------------------------------------------------ extract and KPIs

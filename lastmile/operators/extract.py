@@ -21,23 +21,13 @@ def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     """Deliveries with exact repeated rows counted once.
 
     Repeated rows share their ``delivery_id``, so deduplicating on that one
-    key is exact and shuffles on a single, never-NULL, low-cardinality-group
-    column (a group holds only the copies of one delivery).
+    never-NULL key is exact. The deduplication is an aggregate with a
+    map-side partial step, so even a delivery repeated across a third of the
+    table collapses inside each task before anything is shuffled.
     """
     return deliveries.dropDuplicates(["delivery_id"])
 
 
-def deliveries_by_trip(deliveries: DataFrame) -> DataFrame:
-    """Distinct deliveries that name a trip, hash-partitioned by ``trip_id``.
-
-    Deduplicating within the trip partitioning lets the join to trips and the
-    per-trip window reuse one shuffle instead of three.
-    """
-    return (deliveries.where(F.col("trip_id").isNotNull())
-            .repartition("trip_id")
-            .dropDuplicates(["trip_id", "delivery_id"]))
-
-
 def trip_attributes(trips: DataFrame, vehicles: DataFrame, drivers: DataFrame,
                     routes: DataFrame) -> DataFrame:
     """Trips joined to their vehicle, driver and route (inner joins)."""
@@ -60,11 +50,26 @@ def delivery_extract(deliveries: DataFrame, trips: DataFrame, vehicles: DataFram
     No status, date or weight filter; values are carried unchanged, and
     ``full_name`` is first name, one space, last name, untrimmed.
     """
-    d = deliveries_by_trip(deliveries)
+    d = distinct_deliveries(deliveries.where(F.col("trip_id").isNotNull()))
     t = trip_attributes(trips, vehicles, drivers, routes)
     return d.join(t, "trip_id").select(*EXTRACT_COLUMNS)
 
 
+def extract_trip_counts(deliveries: DataFrame, trips: DataFrame, vehicles: DataFrame,
+                        drivers: DataFrame, routes: DataFrame) -> DataFrame:
+    """Extract rows per trip (``trip_id``, ``deliveries_in_trip``) without building the extract.
+
+    Distinct deliveries are counted per trip with partial aggregation (a
+    trip with a huge share of the rows is pre-counted in every task), and
+    only trips that pass the extract's joins are kept.
+    """
+    d = distinct_deliveries(deliveries.select("delivery_id", "trip_id")
+                            .where(F.col("trip_id").isNotNull()))
+    valid = trip_attributes(trips, vehicles, drivers, routes).select("trip_id")
+    return (d.groupBy("trip_id").agg(F.count(F.lit(1)).alias("deliveries_in_trip"))
+            .join(valid, "trip_id", "left_semi"))
+
+
 def completed_trip_destinations(trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Completed trips (status exactly 'completed') with the route's destination city."""
     r = bounded_broadcast(routes.select("route_id", "destination_city"))

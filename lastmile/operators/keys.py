@@ -17,12 +17,25 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 256
 
 
+def key_buckets(spark) -> int:
+    """Bucket count: ``lastmile.keys.buckets`` if set, else 4 per shuffle partition (at least 256).
+
+    More buckets keep each ranked bucket small on large loads; the per-bucket
+    size table stays one row per bucket.
+    """
+    configured = spark.conf.get("lastmile.keys.buckets", None)
+    if configured:
+        return int(configured)
+    return max(DEFAULT_BUCKETS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def assign_keys(rows: DataFrame, natural_key: list[str], key_name: str, offset: int = 0,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Add ``key_name`` = dense keys from ``offset + 1``, one per distinct ``natural_key``.
 
     ``rows`` must hold each natural key once.
     """
+    buckets = buckets or key_buckets(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in natural_key]), F.lit(buckets))
     tagged = rows.withColumn("_bucket", bucket)
     ranked = tagged.withColumn(

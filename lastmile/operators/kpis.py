@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastmile.functions.joins import bounded_broadcast
 from lastmile.functions.numeric import r2
 from lastmile.functions.timecols import date_key, hours_between, minute_time_key, minutes_between
 
@@ -97,19 +98,23 @@ def smart_keys(df: DataFrame) -> DataFrame:
             .withColumn("scheduled_time_key", minute_time_key(F.col("scheduled_datetime"))))
 
 
-def trip_counts(extract: DataFrame) -> DataFrame:
-    """Extract rows per trip, for attaching counts taken over a whole table."""
-    return extract.groupBy("trip_id").agg(F.count(F.lit(1)).alias("deliveries_in_trip"))
-
-
 def delivery_kpis(extract: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """The whole transform: the extract's columns plus the KPI columns, after the weight filter.
 
-    ``counts`` (trip_id, deliveries_in_trip) replaces the per-trip window when
-    the extract is only part of a table, e.g. one micro-batch of a stream.
+    ``counts`` (trip_id, deliveries_in_trip) comes from a pre-aggregated
+    count (see ``extract_trip_counts``), so a trip holding a large share of
+    the rows is never gathered into one window partition; the join that
+    attaches it is broadcast when the count table is small and otherwise
+    shuffled, where adaptive execution splits a hot trip. It also lets a
+    part of a table (one micro-batch) use counts over the whole table.
+    Without ``counts`` a per-trip window is used, which suits small inputs.
     """
-    with_counts = (deliveries_in_trip if counts is None
-                   else (lambda df: df.join(counts, "trip_id", "left")))
+    with_counts = deliveries_in_trip
+    if counts is not None:
+        lookup = bounded_broadcast(counts.select("trip_id", "deliveries_in_trip"))
+
+        def with_counts(df: DataFrame) -> DataFrame:
+            return df.join(lookup, "trip_id", "left")
     return (extract
             .transform(coerce_timestamps)
             .transform(delivery_punctuality)

@@ -272,7 +272,7 @@ def allocate_package_weights(deliveries: DataFrame, trips: DataFrame) -> DataFra
 # --------------------------------------------------------------- maintenance
 
 def schedule_maintenance(vehicles: DataFrame, trips: DataFrame, seed: int = SEED,
-                         per_trips: int = 20) -> DataFrame:
+                         per_trips: int = 20, chunk: int = 10_000) -> DataFrame:
     """max(1, trips div 20) services per used vehicle, evenly spread over its active span."""
     used = (trips.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id")
             .agg(F.count(F.lit(1)).alias("_c"), F.min("departure_datetime").alias("_first"),
@@ -281,7 +281,13 @@ def schedule_maintenance(vehicles: DataFrame, trips: DataFrame, seed: int = SEED
     n = F.greatest(F.lit(1), (F.col("_c") / per_trips).cast("long"))
     days = F.timestamp_diff("DAY", F.col("_first"), F.col("_last"))
     s = used.select("vehicle_id", n.alias("_n"), days.alias("_days"), F.to_date("_first").alias("_d0"))
-    s = s.select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("service_index"))
+    # Services are generated in chunks that are spread over tasks before they
+    # are expanded, so a vehicle with a huge trip count does not expand in one task.
+    s = s.select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(chunk).cast("long")))
+                 .alias("_chunk"))
+    s = s.repartition("vehicle_id", "_chunk")
+    s = s.select("*", F.explode(F.sequence(F.col("_chunk"), F.least(F.col("_n"), F.col("_chunk") + chunk - 1)))
+                 .alias("service_index"))
     offset = F.floor(F.col("_days") * F.col("service_index") / (F.col("_n") + 1)).cast("int")
     u_type = uniform(seed, "service_type", F.col("vehicle_id"), F.col("service_index"))
     idx = F.floor(u_type * len(SERVICE_TYPES))

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from lastmile.operators import dimensions as dims
 from lastmile.operators import facts as fx
-from lastmile.operators.extract import delivery_extract
+from lastmile.operators.extract import delivery_extract, extract_trip_counts
 from lastmile.operators.keys import assign_keys, max_key
 from lastmile.operators.kpis import delivery_kpis
 from lastmile.plans.warehouse import SUMMARY, Warehouse
@@ -163,10 +163,11 @@ def run_etl(spark: SparkSession, sources: dict[str, DataFrame], warehouse_root:
     """
     wh = Warehouse(spark, warehouse_root)
     extracted, transformed = Observation("extracted"), Observation("transformed")
-    extract = delivery_extract(sources["deliveries"], sources["trips"], sources["vehicles"],
-                               sources["drivers"], sources["routes"])
-    extract = extract.observe(extracted, F.count(F.lit(1)).alias("n"))
-    kpis = delivery_kpis(extract).observe(transformed, F.count(F.lit(1)).alias("n"))
+    inputs = (sources["deliveries"], sources["trips"], sources["vehicles"], sources["drivers"],
+              sources["routes"])
+    extract = delivery_extract(*inputs).observe(extracted, F.count(F.lit(1)).alias("n"))
+    kpis = delivery_kpis(extract, extract_trip_counts(*inputs)) \
+        .observe(transformed, F.count(F.lit(1)).alias("n"))
     staged = stage_kpis(wh, kpis, batch_id)
     n_extracted = int(extracted.get["n"])
     n_transformed = int(transformed.get["n"])
