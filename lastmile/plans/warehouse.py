@@ -46,8 +46,9 @@ class Warehouse:
         if table == "dim_time":
             return S.DIM_TIME
         base = TABLE_SCHEMAS[table]
-        fields = [f for f in base.fields if f.name != "etl_batch_id"]
-        return T.StructType(fields + [T.StructField("etl_batch_id", T.LongType())])
+        if "etl_batch_id" in base.fieldNames():
+            return base
+        return T.StructType(list(base.fields) + [T.StructField("etl_batch_id", T.LongType())])
 
     def read_raw(self, table: str) -> DataFrame:
         """All stored rows, complete or not."""
