@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lastmile import schemas as S
 from lastmile.functions.draws import uniform, uniform_between, weighted_choice
 from lastmile.functions.joins import bounded_broadcast
+from lastmile.operators.extract import eligible_rows
 from lastmile.operators.keys import assign_keys
 from lastmile.operators.reports import pair_lookup
 
@@ -174,8 +175,8 @@ def synthesize_trips(spark: SparkSession, n: int, vehicles: DataFrame, drivers:
     0.08-0.15 litres per km and a load of 40-90% of capacity. Trips that
     would end after ``now`` are in progress with no arrival.
     """
-    av = _dense_index(vehicles.where(F.col("status") == "active"), "vehicle_id", "_vi")
-    ad = _dense_index(drivers.where(F.col("status") == "active"), "driver_id", "_di")
+    av = _dense_index(eligible_rows(vehicles, "active"), "vehicle_id", "_vi")
+    ad = _dense_index(eligible_rows(drivers, "active"), "driver_id", "_di")
     rr = _dense_index(routes, "route_id", "_ri")
     nv, nd, nr = av.count(), ad.count(), rr.count()
     if min(nv, nd, nr) == 0:
@@ -220,8 +221,7 @@ def expand_deliveries(trips: DataFrame, seed: int = SEED) -> DataFrame:
     The due time is computed in whole microseconds with integer arithmetic,
     truncated, so it is exact.
     """
-    t = trips.where((F.col("status") == "completed")
-                    & (F.col("arrival_datetime") > F.col("departure_datetime")))
+    t = eligible_rows(trips, "completed").where(F.col("arrival_datetime") > F.col("departure_datetime"))
     n = weighted_choice(uniform(seed, "stops", F.col("trip_id")), STOP_WEIGHTS)
     stops = t.select("trip_id", "departure_datetime", "arrival_datetime", n.alias("stop_count"))
     stops = stops.select("*", F.explode(F.sequence(F.lit(0), F.col("stop_count") - 1)).alias("stop_index"))
