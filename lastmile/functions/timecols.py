@@ -40,3 +40,8 @@ def whole_months_between(start: Column, end: Column) -> Column:
     months = (F.year(end) - F.year(start)) * 12 + (F.month(end) - F.month(start))
     adjust = F.when(F.dayofmonth(end) < F.dayofmonth(start), 1).otherwise(0)
     return (months - adjust).cast("int")
+
+
+def ntz_literal(ts) -> Column:
+    """A zone-less timestamp literal, independent of the session and process time zones."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastmile.functions.joins import bounded_broadcast
-from lastmile.functions.timecols import hours_between
+from lastmile.functions.timecols import hours_between, ntz_literal
 
 ETA_CUTOFF = dt.date(2025, 7, 1)
 FACTORS = ("_hour", "_dow", "_vtype")
@@ -74,6 +74,6 @@ def trip_eta_model(trips: DataFrame, routes: DataFrame, vehicles: DataFrame,
                    cutoff: dt.date = ETA_CUTOFF) -> DataFrame:
     """Train on trips departing before ``cutoff``; predict every trip departing on or after it."""
     rows = _features(trips, routes, vehicles)
-    cut = F.lit(dt.datetime.combine(cutoff, dt.time())).cast("timestamp_ntz")
+    cut = ntz_literal(dt.datetime.combine(cutoff, dt.time()))
     model = train_eta(rows.where(F.col("departure_datetime") < cut))
     return predict_eta(model, rows.where(F.col("departure_datetime") >= cut))

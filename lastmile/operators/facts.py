@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lastmile import schemas as S
 from lastmile.functions.joins import bounded_broadcast_all
 from lastmile.functions.numeric import exact_mean, exact_sum, round_half_up_int
-from lastmile.functions.timecols import minute_time_key
+from lastmile.functions.timecols import minute_time_key, ntz_literal
 from lastmile.operators.dimensions import UNKNOWN_KEY
 
 
@@ -67,7 +67,7 @@ def fact_rows(resolved: DataFrame, batch_id: int, load_ts: dt.datetime) -> DataF
         "revenue_per_delivery": c("revenue_per_delivery"),
         "is_on_time": c("is_on_time"), "is_damaged": F.lit(None),
         "has_signature": c("recipient_signature"), "delivery_status": c("delivery_status"),
-        "etl_batch_id": F.lit(batch_id), "etl_timestamp": F.lit(load_ts),
+        "etl_batch_id": F.lit(batch_id), "etl_timestamp": ntz_literal(load_ts),
     }
     if "delivery_key" in resolved.columns:
         cols["delivery_key"] = c("delivery_key")

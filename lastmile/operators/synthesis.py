@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lastmile import schemas as S
 from lastmile.functions.draws import uniform, uniform_between, weighted_choice
 from lastmile.functions.joins import bounded_broadcast
+from lastmile.functions.timecols import ntz_literal
 from lastmile.operators.extract import eligible_rows
 from lastmile.operators.keys import assign_keys
 from lastmile.operators.reports import pair_lookup
@@ -186,7 +187,7 @@ def synthesize_trips(spark: SparkSession, n: int, vehicles: DataFrame, drivers:
     start = now - dt.timedelta(days=span_days)
     span_us = span_days * 86_400_000_000
     base = F.timestamp_add("MICROSECOND", ((tid - 1) * F.lit(span_us) / F.lit(n)).cast("long"),
-                          F.lit(start).cast("timestamp_ntz"))
+                          ntz_literal(start))
     hour = weighted_choice(uniform(seed, "dep_hour", tid), HOUR_WEIGHTS)
     minute = F.floor(uniform(seed, "dep_minute", tid) * 60).cast("int")
     t = t.select(
@@ -203,7 +204,7 @@ def synthesize_trips(spark: SparkSession, n: int, vehicles: DataFrame, drivers:
          .join(bounded_broadcast(rts), "route_id"))
     hours = F.col("estimated_duration_hours").cast("double") * uniform_between(0.8, 1.3, uniform(seed, "duration", tid))
     arrival = F.timestamp_add("MICROSECOND", (hours * 3_600_000_000).cast("long"), F.col("departure_datetime"))
-    done = arrival <= F.lit(now).cast("timestamp_ntz")
+    done = arrival <= ntz_literal(now)
     fuel = F.round(F.col("distance_km").cast("double") * uniform_between(0.08, 0.15, uniform(seed, "fuel", tid)), 2)
     load = F.round(F.col("capacity_kg").cast("double") * uniform_between(0.4, 0.9, uniform(seed, "load", tid)), 2)
     out = t.select("trip_id", "vehicle_id", "driver_id", "route_id", "departure_datetime",

@@ -18,6 +18,7 @@ SCAN_COLUMNS = ["load_id", "load_timestamp", "delivery_id", "tracking_number", "
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # Accepted event-time texts: 'YYYY-MM-DD HH:MM:SS', or 'YYYY-MM-DDTHH:MM:SS' with an optional 'Z'.
 EVENT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z?)$"
+EVENT_TS_PARTS = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})"
 NUMBER_PATTERN = r"^\s*[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?\s*$"
 
 
@@ -41,9 +42,8 @@ def _kind(v: Column, name: str) -> Column:
 
 def parse_event_ts(text: Column) -> Column:
     """Event time from the two accepted layouts; anything else is NULL (no zone shift)."""
-    norm = F.regexp_replace(F.regexp_replace(text, "Z$", ""), "T", " ")
-    parsed = F.try_to_timestamp(norm, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
-    return F.when(text.rlike(EVENT_TS_PATTERN), parsed)
+    parts = [F.regexp_extract(text, EVENT_TS_PARTS, i).cast("int") for i in range(1, 7)]
+    return F.when(text.rlike(EVENT_TS_PATTERN), F.try_make_timestamp_ntz(*parts))
 
 
 def parse_weight(text: Column) -> Column:
