@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 
 def write_clustered(df: DataFrame, path: str, partition_cols: dict[str, F.Column],
-                    sort_cols: list[str]) -> None:
+                    sort_cols: list[str], num_ranges: int | None = None) -> None:
     """Write ``df`` partitioned by derived columns and sorted inside each file.
 
-    Rows are hash-distributed by the partition values so each folder gets
-    few files, then sorted within partitions so Parquet row-group min/max
-    statistics let range filters skip groups. NULL partition values land in
+    Rows are range-partitioned on (partition values, sort columns), so a
+    folder holding most of the rows (one status, one busy month) is split
+    over many tasks, and each task's file covers a narrow slice of the sort
+    order; sorting within partitions then makes Parquet row-group min/max
+    statistics skip groups on range filters. NULL partition values land in
     Spark's default NULL folder and read back as NULL.
     """
     out = df
     for name, expr in partition_cols.items():
         out = out.withColumn(name, expr)
     keys = list(partition_cols)
-    (out.repartition(*keys).sortWithinPartitions(*sort_cols)
+    n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (out.repartitionByRange(n, *keys, *sort_cols).sortWithinPartitions(*keys, *sort_cols)
      .write.mode("overwrite").partitionBy(*keys).parquet(path))
 
 
