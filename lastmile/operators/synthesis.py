@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile import schemas as S
@@ -254,10 +254,16 @@ def clamp_to_trip(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
 
 def allocate_weight(rows: DataFrame, group: str, share: str, total: str,
                     fraction: float = 0.95, floor_kg: float = 0.5) -> DataFrame:
-    """``max(floor, fraction x total x share / group's share sum)``, not rescaled after the floor."""
-    s = F.sum(F.col(share).cast("double")).over(Window.partitionBy(group))
-    kg = F.lit(fraction) * F.col(total).cast("double") * F.col(share).cast("double") / s
-    return rows.withColumn("allocated_kg", F.greatest(F.lit(floor_kg), kg))
+    """``max(floor, fraction x total x share / group's share sum)``, not rescaled after the floor.
+
+    The share sums are a partial (map-side) aggregate joined back on the
+    group, so a group holding a large share of the rows is never gathered
+    into one task; adaptive execution splits it in the join.
+    """
+    sums = rows.groupBy(group).agg(F.sum(F.col(share).cast("double")).alias("_share_sum"))
+    kg = F.lit(fraction) * F.col(total).cast("double") * F.col(share).cast("double") / F.col("_share_sum")
+    return (rows.join(sums, group).withColumn("allocated_kg", F.greatest(F.lit(floor_kg), kg))
+            .drop("_share_sum"))
 
 
 def allocate_package_weights(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
