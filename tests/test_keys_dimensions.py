@@ -56,6 +56,7 @@ def test_performance_band_is_exact(spark):
 
 
 def test_merge_customers_inserts_new_names_only(spark):
+    # Customer names and cities are made up for the test.
     b1 = spark.createDataFrame([("Ana", "Zeta"), ("Ana", "Alfa"), ("Luis", "Beta")],
                                "customer_name string, destination_city string")
     d1 = spark.createDataFrame(dims.merge_customers(None, b1, dt.date(2026, 1, 1)).collect(),

@@ -32,6 +32,7 @@ EXTRACT_SCHEMA = T.StructType([
 assert EXTRACT_SCHEMA.fieldNames() == EXTRACT_COLUMNS
 
 
+# Rows below are made up for the test: names, plates and codes are placeholders.
 def row(delivery_id, trip_id, kg, scheduled, delivered, departure=T0,
         arrival=T0 + dt.timedelta(hours=2), litres="50", km="400", toll="60000"):
     dec = lambda v: None if v is None else Decimal(v)
