@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      bound_by: DataFrame | None = None) -> DataFrame:
     """Hint ``df`` for broadcast only after counting it under ``max_rows``.
 
-    The count runs one cheap job over the (already pruned and filtered) side.
-    Above the bound the side is returned unhinted, so the join shuffles and
-    adaptive execution may still pick a broadcast from runtime sizes.
+    The count runs one cheap job over the (already pruned and filtered)
+    side, or over ``bound_by``, a stored table with at least as many rows as
+    ``df`` (for a derived side, counting its source is far cheaper than
+    computing it twice). Above the bound the side is returned unhinted, so
+    the join shuffles and adaptive execution may still pick a broadcast from
+    measured runtime sizes.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (bound_by if bound_by is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -20,6 +20,8 @@ from lastmile.functions.timecols import hours_between, ntz_literal
 
 ETA_CUTOFF = dt.date(2025, 7, 1)
 FACTORS = ("_hour", "_dow", "_vtype")
+# Factor tables with a fixed number of rows (24 hours, 7 weekdays) are broadcast as is.
+BOUNDED_FACTORS = ("_hour", "_dow")
 
 
 def _features(trips: DataFrame, routes: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -39,18 +41,26 @@ def _median(col: str) -> F.Column:
     return F.percentile_approx(col, 0.5, 10000)
 
 
-def train_eta(train: DataFrame) -> dict[str, DataFrame]:
+def _factor_side(model: dict[str, DataFrame], name: str) -> DataFrame:
+    if name in BOUNDED_FACTORS:
+        return F.broadcast(model[name])
+    if name == "route":
+        return bounded_broadcast(model[name], bound_by=model["_routes"])
+    return model[name]
+
+
+def train_eta(train: DataFrame, routes: DataFrame) -> dict[str, DataFrame]:
     """Learn route medians and the three multiplicative factors from training rows."""
     route = train.groupBy("route_id").agg(_median("hours").alias("_route_h"))
     overall = train.agg(_median("hours").alias("_all_h"))
-    base = train.join(bounded_broadcast(route), "route_id")
-    model = {"route": route, "overall": overall}
+    model = {"route": route, "overall": overall, "_routes": routes.select("route_id")}
+    base = train.join(_factor_side(model, "route"), "route_id")
     ratio = F.col("hours") / F.col("_route_h")
     current = base.withColumn("_ratio", ratio)
     for f in FACTORS:
         factor = current.groupBy(f).agg(_median("_ratio").alias(f"{f}_k"))
         model[f] = factor
-        current = (current.join(bounded_broadcast(factor), f, "left")
+        current = (current.join(_factor_side(model, f), f, "left")
                    .withColumn("_ratio", F.col("_ratio") / F.coalesce(F.col(f"{f}_k"), F.lit(1.0)))
                    .drop(f"{f}_k"))
     return model
@@ -58,11 +68,11 @@ def train_eta(train: DataFrame) -> dict[str, DataFrame]:
 
 def predict_eta(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
     """Predicted hours and arrival for each row (uses no arrival of the predicted trip)."""
-    out = rows.join(bounded_broadcast(model["route"]), "route_id", "left")
+    out = rows.join(_factor_side(model, "route"), "route_id", "left")
     overall = model["overall"].first()[0]
     pred = F.coalesce(F.col("_route_h"), F.lit(overall))
     for f in FACTORS:
-        out = out.join(bounded_broadcast(model[f]), f, "left")
+        out = out.join(_factor_side(model, f), f, "left")
         pred = pred * F.coalesce(F.col(f"{f}_k"), F.lit(1.0))
     out = out.withColumn("predicted_hours", pred)
     arrival = F.timestamp_add("MICROSECOND", (F.col("predicted_hours") * 3_600_000_000).cast("long"),
@@ -75,5 +85,5 @@ def trip_eta_model(trips: DataFrame, routes: DataFrame, vehicles: DataFrame,
     """Train on trips departing before ``cutoff``; predict every trip departing on or after it."""
     rows = _features(trips, routes, vehicles)
     cut = ntz_literal(dt.datetime.combine(cutoff, dt.time()))
-    model = train_eta(rows.where(F.col("departure_datetime") < cut))
+    model = train_eta(rows.where(F.col("departure_datetime") < cut), routes)
     return predict_eta(model, rows.where(F.col("departure_datetime") >= cut))

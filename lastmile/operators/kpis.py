@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastmile.functions.joins import bounded_broadcast
 from lastmile.functions.numeric import r2
 from lastmile.functions.timecols import date_key, hours_between, minute_time_key, minutes_between
 
@@ -103,15 +102,16 @@ def delivery_kpis(extract: DataFrame, counts: DataFrame | None = None) -> DataFr
 
     ``counts`` (trip_id, deliveries_in_trip) comes from a pre-aggregated
     count (see ``extract_trip_counts``), so a trip holding a large share of
-    the rows is never gathered into one window partition; the join that
-    attaches it is broadcast when the count table is small and otherwise
-    shuffled, where adaptive execution splits a hot trip. It also lets a
+    the rows is never gathered into one window partition. The join that
+    attaches it is sized at run time: adaptive execution broadcasts the
+    count table when its measured size is small and otherwise shuffles,
+    splitting a hot trip. It also lets a
     part of a table (one micro-batch) use counts over the whole table.
     Without ``counts`` a per-trip window is used, which suits small inputs.
     """
     with_counts = deliveries_in_trip
     if counts is not None:
-        lookup = bounded_broadcast(counts.select("trip_id", "deliveries_in_trip"))
+        lookup = counts.select("trip_id", "deliveries_in_trip")
 
         def with_counts(df: DataFrame) -> DataFrame:
             return df.join(lookup, "trip_id", "left")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lastmile import schemas as S
 from lastmile.functions.draws import uniform, uniform_between, weighted_choice
-from lastmile.functions.joins import bounded_broadcast
+from lastmile.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from lastmile.functions.timecols import ntz_literal
 from lastmile.operators.extract import eligible_rows
 from lastmile.operators.keys import assign_keys
@@ -199,9 +199,13 @@ def synthesize_trips(spark: SparkSession, n: int, vehicles: DataFrame, drivers:
                              F.lit(0)).alias("departure_datetime"))
     veh = vehicles.select("vehicle_id", "capacity_kg")
     rts = routes.select("route_id", "distance_km", "estimated_duration_hours")
-    t = (t.join(bounded_broadcast(av), "_vi").join(bounded_broadcast(ad), "_di")
-         .join(bounded_broadcast(rr), "_ri").join(bounded_broadcast(veh), "vehicle_id")
-         .join(bounded_broadcast(rts), "route_id"))
+    limit = DEFAULT_BROADCAST_ROWS
+
+    def side(df: DataFrame, rows: int) -> DataFrame:
+        return F.broadcast(df) if rows <= limit else df
+
+    t = (t.join(side(av, nv), "_vi").join(side(ad, nd), "_di").join(side(rr, nr), "_ri")
+         .join(bounded_broadcast(veh), "vehicle_id").join(bounded_broadcast(rts), "route_id"))
     hours = F.col("estimated_duration_hours").cast("double") * uniform_between(0.8, 1.3, uniform(seed, "duration", tid))
     arrival = F.timestamp_add("MICROSECOND", (hours * 3_600_000_000).cast("long"), F.col("departure_datetime"))
     done = arrival <= ntz_literal(now)
