@@ -443,14 +443,19 @@ def schedule_maintenance(spark: SparkSession, root: str, seed: int = 42) -> Data
     return sy.schedule_maintenance(*_tables(spark, root, "vehicles", "trips"), seed)
 
 
-def synthesize_fleet_data(spark: SparkSession, root: str, vehicles: int = 200, drivers: int = 400,
-                          trips: int = 20_000, seed: int = 42) -> DataFrame:
-    """Generate a fleet over the given cities, validate it and return its summary row."""
+def synthesize_fleet_data(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Generate a fleet over the given cities, validate it and return its summary row.
+
+    The generated fleet has as many vehicles, drivers and trips as the
+    tables in ``root`` (three cheap counts), so a run grows with them; call
+    ``plans.generate.synthesize_and_validate`` directly for any other size.
+    """
     from lastmile.plans.generate import FleetSize, synthesize_and_validate
-    cities, distances = _tables(spark, root, "cities", "city_distances")
+    cities, distances, vehicles, drivers, trips = _tables(
+        spark, root, "cities", "city_distances", "vehicles", "drivers", "trips")
+    size = FleetSize(vehicles.count(), drivers.count(), trips.count())
     out = run_folder(spark, "synthesize_fleet_data")
-    return synthesize_and_validate(spark, cities, distances, out, FleetSize(vehicles, drivers, trips),
-                                   SYNTHESIS_NOW, seed)
+    return synthesize_and_validate(spark, cities, distances, out, size, SYNTHESIS_NOW, seed)
 
 
 def trip_eta_model(spark: SparkSession, root: str) -> DataFrame:

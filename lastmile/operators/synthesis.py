@@ -176,10 +176,14 @@ def synthesize_trips(spark: SparkSession, n: int, vehicles: DataFrame, drivers:
     0.08-0.15 litres per km and a load of 40-90% of capacity. Trips that
     would end after ``now`` are in progress with no arrival.
     """
-    av = _dense_index(eligible_rows(vehicles, "active"), "vehicle_id", "_vi")
-    ad = _dense_index(eligible_rows(drivers, "active"), "driver_id", "_di")
-    rr = _dense_index(routes, "route_id", "_ri")
-    nv, nd, nr = av.count(), ad.count(), rr.count()
+    active_v = eligible_rows(vehicles, "active").select("vehicle_id").distinct()
+    active_d = eligible_rows(drivers, "active").select("driver_id").distinct()
+    route_ids = routes.select("route_id").distinct()
+    # Counting the filtered ids is cheaper than counting the indexed tables.
+    nv, nd, nr = active_v.count(), active_d.count(), route_ids.count()
+    av = _dense_index(active_v, "vehicle_id", "_vi")
+    ad = _dense_index(active_d, "driver_id", "_di")
+    rr = _dense_index(route_ids, "route_id", "_ri")
     if min(nv, nd, nr) == 0:
         raise ValueError("trips need at least one active vehicle, one active driver and one route")
     t = spark.range(n).select((F.col("id") + 1).alias("trip_id"))
