@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lastmile import schemas as S
 from lastmile.functions.timecols import date_key, whole_months_between
 from lastmile.operators.keys import assign_keys
+from lastmile.operators.kpis import KPI_WIDE_SQL
 
 UNKNOWN_KEY = -1
 UNKNOWN_DATE = dt.date(1900, 1, 1)
@@ -104,10 +105,15 @@ def unknown_driver(spark: SparkSession) -> DataFrame:
 
 def performance_band(on_time: Column, delivered: Column, bands=PERFORMANCE_BANDS,
                      lowest: str = "Bajo") -> Column:
-    """Band of the on-time share ``on_time / delivered``, compared exactly; NULL without deliveries."""
+    """Band of the on-time share ``on_time / delivered``, compared exactly; NULL without deliveries.
+
+    A threshold p/q is tested as ``on_time * q >= p * delivered`` in whole
+    numbers, so no rounding of the share can move a driver across a band.
+    """
     expr = None
     for threshold, label in bands:
-        cond = on_time.cast("decimal(38,0)") >= F.lit(Decimal(str(threshold))) * delivered
+        p, q = Decimal(str(threshold)).as_integer_ratio()
+        cond = on_time.cast("long") * F.lit(q) >= delivered.cast("long") * F.lit(p)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return F.when(delivered > 0, expr.otherwise(F.lit(lowest)))
 
@@ -316,3 +322,23 @@ SELECT v.vehicle_id, v.acquisition_date,
        l.last_maintenance_date
 FROM vehicles v LEFT JOIN last l ON v.vehicle_id = l.vehicle_id
 """
+
+DRIVER_DIMENSION_SQL = "WITH " + KPI_WIDE_SQL + """,
+perf AS (
+  SELECT driver_id, count(*) AS nd, count(*) FILTER (WHERE is_on_time) AS nt
+  FROM kept WHERE delivered_datetime IS NOT NULL GROUP BY driver_id
+)
+SELECT row_number() OVER (ORDER BY dr.driver_id) AS driver_key, dr.driver_id, dr.employee_code,
+       dr.first_name || ' ' || dr.last_name AS full_name, dr.license_number, dr.license_expiry, dr.phone,
+       dr.hire_date,
+       CAST(12 * (2026 - year(dr.hire_date)) + (1 - month(dr.hire_date))
+            - CASE WHEN 1 < day(dr.hire_date) THEN 1 ELSE 0 END AS INTEGER) AS experience_months,
+       dr.status,
+       CASE WHEN p.nd IS NULL OR p.nd = 0 THEN NULL
+            WHEN 10 * p.nt >= 9 * p.nd THEN 'Alto'
+            WHEN 4 * p.nt >= 3 * p.nd THEN 'Medio' ELSE 'Bajo' END AS performance_category,
+       DATE '2026-01-01' AS valid_from, CAST(NULL AS DATE) AS valid_to, true AS is_current
+FROM drivers dr LEFT JOIN perf p ON dr.driver_id = p.driver_id
+UNION ALL
+SELECT -1, -1, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, true
+"""

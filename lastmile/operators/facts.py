@@ -12,6 +12,7 @@ from lastmile.functions.joins import bounded_broadcast_all
 from lastmile.functions.numeric import exact_mean, exact_sum, round_half_up_int
 from lastmile.functions.timecols import minute_time_key, ntz_literal
 from lastmile.operators.dimensions import UNKNOWN_KEY
+from lastmile.operators.kpis import KPI_WIDE_SQL
 
 
 def _lookup(dim: DataFrame, natural: str, key: str, current_only: bool) -> DataFrame:
@@ -91,3 +92,37 @@ def batch_summary(facts: DataFrame, batch_id: int, report_date: dt.date) -> Data
         exact_mean(F.col("delay_minutes")).alias("avg_delay_minutes"),
         exact_sum(F.col("revenue_per_delivery"), 15).alias("total_revenue"),
         exact_mean(F.col("fuel_efficiency_km_per_liter")).alias("fuel_efficiency_avg"))
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their own
+# names: stored fact measures of the kept KPI rows, then exact means rounded
+# half away from zero (integer arithmetic on hundredths).
+_STORED_FACTS_SQL = """,
+facts AS (
+  SELECT date_key, is_on_time,
+         CAST(round(delay_minutes) AS BIGINT) AS delay_minutes,
+         CAST(revenue_per_delivery AS DECIMAL(10,2)) AS revenue_per_delivery,
+         CAST(round(fuel_efficiency_km_per_liter * 100) AS BIGINT) AS fe_cents
+  FROM kept
+)
+"""
+
+BATCH_SUMMARY_SQL = "WITH " + KPI_WIDE_SQL + _STORED_FACTS_SQL + """
+SELECT CAST(1 AS BIGINT) AS batch_id, DATE '2026-01-01' AS report_date, count(*) AS total_deliveries,
+       CAST(((200 * sum(delay_minutes) + count(*)) // (2 * count(*))) / 100.0 AS DECIMAL(10,2))
+         AS avg_delay_minutes,
+       CAST(sum(revenue_per_delivery) AS DECIMAL(15,2)) AS total_revenue,
+       CAST(((2 * sum(fe_cents) + count(*)) // (2 * count(*))) / 100.0 AS DECIMAL(10,2))
+         AS fuel_efficiency_avg
+FROM facts
+"""
+
+DAILY_DELIVERY_PERFORMANCE_SQL = "WITH " + KPI_WIDE_SQL + _STORED_FACTS_SQL + """
+SELECT date_key, count(*) AS total_deliveries, count(*) FILTER (WHERE is_on_time) AS on_time_deliveries,
+       CAST(((200 * sum(delay_minutes) + count(*)) // (2 * count(*))) / 100.0 AS DECIMAL(10,2))
+         AS avg_delay_minutes,
+       CAST(sum(revenue_per_delivery) AS DECIMAL(15,2)) AS total_revenue,
+       CAST(((2 * sum(fe_cents) + count(*)) // (2 * count(*))) / 100.0 AS DECIMAL(10,2))
+         AS fuel_efficiency_avg
+FROM facts GROUP BY date_key
+"""

@@ -50,9 +50,10 @@ def test_time_dimension(spark):
 
 
 def test_performance_band_is_exact(spark):
-    df = spark.createDataFrame([(9, 10), (3, 4), (74, 100), (0, 0)], "nt long, nd long")
+    df = spark.createDataFrame([(9, 10), (3, 4), (74, 100), (0, 0), (493, 548), (532, 590), (2, 3)],
+                               "nt long, nd long")
     got = [r[0] for r in df.select(dims.performance_band(F.col("nt"), F.col("nd"))).collect()]
-    assert got == ["Alto", "Medio", "Bajo", None]
+    assert got == ["Alto", "Medio", "Bajo", None, "Medio", "Alto", "Bajo"]
 
 
 def test_merge_customers_inserts_new_names_only(spark):

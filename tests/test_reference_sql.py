@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lastmile import jobs
-from lastmile.operators import dimensions, extract, kpis, quality, reports, synthesis
+from lastmile.operators import dimensions, extract, facts, kpis, quality, reports, synthesis
 from lastmile.streaming import alerts
 from tests.compare import assert_same_rows, duck
 
@@ -62,6 +62,11 @@ CASES = {
     "allocate_weight": (jobs.allocate_weight, synthesis.ALLOCATE_WEIGHT_SQL, (), False),
     "late_delivery_alerts": (jobs.late_delivery_alerts, alerts.LATE_DELIVERY_ALERTS_SQL, (), False),
     "capped_deliveries": (jobs.capped_deliveries, jobs.CAPPED_DELIVERIES_SQL, (), True),
+    "batch_summary": (jobs.batch_summary, facts.BATCH_SUMMARY_SQL, (), False),
+    "batch_performance": (jobs.batch_performance, facts.BATCH_SUMMARY_SQL, (), False),
+    "daily_delivery_performance": (jobs.daily_delivery_performance, facts.DAILY_DELIVERY_PERFORMANCE_SQL,
+                                   (), False),
+    "driver_dimension": (jobs.driver_dimension, dimensions.DRIVER_DIMENSION_SQL, ("driver_key",), False),
 }
 
 
