@@ -126,3 +126,19 @@ SELECT date_key, count(*) AS total_deliveries, count(*) FILTER (WHERE is_on_time
          AS fuel_efficiency_avg
 FROM facts GROUP BY date_key
 """
+
+FACT_LOAD_SQL = "WITH " + KPI_WIDE_SQL + """
+SELECT date_key, scheduled_time_key,
+       CAST(coalesce(hour(delivered_datetime) * 10000 + minute(delivered_datetime) * 100, 0) AS INTEGER)
+         AS delivered_time_key,
+       delivery_id, trip_id, tracking_number, package_weight_kg, distance_km, fuel_consumed_liters,
+       CAST(round(delivery_time_minutes) AS INTEGER) AS delivery_time_minutes,
+       CAST(round(delay_minutes) AS INTEGER) AS delay_minutes,
+       CAST(deliveries_per_hour AS DECIMAL(5,2)) AS deliveries_per_hour,
+       CAST(fuel_efficiency_km_per_liter AS DECIMAL(5,2)) AS fuel_efficiency_km_per_liter,
+       CAST(cost_per_delivery AS DECIMAL(10,2)) AS cost_per_delivery,
+       CAST(revenue_per_delivery AS DECIMAL(10,2)) AS revenue_per_delivery,
+       is_on_time, CAST(NULL AS BOOLEAN) AS is_damaged, recipient_signature AS has_signature,
+       delivery_status, CAST(1 AS BIGINT) AS etl_batch_id
+FROM kept
+"""

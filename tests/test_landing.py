@@ -61,3 +61,61 @@ def test_latest_scan_is_order_free_and_idempotent(spark, sf001):
     whole = sorted(tuple(r) for r in latest_scan_table(merge_scan_state(None, scans)).collect())
     assert run(odd, even) == whole == run(even, odd)
     assert run(scans, scans) == whole
+
+
+def _brute_scans(spark, root):
+    from lastmile.sources.tables import read_source
+    scans, _ = split_landing(read_source(spark, root, "delivery_landing"))
+    return scans.collect()
+
+
+def test_latest_scan_matches_brute_force(spark, odd):
+    from lastmile import jobs
+    rows = [r for r in _brute_scans(spark, odd) if r["delivery_id"] is not None and r["event_ts"] is not None]
+    expected = {}
+    for d in {r["delivery_id"] for r in rows}:
+        mine = [r for r in rows if r["delivery_id"] == d]
+        win = max(mine, key=lambda r: (r["event_ts"], r["load_timestamp"], r["load_id"]))
+        expected[d] = (win["event"], win["event_ts"], win["load_id"],
+                       len({(r["event"], r["event_ts"]) for r in mine}),
+                       min(r["load_timestamp"] for r in mine))
+    got = {r["delivery_id"]: (r["last_event"], r["last_event_ts"], r["last_load_id"], r["scan_count"],
+                              r["first_load_timestamp"]) for r in jobs.latest_delivery_scan(spark, odd).collect()}
+    assert got == expected
+
+
+def test_hourly_counts_and_status_match_brute_force(spark, odd):
+    from lastmile import jobs
+    from lastmile.sources.tables import read_source
+    scans = _brute_scans(spark, odd)
+    distinct = {(r["delivery_id"], r["event"], r["event_ts"]) for r in scans
+                if r["event"] is not None and r["event_ts"] is not None}
+    counts = {}
+    for _, event, ts in distinct:
+        key = (ts.replace(minute=0, second=0, microsecond=0), event)
+        counts[key] = counts.get(key, 0) + 1
+    got = {(r["window_start"], r["event"]): (r["scans"], r["window_end"])
+           for r in jobs.hourly_scan_counts(spark, odd).collect()}
+    assert got == {k: (v, k[0] + dt.timedelta(hours=1)) for k, v in counts.items()}
+
+    known = {}
+    for r in read_source(spark, odd, "deliveries").collect():
+        known[r["delivery_id"]] = r["tracking_number"]
+    by_load = {r["load_id"]: r for r in scans}
+    expected = {}
+    for r in read_source(spark, odd, "delivery_landing").collect():
+        s = by_load.get(r["load_id"])
+        if s is None:
+            expected[r["load_id"]] = (None, "invalid_json")
+        elif s["delivery_id"] is None:
+            expected[r["load_id"]] = (None, "missing_id")
+        elif s["delivery_id"] not in known:
+            expected[r["load_id"]] = (s["delivery_id"], "unknown_delivery")
+        elif s["tracking_number"] != known[s["delivery_id"]]:
+            expected[r["load_id"]] = (s["delivery_id"], "tracking_mismatch")
+        elif s["event_ts"] is None:
+            expected[r["load_id"]] = (s["delivery_id"], "bad_time")
+        else:
+            expected[r["load_id"]] = (s["delivery_id"], "ok")
+    got = {r["load_id"]: (r["delivery_id"], r["status"]) for r in jobs.stream_scan_validation(spark, odd).collect()}
+    assert got == expected

@@ -67,8 +67,20 @@ CASES = {
     "daily_delivery_performance": (jobs.daily_delivery_performance, facts.DAILY_DELIVERY_PERFORMANCE_SQL,
                                    (), False),
     "driver_dimension": (jobs.driver_dimension, dimensions.DRIVER_DIMENSION_SQL, ("driver_key",), False),
+    "dataset_summary": (jobs.dataset_summary, quality.DATASET_SUMMARY_SQL, (), False),
 }
 
+FACT_KEYS = ("delivery_key", "vehicle_key", "driver_key", "route_key", "customer_key", "etl_timestamp")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_fact_rows_match_reference_sql(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    df = jobs.fact_load(spark, root).drop(*FACT_KEYS)
+    columns, expected = duck(root, facts.FACT_LOAD_SQL)
+    assert df.columns == columns
+    assert_same_rows(df.collect(), expected, columns)
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
