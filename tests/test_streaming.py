@@ -88,3 +88,31 @@ def test_hourly_counts_and_validation_cover_every_scan(spark, sf0001):
     assert status.count() == landing.count() == status.select("load_id").distinct().count()
     batch = sorted(tuple(r) for r in scans.scan_status(parsed, known).collect())
     assert sorted(tuple(r) for r in status.collect()) == batch
+
+
+def test_batch_ids_rise_across_restarts_and_other_loads(spark, sf0001):
+    from lastmile.plans.etl import load_batch, stage_kpis
+    from lastmile.plans.warehouse import Warehouse
+    work = tempfile.mkdtemp(prefix="lastmile-ids-")
+    deliveries = read_source(spark, sf0001, "deliveries")
+    _split_into_files(deliveries.withColumn("_o", F.col("delivery_id") % 97), work + "/src", 2, "_o")
+    trips, vehicles, drivers, routes = (read_source(spark, sf0001, n)
+                                        for n in ("trips", "vehicles", "drivers", "routes"))
+
+    def stream():
+        incremental.incremental_load(spark, work + "/in", DELIVERIES.schema, trips, vehicles, drivers,
+                                     routes, deliveries, work + "/wh", work + "/ckpt",
+                                     dt.date(2026, 1, 1), max_files_per_trigger=1)
+
+    _arrive(work + "/src", work + "/in", 0)
+    stream()
+    wh = Warehouse(spark, work + "/wh")
+    other = wh.last_batch_id() + 1
+    kpis = jobs._kpis(spark, sf0001).where(F.col("trip_id") % 5 == 0)
+    load_batch(spark, wh, stage_kpis(wh, kpis, other), drivers, routes, other, dt.date(2026, 1, 2))
+    _arrive(work + "/src", work + "/in", 1)
+    stream()
+    summary = [r["batch_id"] for r in wh.read("daily_performance_summary").orderBy("batch_id").collect()]
+    assert summary == sorted(set(summary)) and max(summary) > other
+    facts = wh.read("fact_deliveries")
+    assert facts.count() == facts.select("delivery_id").distinct().count() == jobs.fact_load(spark, sf0001).count()
