@@ -91,13 +91,20 @@ def valid_weight(df: DataFrame, low: float = MIN_WEIGHT_KG, high: float = MAX_WE
     return df.where((w > F.lit(low)) & (w < F.lit(high)))
 
 
+def weight_flag(df: DataFrame, low: float = MIN_WEIGHT_KG, high: float = MAX_WEIGHT_KG) -> DataFrame:
+    """Mark rows the weight filter keeps (``weight_ok``) instead of dropping the others."""
+    w = F.col("package_weight_kg")
+    return df.withColumn("weight_ok", F.coalesce((w > F.lit(low)) & (w < F.lit(high)), F.lit(False)))
+
+
 def smart_keys(df: DataFrame) -> DataFrame:
     """Date key ``yyyyMMdd`` and time key ``HHmm00`` of the schedule; 0 and 0 when NULL."""
     return (df.withColumn("date_key", date_key(F.col("scheduled_datetime")))
             .withColumn("scheduled_time_key", minute_time_key(F.col("scheduled_datetime"))))
 
 
-def delivery_kpis(extract: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def delivery_kpis(extract: DataFrame, counts: DataFrame | None = None,
+                  flag_weight: bool = False) -> DataFrame:
     """The whole transform: the extract's columns plus the KPI columns, after the weight filter.
 
     ``counts`` (trip_id, deliveries_in_trip) comes from a pre-aggregated
@@ -108,6 +115,8 @@ def delivery_kpis(extract: DataFrame, counts: DataFrame | None = None) -> DataFr
     splitting a hot trip. It also lets a
     part of a table (one micro-batch) use counts over the whole table.
     Without ``counts`` a per-trip window is used, which suits small inputs.
+    With ``flag_weight`` the rows the weight filter would drop are kept and
+    marked by ``weight_ok`` = false.
     """
     with_counts = deliveries_in_trip
     if counts is not None:
@@ -121,7 +130,7 @@ def delivery_kpis(extract: DataFrame, counts: DataFrame | None = None) -> DataFr
             .transform(trip_duration)
             .transform(with_counts)
             .transform(delivery_money)
-            .transform(valid_weight)
+            .transform(weight_flag if flag_weight else valid_weight)
             .transform(smart_keys))
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,14 +53,14 @@ STAGED_COLUMNS = [
 ]
 
 
-def stage_kpis(wh: Warehouse, kpis: DataFrame, batch_id: int) -> DataFrame:
+def stage_kpis(wh: Warehouse, kpis: DataFrame, batch_id: int, extra: list[str] | None = None) -> DataFrame:
     """Write a batch's KPI rows (the columns later stages read) to staging; read them back.
 
     The staged files cut the lineage: later stages and retries read them
     instead of recomputing the five-table join.
     """
     path = f"{wh.root}/_staging/etl_batch_id={batch_id}"
-    kpis.select(*STAGED_COLUMNS).write.mode("overwrite").parquet(path)
+    kpis.select(*STAGED_COLUMNS, *(extra or [])).write.mode("overwrite").parquet(path)
     return wh.spark.read.parquet(path)
 
 
@@ -128,10 +128,9 @@ def load_facts(wh: Warehouse, kpis: DataFrame, batch_id: int, load_ts: dt.dateti
         keyed,
         wh.read_for_batch("dim_vehicle", batch_id), wh.read_for_batch("dim_driver", batch_id),
         wh.read_for_batch("dim_route", batch_id), wh.read_for_batch("dim_customer", batch_id))
-    written = Observation(f"facts_{batch_id}")
-    rows = fx.fact_rows(resolved, batch_id, load_ts).observe(written, F.count(F.lit(1)).alias("n"))
-    wh.write_batch("fact_deliveries", rows, batch_id)
-    return int(written.get["n"])
+    wh.write_batch("fact_deliveries", fx.fact_rows(resolved, batch_id, load_ts), batch_id)
+    # Counted from the written files, which stays exact when tasks are retried.
+    return wh.read_raw("fact_deliveries").where(F.col("etl_batch_id") == batch_id).count()
 
 
 def write_summary(wh: Warehouse, batch_id: int, report_date: dt.date) -> None:
@@ -159,18 +158,19 @@ def run_etl(spark: SparkSession, sources: dict[str, DataFrame], warehouse_root:
     """Run one whole batch and return its metrics row.
 
     ``sources`` maps deliveries, trips, vehicles, drivers and routes to
-    DataFrames read with their declared schemas.
+    DataFrames read with their declared schemas. The reported counts are
+    taken from the written staging and fact files.
     """
     wh = Warehouse(spark, warehouse_root)
-    extracted, transformed = Observation("extracted"), Observation("transformed")
     inputs = (sources["deliveries"], sources["trips"], sources["vehicles"], sources["drivers"],
               sources["routes"])
-    extract = delivery_extract(*inputs).observe(extracted, F.count(F.lit(1)).alias("n"))
-    kpis = delivery_kpis(extract, extract_trip_counts(*inputs)) \
-        .observe(transformed, F.count(F.lit(1)).alias("n"))
-    staged = stage_kpis(wh, kpis, batch_id)
-    n_extracted = int(extracted.get["n"])
-    n_transformed = int(transformed.get["n"])
+    flagged = delivery_kpis(delivery_extract(*inputs), extract_trip_counts(*inputs), flag_weight=True)
+    # Every extract row is staged with its weight flag, so both counts come
+    # from written files and stay exact when tasks or stages are retried.
+    staged_all = stage_kpis(wh, flagged, batch_id, extra=["weight_ok"])
+    n_extracted = staged_all.count()
+    staged = staged_all.where(F.col("weight_ok")).drop("weight_ok")
+    n_transformed = staged.count()
     result = load_batch(spark, wh, staged, sources["drivers"], sources["routes"], batch_id,
                         run_date, load_ts, sources["deliveries"], performance_bands)
     return spark.createDataFrame(
