@@ -316,6 +316,9 @@ def raw_feed_landing(spark: SparkSession, root: str) -> DataFrame:
     from lastmile.sources import landing as ld
     rows = read_source(spark, root, "delivery_landing")
     out = run_folder(spark, "raw_feed_landing")
+    # Raw text with its load time, exactly as received, then the schema-on-read copy.
+    rows.select("load_id", "raw_data", "load_timestamp").write.mode("overwrite").parquet(out + "/landing")
+    rows = spark.read.parquet(out + "/landing")
     ld.staging_rows(rows).write.mode("overwrite").parquet(out + "/staging_daily_load")
     landed = spark.read.parquet(out + "/staging_daily_load")
     parsed = ld.parse_scans(ld.land_raw(rows))
