@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastmile.functions.joins import bounded_broadcast, bounded_broadcast_all
+from lastmile.operators.kpis import KPI_WIDE_SQL
 
 
 def sales_view(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -46,3 +47,26 @@ def operations_view(fact: DataFrame, dim_date: DataFrame, dim_time: DataFrame,
         f = f.join(dim, key, "left")
     return f.select("full_date", "hora", "license_plate", "conductor", "route_code", "customer_name",
                     "delivery_time_minutes", "delay_minutes", "is_on_time", "fuel_consumed_liters")
+
+
+# Reference SQL (DuckDB dialect) of both views after a single-batch load,
+# where every member of the batch has a dimension row: the view columns
+# follow from the kept KPI rows directly.
+SALES_VIEW_SQL = "WITH " + KPI_WIDE_SQL + """
+SELECT coalesce(CAST(scheduled_datetime AS DATE), DATE '1900-01-01') AS full_date, customer_name,
+       'Individual' AS customer_type, package_weight_kg, delivery_status,
+       CAST(revenue_per_delivery AS DECIMAL(10,2)) AS revenue_per_delivery
+FROM kept
+"""
+
+OPERATIONS_VIEW_SQL = "WITH " + KPI_WIDE_SQL + """,
+named AS (
+  SELECT k.*, dr.first_name || ' ' || dr.last_name AS conductor, r.route_code
+  FROM kept k JOIN drivers dr ON k.driver_id = dr.driver_id JOIN routes r ON k.route_id = r.route_id
+)
+SELECT coalesce(CAST(scheduled_datetime AS DATE), DATE '1900-01-01') AS full_date,
+       coalesce(strftime(scheduled_datetime, '%H:%M'), '00:00') AS hora, license_plate, conductor,
+       route_code, customer_name, CAST(round(delivery_time_minutes) AS INTEGER) AS delivery_time_minutes,
+       CAST(round(delay_minutes) AS INTEGER) AS delay_minutes, is_on_time, fuel_consumed_liters
+FROM named
+"""

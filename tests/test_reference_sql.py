@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lastmile import jobs
-from lastmile.operators import dimensions, extract, facts, kpis, quality, reports, synthesis
+from lastmile.operators import dimensions, extract, facts, kpis, quality, reports, synthesis, views
 from lastmile.streaming import alerts
 from tests.compare import assert_same_rows, duck
 
@@ -68,6 +68,8 @@ CASES = {
                                    (), False),
     "driver_dimension": (jobs.driver_dimension, dimensions.DRIVER_DIMENSION_SQL, ("driver_key",), False),
     "dataset_summary": (jobs.dataset_summary, quality.DATASET_SUMMARY_SQL, (), False),
+    "sales_view": (jobs.sales_view, views.SALES_VIEW_SQL, (), False),
+    "operations_view": (jobs.operations_view, views.OPERATIONS_VIEW_SQL, (), False),
 }
 
 FACT_KEYS = ("delivery_key", "vehicle_key", "driver_key", "route_key", "customer_key", "etl_timestamp")
