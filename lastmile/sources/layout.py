@@ -38,3 +38,11 @@ def read_clustered_deliveries(spark: SparkSession, path: str, schema) -> DataFra
     """Read the clustered table back with the original columns and types."""
     df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+# Reference SQL (DuckDB dialect): the rows read back equal the input as a multiset.
+WRITE_CLUSTERED_DELIVERIES_SQL = """
+SELECT delivery_id, trip_id, tracking_number, customer_name, delivery_address, package_weight_kg,
+       scheduled_datetime, delivered_datetime, delivery_status, recipient_signature
+FROM deliveries
+"""

@@ -6,7 +6,8 @@ import pytest
 
 from lastmile import jobs
 from lastmile.operators import dimensions, extract, facts, kpis, quality, reports, synthesis, views
-from lastmile.streaming import alerts
+from lastmile.sources import layout
+from lastmile.streaming import alerts, incremental
 from tests.compare import assert_same_rows, duck
 
 # (query, reference SQL, columns left out of the comparison, result order matters)
@@ -70,6 +71,10 @@ CASES = {
     "dataset_summary": (jobs.dataset_summary, quality.DATASET_SUMMARY_SQL, (), False),
     "sales_view": (jobs.sales_view, views.SALES_VIEW_SQL, (), False),
     "operations_view": (jobs.operations_view, views.OPERATIONS_VIEW_SQL, (), False),
+    "incremental_delivery_load": (jobs.incremental_delivery_load, incremental.INCREMENTAL_DELIVERY_LOAD_SQL,
+                                  (), False),
+    "write_clustered_deliveries": (jobs.write_clustered_deliveries, layout.WRITE_CLUSTERED_DELIVERIES_SQL,
+                                   (), False),
 }
 
 FACT_KEYS = ("delivery_key", "vehicle_key", "driver_key", "route_key", "customer_key", "etl_timestamp")
