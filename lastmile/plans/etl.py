@@ -23,7 +23,7 @@ from lastmile.operators import dimensions as dims
 from lastmile.operators import facts as fx
 from lastmile.operators.extract import delivery_extract, extract_trip_counts
 from lastmile.operators.keys import assign_keys, max_key
-from lastmile.operators.kpis import delivery_kpis
+from lastmile.operators.kpis import KPI_WIDE_SQL, delivery_kpis
 from lastmile.plans.warehouse import SUMMARY, Warehouse
 
 METRICS_SCHEMA = T.StructType([
@@ -175,3 +175,11 @@ def run_etl(spark: SparkSession, sources: dict[str, DataFrame], warehouse_root:
                         run_date, load_ts, sources["deliveries"], performance_bands)
     return spark.createDataFrame(
         [(batch_id, n_extracted, n_transformed, result.records_loaded, 0)], METRICS_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect): the metrics row of batch 1 in an empty warehouse.
+ETL_BATCH_LOAD_SQL = "WITH " + KPI_WIDE_SQL + """
+SELECT CAST(1 AS BIGINT) AS batch_id, (SELECT count(*) FROM kw) AS records_extracted,
+       (SELECT count(*) FROM kept) AS records_transformed, (SELECT count(*) FROM kept) AS records_loaded,
+       CAST(0 AS INTEGER) AS errors
+"""

@@ -14,14 +14,13 @@ from lastmile.sources.tables import read_source
 def test_approx_daily_customers_within_ten_percent(spark, sf001):
     got = {r["schedule_date"]: (r["deliveries"], r["approx_customers"])
            for r in jobs.approx_daily_customers(spark, sf001).collect()}
-    d = read_source(spark, sf001, "deliveries").dropDuplicates(["delivery_id"]) \
-        .where(F.col("scheduled_datetime").isNotNull())
-    exact = d.groupBy(F.to_date("scheduled_datetime").alias("day")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("customer_name").alias("c")).collect()
+    from lastmile.operators.reports import APPROX_DAILY_CUSTOMERS_EXACT_SQL
+    from tests.compare import duck
+    _, exact = duck(sf001, APPROX_DAILY_CUSTOMERS_EXACT_SQL)
     assert len(exact) == len(got)
-    for r in exact:
-        n, approx = got[r["day"]]
-        assert n == r["n"] and abs(approx - r["c"]) <= 0.1 * r["c"]
+    for day, n, distinct in exact:
+        got_n, approx = got[day]
+        assert got_n == n and abs(approx - distinct) <= 0.1 * distinct
 
 
 def test_delay_quantiles_rank_bound(spark, sf001):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lastmile import jobs
+from lastmile.plans import etl
 from lastmile.operators import dimensions, extract, facts, kpis, quality, reports, synthesis, views
 from lastmile.sources import layout
 from lastmile.streaming import alerts, incremental
@@ -75,6 +76,7 @@ CASES = {
                                   (), False),
     "write_clustered_deliveries": (jobs.write_clustered_deliveries, layout.WRITE_CLUSTERED_DELIVERIES_SQL,
                                    (), False),
+    "etl_batch_load": (jobs.etl_batch_load, etl.ETL_BATCH_LOAD_SQL, (), False),
 }
 
 FACT_KEYS = ("delivery_key", "vehicle_key", "driver_key", "route_key", "customer_key", "etl_timestamp")
