@@ -26,6 +26,7 @@ from lastmile.operators.keys import first_positions
 from lastmile.plans.etl import run_etl
 from lastmile.plans.warehouse import Warehouse
 from lastmile.session import run_folder
+from lastmile.streaming.sinks import table_files
 from lastmile.sources.tables import read_source
 
 RUN_DATE = dt.date(2026, 1, 1)
@@ -362,9 +363,10 @@ def incremental_delivery_load(spark: SparkSession, root: str, run_date: dt.date
     out = run_folder(spark, "incremental_delivery_load")
     trips, vehicles, drivers, routes, deliveries = _tables(
         spark, root, "trips", "vehicles", "drivers", "routes", "deliveries")
-    inc.incremental_load(spark, root, DELIVERIES.schema, trips, vehicles,
+    folder, files = table_files(spark, root, "deliveries")
+    inc.incremental_load(spark, folder, DELIVERIES.schema, trips, vehicles,
                          drivers, routes, deliveries, out + "/warehouse", out + "/checkpoint",
-                         run_date, max_files_per_trigger, file_glob="deliveries.parquet")
+                         run_date, max_files_per_trigger, file_glob=files)
     return inc.loaded_facts(spark, out + "/warehouse")
 
 
@@ -373,8 +375,8 @@ def late_delivery_alerts(spark: SparkSession, root: str) -> DataFrame:
     from lastmile.schemas import DELIVERIES
     from lastmile.streaming import alerts as al
     out = run_folder(spark, "late_delivery_alerts")
-    al.run_alerts(spark, root, DELIVERIES.schema, out + "/alerts", out + "/checkpoint",
-                  file_glob="deliveries.parquet")
+    folder, files = table_files(spark, root, "deliveries")
+    al.run_alerts(spark, folder, DELIVERIES.schema, out + "/alerts", out + "/checkpoint", file_glob=files)
     return al.read_alerts(spark, out + "/alerts")
 
 
@@ -382,8 +384,8 @@ def hourly_scan_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landing feed into hourly event-window counts; read the final counts."""
     from lastmile.streaming import scans as sc
     out = run_folder(spark, "hourly_scan_counts")
-    sc.run_hourly_counts(spark, root, out + "/changes", out + "/checkpoint",
-                         file_glob="delivery_landing.parquet")
+    folder, files = table_files(spark, root, "delivery_landing")
+    sc.run_hourly_counts(spark, folder, out + "/changes", out + "/checkpoint", file_glob=files)
     return sc.read_hourly_counts(spark, out + "/changes")
 
 
@@ -394,38 +396,21 @@ def stream_scan_validation(spark: SparkSession, root: str) -> DataFrame:
     known = ex.distinct_deliveries(read_source(spark, root, "deliveries")
                                    .select("delivery_id", "tracking_number"))
     known.write.mode("overwrite").parquet(out + "/known")
-    sc.run_scan_validation(spark, root, spark.read.parquet(out + "/known"), out + "/accepted",
+    folder, files = table_files(spark, root, "delivery_landing")
+    sc.run_scan_validation(spark, folder, spark.read.parquet(out + "/known"), out + "/accepted",
                            out + "/quarantine", out + "/checkpoint",
-                           file_glob="delivery_landing.parquet")
+                           file_glob=files)
     return sc.read_scan_status(spark, out + "/accepted", out + "/quarantine")
 
 
 # ------------------------------------------------------------------ synthesis
 
-TRIPS_PER_VEHICLE = 500
-SYNTHESIS_NOW = dt.datetime(2026, 1, 1, 0, 0, 0)
-
-
 def weighted_assign(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """A repeatable vehicle class per vehicle, drawn from the class weights."""
     from lastmile.operators import synthesis as sy
     return sy.vehicle_class_assignment(read_source(spark, root, "vehicles"), seed)
 
 
-def expand_routes(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    from lastmile.operators import synthesis as sy
-    return sy.expand_routes(*_tables(spark, root, "cities", "city_distances"), seed)
-
-
-def synthesize_trips(spark: SparkSession, root: str, seed: int = 42,
-                     trips_per_vehicle: int = TRIPS_PER_VEHICLE) -> DataFrame:
-    """Trips over two years for the given fleet: ``trips_per_vehicle`` per vehicle."""
-    from lastmile.operators import synthesis as sy
-    vehicles, drivers, routes = _tables(spark, root, "vehicles", "drivers", "routes")
-    n = vehicles.count() * trips_per_vehicle
-    return sy.synthesize_trips(spark, n, vehicles, drivers, routes, SYNTHESIS_NOW, seed)
-
-
 def expand_deliveries(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     from lastmile.operators import synthesis as sy
     return sy.expand_deliveries(read_source(spark, root, "trips"), seed)
@@ -446,21 +431,6 @@ def schedule_maintenance(spark: SparkSession, root: str, seed: int = 42) -> Data
     return sy.schedule_maintenance(*_tables(spark, root, "vehicles", "trips"), seed)
 
 
-def synthesize_fleet_data(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Generate a fleet over the given cities, validate it and return its summary row.
-
-    The generated fleet has as many vehicles, drivers and trips as the
-    tables in ``root`` (three cheap counts), so a run grows with them; call
-    ``plans.generate.synthesize_and_validate`` directly for any other size.
-    """
-    from lastmile.plans.generate import FleetSize, synthesize_and_validate
-    cities, distances, vehicles, drivers, trips = _tables(
-        spark, root, "cities", "city_distances", "vehicles", "drivers", "trips")
-    size = FleetSize(vehicles.count(), drivers.count(), trips.count())
-    out = run_folder(spark, "synthesize_fleet_data")
-    return synthesize_and_validate(spark, cities, distances, out, size, SYNTHESIS_NOW, seed)
-
-
 def trip_eta_model(spark: SparkSession, root: str) -> DataFrame:
     """Learn trip durations before the cutoff and predict later trips' arrivals."""
     from lastmile.operators.eta import trip_eta_model as model

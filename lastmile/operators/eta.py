@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastmile.functions.joins import bounded_broadcast
 from lastmile.functions.timecols import hours_between, ntz_literal
 
 ETA_CUTOFF = dt.date(2025, 7, 1)
@@ -27,8 +26,8 @@ BOUNDED_FACTORS = ("_hour", "_dow")
 def _features(trips: DataFrame, routes: DataFrame, vehicles: DataFrame) -> DataFrame:
     t = trips.where((F.col("status") == "completed")
                     & (F.col("arrival_datetime") > F.col("departure_datetime")))
-    r = bounded_broadcast(routes.select("route_id", "distance_km", "estimated_duration_hours"))
-    v = bounded_broadcast(vehicles.select("vehicle_id", "vehicle_type"))
+    r = routes.select("route_id", "distance_km", "estimated_duration_hours")
+    v = vehicles.select("vehicle_id", "vehicle_type")
     return (t.select("trip_id", "route_id", "vehicle_id", "departure_datetime", "arrival_datetime")
             .join(r, "route_id", "left").join(v, "vehicle_id", "left")
             .withColumn("hours", hours_between(F.col("departure_datetime"), F.col("arrival_datetime")))
@@ -45,7 +44,7 @@ def _factor_side(model: dict[str, DataFrame], name: str) -> DataFrame:
     if name in BOUNDED_FACTORS:
         return F.broadcast(model[name])
     if name == "route":
-        return bounded_broadcast(model[name], bound_by=model["_routes"])
+        return model[name]
     return model[name]
 
 

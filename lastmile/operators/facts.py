@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastmile import schemas as S
-from lastmile.functions.joins import bounded_broadcast_all
 from lastmile.functions.numeric import exact_mean, exact_sum, round_half_up_int
 from lastmile.functions.timecols import minute_time_key, ntz_literal
 from lastmile.operators.dimensions import UNKNOWN_KEY
@@ -35,7 +34,7 @@ def resolve_keys(kpis: DataFrame, dim_vehicle: DataFrame, dim_driver: DataFrame,
              (dim_driver, "driver_id", "driver_key", True),
              (dim_route, "route_id", "route_key", False),
              (dim_customer, "customer_name", "customer_key", False))
-    lookups = bounded_broadcast_all([_lookup(d, n, k, c) for d, n, k, c in specs])
+    lookups = [_lookup(d, n, k, c) for d, n, k, c in specs]
     out = kpis
     for (_, natural, key, _), lk in zip(specs, lookups):
         out = (out.join(lk, out[natural] == lk[f"_{natural}"], "left")

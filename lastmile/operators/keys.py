@@ -14,28 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
-
-
-def key_buckets(spark) -> int:
-    """Bucket count: ``lastmile.keys.buckets`` if set, else 4 per shuffle partition (at least 256).
-
-    More buckets keep each ranked bucket small on large loads; the per-bucket
-    size table stays one row per bucket.
-    """
-    configured = spark.conf.get("lastmile.keys.buckets", None)
-    if configured:
-        return int(configured)
-    return max(DEFAULT_BUCKETS, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+# Fixed, so that the same key set gets the same keys under any Spark setting.
+KEY_BUCKETS = 4096
 
 
 def assign_keys(rows: DataFrame, natural_key: list[str], key_name: str, offset: int = 0,
-                buckets: int | None = None) -> DataFrame:
+                buckets: int = KEY_BUCKETS) -> DataFrame:
     """Add ``key_name`` = dense keys from ``offset + 1``, one per distinct ``natural_key``.
 
     ``rows`` must hold each natural key once.
     """
-    buckets = buckets or key_buckets(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in natural_key]), F.lit(buckets))
     tagged = rows.withColumn("_bucket", bucket)
     ranked = tagged.withColumn(
@@ -57,50 +45,11 @@ def max_key(existing: DataFrame | None, key_name: str) -> int:
     return int(value) if value is not None and value > 0 else 0
 
 
-TOP_N_LIMIT = 100_000
-
-
-def ordered_positions(rows: DataFrame, order: list[str], name: str = "position",
-                      buckets: int | None = None) -> DataFrame:
-    """Positions 1..N of all rows in ``order`` (a numeric first column), without a global sort task.
-
-    Rows are cut into order-preserving buckets by the first order column
-    (equal-width ranges between its minimum and maximum, two scalars),
-    ranked inside each bucket in parallel and shifted by the sizes of the
-    buckets before them. Rows with a NULL first column sort first.
-    """
-    buckets = buckets or key_buckets(rows.sparkSession)
-    first = order[0]
-    lo, hi = rows.agg(F.min(first), F.max(first)).first()
-    if lo is None:
-        lo = hi = 0
-    width = float(hi - lo + 1)
-    bucket = F.when(F.col(first).isNull(), F.lit(-1)).otherwise(
-        F.least(F.lit(buckets - 1), F.floor((F.col(first) - F.lit(lo)) * F.lit(buckets) / F.lit(width))
-                .cast("int")))
-    tagged = rows.withColumn("_bucket", bucket)
-    ranked = tagged.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])))
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
-    # ``offsets`` has one row per bucket, a bounded number.
-    return (ranked.join(F.broadcast(offsets), "_bucket")
-            .withColumn(name, (F.col("_start") + F.col("_rank")).cast("long"))
-            .drop("_bucket", "_rank", "_start"))
-
-
 def first_positions(rows: DataFrame, order: list[str], n: int, name: str = "position") -> DataFrame:
     """The first ``n`` rows in ``order`` with positions 1..n.
 
-    For small ``n`` each task keeps only its own best ``n`` rows before they
-    are merged (memory bounded by ``n`` per task) and the numbering runs over
-    those ``n`` rows only. For large ``n`` every row is positioned by
-    ``ordered_positions`` and the first ``n`` are kept.
+    Spark sorts, keeps ``n`` rows and numbers only those.
     """
-    if n > TOP_N_LIMIT:
-        return (ordered_positions(rows, order, name).where(F.col(name) <= n)
-                .withColumn(name, F.col(name).cast("int")))
     top = rows.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
     return top.withColumn(name, F.row_number().over(
         Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])).cast("int"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastmile.functions.joins import bounded_broadcast, bounded_broadcast_all
 from lastmile.operators.kpis import KPI_WIDE_SQL
 
 
@@ -14,10 +13,10 @@ def sales_view(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame) ->
     cust = (dim_customer.where(F.col("customer_type").isNotNull()
                                & (F.col("customer_type") != "Gobierno"))
             .select("customer_key", "customer_name", "customer_type"))
-    dates = bounded_broadcast(dim_date.select("date_key", "full_date"))
+    dates = dim_date.select("date_key", "full_date")
     return (fact.select("date_key", "customer_key", "package_weight_kg", "delivery_status",
                         "revenue_per_delivery")
-            .join(bounded_broadcast(cust), "customer_key")
+            .join(cust, "customer_key")
             .join(dates, "date_key", "left")
             .select("full_date", "customer_name", "customer_type", "package_weight_kg",
                     "delivery_status", "revenue_per_delivery"))
@@ -43,7 +42,7 @@ def operations_view(fact: DataFrame, dim_date: DataFrame, dim_time: DataFrame,
         (dim_route.select("route_key", "route_code"), "route_key"),
         (dim_customer.select("customer_key", "customer_name"), "customer_key"),
     ]
-    for dim, (_, key) in zip(bounded_broadcast_all([d for d, _ in lookups]), lookups):
+    for dim, (_, key) in zip([d for d, _ in lookups], lookups):
         f = f.join(dim, key, "left")
     return f.select("full_date", "hora", "license_plate", "conductor", "route_code", "customer_name",
                     "delivery_time_minutes", "delay_minutes", "is_on_time", "fuel_consumed_liters")

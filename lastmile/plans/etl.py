@@ -4,9 +4,10 @@ One run loads one batch. The KPI rows are staged once (a written table, so
 later stages read files instead of recomputing the joins) and feed the
 dimension merges and the fact load. The run writes, in order: the member
 dimensions, the date and time dimensions, the batch's fact partition and
-finally its summary row, which marks the batch complete. Re-running a batch
-rewrites its own partitions with the same content and loads no delivery
-that an earlier batch already holds. Any stage error fails the run.
+finally its summary row, which marks the batch complete. A rerun keeps every
+key and load time that the batch has issued, numbers new members after the
+largest key of any batch, and loads no delivery that another batch holds. Any
+stage error fails the run.
 """
 
 from __future__ import annotations
@@ -72,21 +73,28 @@ def load_dimensions(spark: SparkSession, wh: Warehouse, kpis: DataFrame, drivers
     The six dimension writes are independent, so they run as concurrent
     Spark jobs; the first failure is raised and fails the run.
     """
+    def issued(existing):
+        """Members that an earlier run of this batch has added."""
+        return existing.where(F.col("etl_batch_id") == batch_id).drop("etl_batch_id")
+
     def merge(table, key, build, unknown):
-        first = wh.is_empty(table, before=batch_id)
-        existing = None if first else wh.read(table, before=batch_id)
+        first = wh.is_empty(table)
+        existing = None if first else wh.read(table)
         new_rows = build(existing, 0 if first else max_key(existing, key))
         if first:
             new_rows = new_rows.unionByName(unknown(spark))
+        else:
+            new_rows = new_rows.drop("etl_batch_id").unionByName(issued(existing))
         wh.write_batch(table, new_rows, batch_id)
 
     def dates():
-        no_dates = wh.is_empty("dim_date", before=batch_id)
+        no_dates = wh.is_empty("dim_date")
         span_source = deliveries if deliveries is not None else kpis
         new_dates = dims.date_dimension(spark, span_source, with_unknown=no_dates)
         if not no_dates:
-            existing_dates = wh.read("dim_date", before=batch_id).select("date_key")
-            new_dates = new_dates.join(existing_dates, "date_key", "left_anti")
+            existing = wh.read("dim_date")
+            new_dates = (new_dates.join(existing.select("date_key"), "date_key", "left_anti")
+                         .unionByName(issued(existing)))
         wh.write_batch("dim_date", new_dates, batch_id)
 
     def clock():
@@ -115,27 +123,40 @@ def load_dimensions(spark: SparkSession, wh: Warehouse, kpis: DataFrame, drivers
 
 
 def load_facts(wh: Warehouse, kpis: DataFrame, batch_id: int, load_ts: dt.datetime) -> int:
-    """Write the batch's fact partition; deliveries held by earlier batches are skipped."""
-    new, offset = kpis, 0
-    if not wh.is_empty("fact_deliveries", before=batch_id):
-        earlier = wh.read("fact_deliveries", before=batch_id).select("delivery_id", "delivery_key")
-        new = kpis.join(earlier.select("delivery_id"), "delivery_id", "left_anti")
-        offset = max_key(earlier, "delivery_key")
+    """Write the batch's facts; deliveries held by any other complete batch are skipped.
+
+    Deliveries that an earlier run of this batch has loaded keep their key and
+    load time.
+    """
+    own, new, offset = None, kpis, 0
+    if not wh.is_empty("fact_deliveries"):
+        held = wh.read("fact_deliveries").select("delivery_id", "delivery_key", "etl_batch_id", "etl_timestamp")
+        offset = max_key(held, "delivery_key")
+        own = (held.where(F.col("etl_batch_id") == batch_id)
+               .select("delivery_id", "delivery_key", F.col("etl_timestamp").alias("_loaded")))
+        new = kpis.join(held.select("delivery_id"), "delivery_id", "left_anti")
     # Keys are issued on the staged rows, before the dimension lookups, so the
     # two passes key assignment needs read staged files rather than joins.
     keyed = assign_keys(new, ["delivery_id"], "delivery_key", offset)
+    if own is not None:
+        keyed = keyed.unionByName(kpis.join(own.drop("_loaded"), "delivery_id"))
     resolved = fx.resolve_keys(
         keyed,
         wh.read_for_batch("dim_vehicle", batch_id), wh.read_for_batch("dim_driver", batch_id),
         wh.read_for_batch("dim_route", batch_id), wh.read_for_batch("dim_customer", batch_id))
-    wh.write_batch("fact_deliveries", fx.fact_rows(resolved, batch_id, load_ts), batch_id)
+    facts = fx.fact_rows(resolved, batch_id, load_ts)
+    if own is not None:
+        columns = facts.columns
+        facts = (facts.join(own.select("delivery_id", "_loaded"), "delivery_id", "left")
+                 .withColumn("etl_timestamp", F.coalesce("_loaded", "etl_timestamp")).select(*columns))
+    wh.write_batch("fact_deliveries", facts, batch_id)
     # Counted from the written files, which stays exact when tasks are retried.
-    return wh.read_raw("fact_deliveries").where(F.col("etl_batch_id") == batch_id).count()
+    return wh.read_attempt("fact_deliveries", batch_id).count()
 
 
 def write_summary(wh: Warehouse, batch_id: int, report_date: dt.date) -> None:
-    """Append the batch summary row last; its presence marks the batch complete."""
-    facts = wh.read_raw("fact_deliveries").where(F.col("etl_batch_id") == batch_id)
+    """Write the batch summary row last; its presence marks the attempt complete."""
+    facts = wh.read_attempt("fact_deliveries", batch_id)
     wh.write_batch(SUMMARY, fx.batch_summary(facts, batch_id, report_date), batch_id)
 
 

@@ -1,10 +1,10 @@
 """Warehouse layout on plain Parquet folders.
 
-Every table is a folder partitioned by ``etl_batch_id``. A batch writes its
-own partition of each table (overwriting it on a retry), dimensions first,
-facts next and the summary row last. The summary row marks the batch
-complete: readers only see batches that have one, so a half-written batch
-is never read, and any earlier state can be read back by batch id.
+Every table is a folder partitioned by ``etl_batch_id`` and ``attempt``. Each
+run of a batch writes a new attempt, dimensions first, facts next and the
+summary row last. Readers see, for each batch, the latest attempt that has a
+summary row: a half-written attempt is never read, and what a rerun replaces
+stays readable until the rerun is complete.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._attempts: dict[int, int] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -50,66 +51,75 @@ class Warehouse:
             return base
         return T.StructType(list(base.fields) + [T.StructField("etl_batch_id", T.LongType())])
 
-    def read_raw(self, table: str) -> DataFrame:
-        """All stored rows, complete or not."""
-        schema = self._schema(table)
+    def _stored(self, table: str) -> DataFrame:
+        """All stored rows with their ``attempt``, complete or not."""
+        schema = T.StructType(list(self._schema(table).fields) + [T.StructField("attempt", T.LongType())])
+        if "etl_batch_id" not in schema.fieldNames():
+            schema = schema.add("etl_batch_id", T.LongType())
         if not self._exists(table):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(self.path(table))
-        return df.select(*schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
-    def completed_batches(self) -> DataFrame:
-        return self.read_raw(SUMMARY).select(F.col("batch_id").alias("etl_batch_id")).distinct()
+    def completed_attempts(self) -> DataFrame:
+        """The attempt that counts for each complete batch."""
+        return (self._stored(SUMMARY).groupBy(F.col("batch_id").alias("etl_batch_id"))
+                .agg(F.max("attempt").alias("attempt")))
 
     def last_batch_id(self) -> int:
         """Largest complete batch id, 0 for an empty warehouse (one scalar)."""
-        value = self.read_raw(SUMMARY).agg(F.max("batch_id")).first()[0]
+        value = self._stored(SUMMARY).agg(F.max("batch_id")).first()[0]
         return int(value) if value is not None else 0
 
-    def read(self, table: str, as_of: int | None = None, before: int | None = None) -> DataFrame:
-        """Rows of complete batches, optionally only up to ``as_of`` or below ``before``.
+    def read(self, table: str, as_of: int | None = None) -> DataFrame:
+        """Rows of complete batches, optionally only up to batch ``as_of``.
 
-        The batch filter prunes partitions; the list of complete batches has
-        one row per batch and is broadcast.
+        The batch filter prunes partitions.
         """
-        df = self.read_raw(table)
-        if table == SUMMARY:
-            df = df.drop("etl_batch_id")
-            return df if as_of is None else df.where(F.col("batch_id") <= as_of)
+        df = self._stored(table)
         if as_of is not None:
             df = df.where(F.col("etl_batch_id") <= as_of)
-        if before is not None:
-            df = df.where(F.col("etl_batch_id") < before)
-        if table == "dim_time":
-            return df
-        cols = df.columns
-        return df.join(F.broadcast(self.completed_batches()), "etl_batch_id", "left_semi").select(*cols)
+        df = df.join(self.completed_attempts(), ["etl_batch_id", "attempt"], "left_semi")
+        columns = self._schema(table).fieldNames()
+        return df.select(*[c for c in columns if table != SUMMARY or c != "etl_batch_id"])
 
-    def is_empty(self, table: str, before: int | None = None) -> bool:
-        """No rows of complete batches (below ``before``); no job when the table was never written."""
+    def is_empty(self, table: str) -> bool:
+        """No rows of complete batches; no job when the table was never written."""
         if not self._exists(table) or not self._exists(SUMMARY):
             return True
-        return self.read(table, before=before).limit(1).count() == 0
+        return self.read(table).limit(1).count() == 0
 
-    def read_for_batch(self, table: str, batch_id: int) -> DataFrame:
-        """Rows of complete batches before ``batch_id`` plus batch ``batch_id`` itself.
+    def attempt(self, batch_id: int) -> int:
+        """The attempt that this run of the batch writes: one above the last complete one.
 
-        This is the state a batch sees of its own tables while it is loading.
+        Files of a stopped attempt with the same number are overwritten.
         """
-        earlier = self.read(table, before=batch_id)
-        own = self.read_raw(table).where(F.col("etl_batch_id") == batch_id)
-        return earlier.unionByName(own)
+        if batch_id not in self._attempts:
+            last = self._stored(SUMMARY).where(F.col("batch_id") == batch_id).agg(F.max("attempt")).first()[0]
+            self._attempts[batch_id] = int(last or 0) + 1
+        return self._attempts[batch_id]
+
+    def read_attempt(self, table: str, batch_id: int) -> DataFrame:
+        """What this run of the batch has written so far."""
+        own = (F.col("etl_batch_id") == batch_id) & (F.col("attempt") == self.attempt(batch_id))
+        return self._stored(table).where(own).select(*self._schema(table).fieldNames())
+
+    def read_for_batch(self, table: str, batch_id: int) -> DataFrame:
+        """The rows a batch sees while it loads: those of other complete batches and its own new ones."""
+        others = self.read(table).where(F.col("etl_batch_id") != batch_id)
+        return others.unionByName(self.read_attempt(table, batch_id))
 
     def write_batch(self, table: str, df: DataFrame, batch_id: int) -> None:
-        """Replace this batch's partition of ``table`` with ``df``."""
-        out = df.drop("etl_batch_id")
-        target = f"{self.path(table)}/etl_batch_id={batch_id}"
+        """Write ``df`` as this run's rows of ``table``; the summary ends the attempt."""
+        out = df.drop("etl_batch_id", "attempt")
+        target = f"{self.path(table)}/etl_batch_id={batch_id}/attempt={self.attempt(batch_id)}"
         if table == SUMMARY:
             out = out.coalesce(1)
         out.write.mode("overwrite").parquet(target)
+        if table == SUMMARY:
+            del self._attempts[batch_id]
 
     def has_time_dimension(self) -> bool:
-        return self._exists("dim_time")
+        return path_exists(self.spark, self.path("dim_time") + "/_SUCCESS")
 
     def write_time_dimension(self, df: DataFrame) -> None:
         df.coalesce(1).write.mode("overwrite").parquet(self.path("dim_time"))

@@ -17,7 +17,7 @@ SCAN_COLUMNS = ["load_id", "load_timestamp", "delivery_id", "tracking_number", "
 
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # Accepted event-time texts: 'YYYY-MM-DD HH:MM:SS', or 'YYYY-MM-DDTHH:MM:SS' with an optional 'Z'.
-EVENT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z?)$"
+EVENT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}(:[0-5]\d){2}|T\d{2}(:[0-5]\d){2}Z?)$"
 EVENT_TS_PARTS = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})"
 NUMBER_PATTERN = r"^\s*[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?\s*$"
 
@@ -29,7 +29,14 @@ def land_raw(rows: DataFrame) -> DataFrame:
 
 
 def is_json_object(raw: Column, parsed: Column) -> Column:
-    return parsed.isNotNull() & raw.rlike(r"^\s*\{")
+    """True for one whole JSON object.
+
+    The parser stops after the first value, so the text must also be valid as
+    the only item of a list and as the value of a field.
+    """
+    item = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    value = F.try_parse_json(F.concat(F.lit('{"r":'), raw, F.lit("}")))
+    return parsed.isNotNull() & raw.rlike(r"^\s*\{") & item.isNotNull() & value.isNotNull()
 
 
 def _field(v: Column, name: str, dtype: str) -> Column:
@@ -48,10 +55,7 @@ def parse_event_ts(text: Column) -> Column:
 
 def parse_weight(text: Column) -> Column:
     """A JSON number or numeric text as decimal(10,2), rounded half away from zero."""
-    exact = F.trim(text).try_cast("decimal(38,10)")
-    rounded = F.round(exact, 2)
-    fits = F.abs(rounded) < F.lit(10 ** 8)
-    return F.when(text.rlike(NUMBER_PATTERN) & fits, rounded.cast("decimal(10,2)"))
+    return F.when(text.rlike(NUMBER_PATTERN), F.trim(text).try_cast("decimal(10,2)"))
 
 
 def parse_scans(landed: DataFrame) -> DataFrame:

@@ -40,46 +40,3 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(root, name))
     spec = ALL_TABLES.get(name)
     return conform_schema(df, spec) if spec is not None else df
-
-
-def read_sources(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_source(spark, root, n) for n in names]
-
-
-def read_jdbc(spark: SparkSession, url: str, table: str, spec: TableSpec | None = None,
-              partition_column: str | None = None, lower: int | None = None,
-              upper: int | None = None, num_partitions: int = 8,
-              properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a relational table or ``(query) alias`` over JDBC in parallel slices.
-
-    With a numeric ``partition_column`` and bounds, Spark issues
-    ``num_partitions`` range queries at once instead of one full scan.
-    """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    if partition_column is not None:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", str(lower)).option("upperBound", str(upper))
-                  .option("numPartitions", str(num_partitions)))
-    df = reader.load()
-    return conform_schema(df, spec) if spec is not None else df
-
-
-def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                fmt: str = "parquet") -> None:
-    """Append rows to a table folder; each task writes its own files."""
-    writer = df.write.mode("append").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-
-
-def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000,
-               properties: dict[str, str] | None = None) -> None:
-    """Append rows to a relational table, each task sending batched inserts."""
-    writer = (df.write.format("jdbc").mode("append").option("url", url)
-              .option("dbtable", table).option("batchsize", str(batch_size)))
-    for k, v in (properties or {}).items():
-        writer = writer.option(k, v)
-    writer.save()

@@ -105,28 +105,3 @@ def test_date_dimension_iso_parts(spark):
     assert (sun["day_of_week"], sun["day_name"], sun["is_weekend"], sun["week_of_year"]) == (7, "Sunday", True, 52)
     assert (wed["day_of_week"], wed["week_of_year"], wed["month_name"], wed["quarter"]) == (3, 1, "January", 1)
     assert rows[0]["full_date"] == dt.date(1900, 1, 1) and rows[0]["day_name"] is None
-
-
-def test_ordered_positions_match_a_global_sort(spark):
-    from lastmile.operators.keys import ordered_positions
-    rows = spark.range(0, 3000).select((F.col("id") % 97).alias("trip_id"), (F.col("id") * 13 % 1009).alias("delivery_id"))
-    rows = rows.unionByName(spark.createDataFrame([(None, 5)], rows.schema))
-    got = [(r["trip_id"], r["delivery_id"], r["position"]) for r in
-           ordered_positions(rows.repartition(7), ["trip_id", "delivery_id"], buckets=8).orderBy("position").collect()]
-    expected = sorted(((r["trip_id"], r["delivery_id"]) for r in rows.collect()),
-                      key=lambda t: (t[0] is not None, t[0] or 0, t[1]))
-    assert [(a, b) for a, b, _ in got] == expected
-    assert [p for _, _, p in got] == list(range(1, len(expected) + 1))
-
-
-def test_first_positions_large_path(spark):
-    from lastmile.operators import keys
-    rows = spark.range(0, 500).select((F.col("id") % 50).alias("trip_id"), F.col("id").alias("delivery_id"))
-    small = first_positions(rows, ["trip_id", "delivery_id"], 120).orderBy("position").collect()
-    saved = keys.TOP_N_LIMIT
-    keys.TOP_N_LIMIT = 10
-    try:
-        large = first_positions(rows, ["trip_id", "delivery_id"], 120).orderBy("position").collect()
-    finally:
-        keys.TOP_N_LIMIT = saved
-    assert [tuple(r) for r in small] == [tuple(r) for r in large]

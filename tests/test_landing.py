@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from lastmile.schemas import DELIVERY_LANDING
 from lastmile.sources.landing import split_landing
 from lastmile.streaming.scans import latest_scan_table, merge_scan_state
@@ -119,3 +121,17 @@ def test_hourly_counts_and_status_match_brute_force(spark, odd):
             expected[r["load_id"]] = (s["delivery_id"], "ok")
     got = {r["load_id"]: (r["delivery_id"], r["status"]) for r in jobs.stream_scan_validation(spark, odd).collect()}
     assert got == expected
+
+
+def test_only_one_whole_object_is_a_scan(spark):
+    """Text after or between objects is made up to tell a lenient parser from a strict one."""
+    from lastmile.sources.landing import land_raw, parse_event_ts, parse_scans, parse_weight
+    samples = {"{}": True, ' {"a":1} ': True, "{} x": False, '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False,
+               '{"a":1},"b":{}': False, "[{}]": False, "": False}
+    rows = spark.createDataFrame([(i, s, None) for i, s in enumerate(samples)],
+                                 "load_id long, raw_data string, load_timestamp timestamp_ntz")
+    got = {r.raw_data: r.is_valid for r in parse_scans(land_raw(rows)).collect()}
+    assert {k: bool(v) for k, v in got.items()} == samples
+    row = spark.sql("select '2025-01-01 10:00:60' t, '0.00499999999999' w, '0.005' h").select(
+        parse_event_ts(F.col("t")), parse_weight(F.col("w")), parse_weight(F.col("h"))).first()
+    assert row[0] is None and [str(v) for v in row[1:]] == ["0.00", "0.01"]

@@ -13,7 +13,7 @@ BATCH_JOBS = [
     "delivery_extract", "delivery_kpis", "driver_scorecard", "route_profitability", "customer_activity",
     "occupancy_distribution", "validation_report", "constraint_audit", "table_statistics",
     "delay_quantiles_by_route", "approx_daily_customers", "trip_eta_model", "maintenance_due",
-    "vehicle_utilization_monthly", "expand_routes", "expand_deliveries", "schedule_maintenance",
+    "vehicle_utilization_monthly", "expand_deliveries", "schedule_maintenance",
     "monthly_city_punctuality", "trip_weight_reconciliation", "batch_performance",
 ]
 

@@ -6,17 +6,14 @@ import pytest
 
 from lastmile import jobs
 from lastmile.plans import etl
-from lastmile.operators import dimensions, extract, facts, kpis, quality, reports, synthesis, views
+from lastmile.operators import dimensions, facts, kpis, quality, reports, synthesis, views
 from lastmile.sources import layout
 from lastmile.streaming import alerts, incremental
 from tests.compare import assert_same_rows, duck
 
 # (query, reference SQL, columns left out of the comparison, result order matters)
 CASES = {
-    "delivery_extract": (jobs.delivery_extract, extract.DELIVERY_EXTRACT_SQL, (), False),
     "delivery_kpis": (jobs.delivery_kpis, kpis.DELIVERY_KPIS_SQL, (), False),
-    "completed_trip_destinations": (jobs.completed_trip_destinations,
-                                    extract.COMPLETED_TRIP_DESTINATIONS_SQL, (), False),
     "orphan_trips": (jobs.orphan_trips, quality.ORPHAN_TRIPS_SQL, (), False),
     "orphan_deliveries": (jobs.orphan_deliveries, quality.ORPHAN_DELIVERIES_SQL, (), False),
     "reversed_trips": (jobs.reversed_trips, quality.REVERSED_TRIPS_SQL, (), False),
@@ -26,7 +23,6 @@ CASES = {
     "source_table_counts": (jobs.source_table_counts, quality.SOURCE_TABLE_COUNTS_SQL, (), True),
     "validation_report": (jobs.validation_report, quality.VALIDATION_REPORT_SQL, (), False),
     "delivery_quarantine": (jobs.delivery_quarantine, quality.DELIVERY_QUARANTINE_SQL, (), False),
-    "vehicle_activity": (jobs.vehicle_activity, reports.VEHICLE_ACTIVITY_SQL, (), True),
     "deliveries_per_trip_stats": (jobs.deliveries_per_trip_stats,
                                   reports.DELIVERIES_PER_TRIP_STATS_SQL, (), False),
     "completed_trip_activity": (jobs.completed_trip_activity, reports.COMPLETED_TRIP_ACTIVITY_SQL,

@@ -110,8 +110,6 @@ EXPECTED = {
     "approx_daily_customers": "schedule_date date, deliveries bigint, approx_customers bigint",
     "trip_eta_model": "trip_id bigint, predicted_hours double, predicted_arrival timestamp_ntz",
     "weighted_assign": "vehicle_id bigint, category string",
-    "expand_routes": "origin_city string, destination_city string, variant int, route_code string, "
-                     "distance_km decimal(10,2), estimated_duration_hours decimal(5,2), toll_cost decimal(10,2)",
     "expand_deliveries": "trip_id bigint, stop_index int, stop_count int, scheduled_datetime timestamp_ntz",
     "clamp_to_trip": "delivery_id bigint, trip_id bigint, delivered_datetime timestamp_ntz, "
                      "delivery_status string, recipient_signature boolean",

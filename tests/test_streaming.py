@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from lastmile import jobs
@@ -116,3 +118,31 @@ def test_batch_ids_rise_across_restarts_and_other_loads(spark, sf0001):
     assert summary == sorted(set(summary)) and max(summary) > other
     facts = wh.read("fact_deliveries")
     assert facts.count() == facts.select("delivery_id").distinct().count() == jobs.fact_load(spark, sf0001).count()
+
+
+def test_incremental_facts_follow_a_growing_table(spark, sf0001):
+    """Trips whose deliveries arrive in two runs end with the rates of one load of all."""
+    work = tempfile.mkdtemp(prefix="lastmile-grow-")
+    deliveries = read_source(spark, sf0001, "deliveries")
+    _split_into_files(deliveries.withColumn("_o", F.col("delivery_id") % 97), work + "/src", 2, "_o")
+    parents = [read_source(spark, sf0001, n) for n in ("trips", "vehicles", "drivers", "routes")]
+    for i in range(2):
+        _arrive(work + "/src", work + "/in", i)
+        arrived = spark.read.schema(DELIVERIES.schema).parquet(work + "/in")
+        incremental.incremental_load(spark, work + "/in", DELIVERIES.schema, *parents, arrived,
+                                     work + "/wh", work + "/ckpt", dt.date(2026, 1, 1))
+    got = incremental.loaded_facts(spark, work + "/wh")
+    expected = jobs.fact_load(spark, sf0001).select(*got.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
+
+
+@pytest.mark.parametrize("name, table", [("late_delivery_alerts", "deliveries"), ("hourly_scan_counts", "delivery_landing"),
+                                         ("stream_scan_validation", "delivery_landing")])
+def test_streams_read_tables_stored_as_folders(spark, sf0001, name, table):
+    root = tempfile.mkdtemp(prefix="lastmile-folders-")
+    for file in os.listdir(sf0001):
+        if file != f"{table}.parquet":
+            os.symlink(os.path.join(sf0001, file), os.path.join(root, file))
+    spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{root}/{table}.parquet")
+    one, parts = (sorted(map(repr, getattr(jobs, name)(spark, r).collect())) for r in (sf0001, root))
+    assert one and one == parts

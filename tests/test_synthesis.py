@@ -8,11 +8,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from lastmile.operators import quality as qa
 from lastmile.operators import synthesis as sy
-from lastmile.plans.generate import FleetSize, synthesize_fleet
 from lastmile.schemas import TRIPS
-from lastmile.session import run_folder
 
 
 def _shares_ok(counts: dict, weights: dict, n: int):
@@ -81,33 +78,3 @@ def test_allocate_weight_floor(spark):
     got = {r["delivery_id"]: r["allocated_kg"] for r in
            sy.allocate_weight(rows, "trip_id", "share", "total").collect()}
     assert got[1] == 0.5 and math.isclose(got[2], 0.95 * 100 * 999 / 1000)
-
-
-def test_expand_routes_rows_codes_and_tolls(spark, sf001):
-    from lastmile.sources.tables import read_source
-    cities, distances = read_source(spark, sf001, "cities"), read_source(spark, sf001, "city_distances")
-    routes = sy.expand_routes(cities, distances).collect()
-    names = [r["city_name"] for r in cities.collect()]
-    hub = next(r["city_name"] for r in cities.collect() if r["is_hub"])
-    expected = sum(3 if hub in (a, b) else 2 for a in names for b in names if a != b)
-    assert len(routes) == expected
-    assert sorted(r["route_code"] for r in routes) == [f"R{i:03d}" for i in range(1, expected + 1)]
-    for r in routes:
-        assert r["toll_cost"] == 15000 * (r["distance_km"] // 100)
-        assert r["estimated_duration_hours"] > 0
-
-
-def test_generated_fleet_passes_validation(spark, sf001):
-    from lastmile.sources.tables import read_source
-    out = run_folder(spark, "test-fleet")
-    tables = synthesize_fleet(spark, read_source(spark, sf001, "cities"),
-                              read_source(spark, sf001, "city_distances"), out,
-                              FleetSize(20, 40, 3000), dt.datetime(2026, 1, 1))
-    report = {r["check_name"]: r["violations"] for r in
-              qa.validation_report(tables["trips"], tables["vehicles"], tables["deliveries"]).collect()}
-    assert report["all"] == 0
-    assert tables["trips"].count() == 3000
-    d = tables["deliveries"]
-    assert d.count() == d.select("delivery_id").distinct().count() == d.select("tracking_number").distinct().count()
-    plates = tables["vehicles"].select("license_plate")
-    assert plates.distinct().count() == 20

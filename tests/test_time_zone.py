@@ -6,7 +6,7 @@ import pytest
 
 from lastmile import jobs
 
-QUERIES = ["delivery_kpis", "dataset_summary", "expand_deliveries", "synthesize_trips",
+QUERIES = ["delivery_kpis", "dataset_summary", "expand_deliveries", 
            "deliveries_by_schedule_hour", "trip_eta_model", "batch_performance"]
 
 

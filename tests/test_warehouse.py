@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lastmile import jobs
 from lastmile.operators.facts import batch_summary
-from lastmile.plans.etl import load_batch, run_etl, stage_kpis
+from lastmile.plans.etl import load_batch, load_facts, run_etl, stage_kpis
 from lastmile.plans.warehouse import Warehouse
 from lastmile.schemas import FACT_DELIVERIES
 from lastmile.session import run_folder
@@ -25,19 +25,20 @@ def _snapshot(wh: Warehouse):
     tables = ["dim_customer", "dim_vehicle", "dim_driver", "dim_route", "dim_date", "fact_deliveries"]
     out = {}
     for t in tables:
-        df = wh.read_raw(t)
-        if t == "fact_deliveries":
-            df = df.drop("etl_timestamp")
-        out[t] = sorted(tuple(r) for r in df.collect())
+        out[t] = sorted(map(repr, wh.read(t).collect()))
     return out
 
 
 def test_rerun_of_a_batch_changes_nothing(spark, sf0001):
     root = run_folder(spark, "test-rerun") + "/wh"
-    ts = dt.datetime(2026, 1, 1, 3, 0, 0)
-    m1 = run_etl(spark, _sources(spark, sf0001), root, 1, RUN, ts).collect()
+    m1 = run_etl(spark, _sources(spark, sf0001), root, 1, RUN).collect()
     before = _snapshot(Warehouse(spark, root))
-    m2 = run_etl(spark, _sources(spark, sf0001), root, 1, RUN, ts).collect()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        m2 = run_etl(spark, _sources(spark, sf0001), root, 1, RUN).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert m1 == m2 and m1[0]["errors"] == 0
     assert m1[0]["records_loaded"] == m1[0]["records_transformed"]
     assert _snapshot(Warehouse(spark, root)) == before
@@ -75,6 +76,29 @@ def test_incomplete_batch_is_not_read(spark, sf0001):
     assert wh.read("fact_deliveries").select("etl_batch_id").distinct().collect() == [(1,)]
 
 
+def test_stopped_rerun_leaves_the_last_complete_attempt(spark, sf0001):
+    wh = Warehouse(spark, run_folder(spark, "test-stopped") + "/wh")
+    kpis = jobs._kpis(spark, sf0001)
+    drivers, routes = read_source(spark, sf0001, "drivers"), read_source(spark, sf0001, "routes")
+    load_batch(spark, wh, stage_kpis(wh, kpis, 1), drivers, routes, 1, RUN)
+    before = _snapshot(wh)
+    # The rerun writes half the facts and stops before its summary.
+    load_facts(wh, stage_kpis(wh, kpis.where("delivery_id % 2 = 0"), 1), 1, dt.datetime(2026, 1, 2))
+    assert _snapshot(Warehouse(spark, wh.root)) == before
+
+
+def test_rerun_of_an_earlier_batch_skips_what_later_ones_hold(spark, sf0001):
+    wh = Warehouse(spark, run_folder(spark, "test-early-rerun") + "/wh")
+    kpis = jobs._kpis(spark, sf0001)
+    drivers, routes = read_source(spark, sf0001, "drivers"), read_source(spark, sf0001, "routes")
+    half = kpis.where("trip_id % 2 = 0")
+    for batch_id, rows in ((1, half), (2, kpis)):
+        load_batch(spark, wh, stage_kpis(wh, rows, batch_id), drivers, routes, batch_id, RUN)
+    before = _snapshot(wh)
+    load_batch(spark, wh, stage_kpis(wh, kpis, 1), drivers, routes, 1, RUN)
+    assert _snapshot(wh) == before
+
+
 def test_summary_of_empty_batch(spark):
     empty = spark.createDataFrame([], FACT_DELIVERIES)
     row = batch_summary(empty, 5, RUN).collect()
