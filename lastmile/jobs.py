@@ -22,7 +22,7 @@ from lastmile.operators import kpis as kp
 from lastmile.operators import quality as qa
 from lastmile.operators import reports as rp
 from lastmile.operators import views as vw
-from lastmile.operators.keys import first_positions
+from lastmile.operators.keys import first_positions, max_key
 from lastmile.plans.etl import run_etl
 from lastmile.plans.warehouse import Warehouse
 from lastmile.session import run_folder
@@ -256,6 +256,28 @@ def vehicle_service_attributes(spark: SparkSession, root: str, run_date: dt.date
     return dims.vehicle_attributes(*_tables(spark, root, "vehicles", "maintenance"), run_date)
 
 
+def driver_history_scd2(spark: SparkSession, root: str, first_date: dt.date = RUN_DATE,
+                        second_date: dt.date = dt.date(2026, 2, 1)) -> DataFrame:
+    """Type 2 history of drivers over two snapshots: a new status, licence or phone opens a version.
+
+    The other columns of a version are those of the snapshot that opened it.
+    """
+    out = run_folder(spark, "driver_history_scd2")
+    tracked = ["status", "license_number", "license_expiry", "phone"]
+    first, second = (d.distinct() for d in _tables(spark, root, "drivers", "drivers_next"))
+    dims.initial_versions(first, "driver_id", "driver_key", tracked, first_date).write.parquet(out + "/versions=1")
+    history = spark.read.parquet(out + "/versions=1")
+    dims.version_dimension(history, second, "driver_id", "driver_key", tracked, second_date,
+                           max_key(history, "driver_key")).write.parquet(out + "/versions=2")
+    names = [F.col("driver_id"), F.col("employee_code"),
+             F.concat("first_name", F.lit(" "), "last_name").alias("full_name"), F.col("hire_date")]
+    described = (first.select(F.lit(first_date).alias("valid_from"), *names)
+                 .unionByName(second.select(F.lit(second_date).alias("valid_from"), *names)))
+    return (spark.read.parquet(out + "/versions=2").join(described, ["driver_id", "valid_from"], "left")
+            .select("driver_id", "valid_from", "driver_key", "employee_code", "full_name", "license_number",
+                    "license_expiry", "phone", "hire_date", "status", "valid_to", "is_current"))
+
+
 # ------------------------------------------------------------------ warehouse
 
 def _single_batch_load(spark: SparkSession, root: str, name: str,
