@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from lastmile.llm.tables import staged
 TABLES = 10
 POLYTOPES = 3
 BLOCK = 1000
+BATCH_ROWS = 10_000
 ROWS_AT_ONCE = 4096
 
 
@@ -91,33 +93,44 @@ def _hashed(vector: Column) -> Column:
     return compute(vector)
 
 
+def cell_links(bucket: int, ids: np.ndarray, copies: np.ndarray, units: np.ndarray, places: np.ndarray,
+               blocks: np.ndarray, across: bool, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each vector within a block of one bucket, or ``across`` two of them, and the smallest one reachable."""
+    near = units @ units.T >= least
+    np.fill_diagonal(near, False)
+    links, low = np.zeros(len(ids), dtype=np.int64), ids
+    if not near.any():
+        return links, low
+    for i in np.flatnonzero(near.any(axis=1)):
+        js = np.flatnonzero(near[i])
+        if across:
+            js = js[blocks[js] != blocks[i]]
+        shared = (places[js][:, :, :, None] == places[i][None, :, None, :]) & (places[js] < bucket)[:, :, :, None]
+        links[i] = copies[js[~shared.any(axis=(1, 2, 3))]].sum()
+    while True:
+        reach = np.minimum(low, np.where(near, low[None, :], np.iinfo(np.int64).max).min(axis=1))
+        if (reach == low).all():
+            return links, low
+        low = reach
+
+
 def _compare(least: float, polytopes: int):
-    """Links within one bucket, or between two blocks of it."""
-    def compare(key: tuple, group: pa.Table) -> pa.Table:
-        bucket = key[0].as_py()
-        rows = group.to_pydict()
-        ids, sizes = np.array(rows["vector"]), np.array(rows["copies"])
-        units = np.stack([np.frombuffer(u) for u in rows["unit"]])
-        places = np.array(rows["buckets"]).reshape(len(ids), -1, polytopes + 1)
-        blocks = np.array(rows["block"])
-        across = key[1].as_py() != key[2].as_py()
-        near = units @ units.T >= least
-        np.fill_diagonal(near, False)
-        links = np.zeros(len(ids), dtype=np.int64)
-        for i in np.flatnonzero(near.any(axis=1)):
-            js = np.flatnonzero(near[i])
-            if across:
-                js = js[blocks[js] != blocks[i]]
-            shared = (places[js][:, :, :, None] == places[i][None, :, None, :]) & (places[js] < bucket)[:, :, :, None]
-            links[i] = sizes[js[~shared.any(axis=(1, 2, 3))]].sum()
-        # The smallest vector reachable inside the group stands for all links there.
-        low = ids.copy()
-        while True:
-            reach = np.minimum(low, np.where(near, low[None, :], np.iinfo(np.int64).max).min(axis=1))
-            if (reach == low).all():
-                break
-            low = reach
-        return pa.table({"vector": ids, "links": links, "low": low})
+    """Links within every cell of a batch; vectors without any are left out."""
+    def compare(batch: pa.Table) -> pa.Table:
+        batch = batch.sort_by([(name, "ascending") for name in ("bucket", "size", "low_block", "high_block")]).combine_chunks()
+        keys = np.stack([batch[name].to_numpy() for name in ("bucket", "size", "low_block", "high_block")])
+        ids, copies, blocks = (batch[name].to_numpy() for name in ("vector", "copies", "block"))
+        places = pa.compute.list_flatten(batch["buckets"]).to_numpy().reshape(len(ids), -1, polytopes + 1)
+        units = batch["unit"].to_pylist()
+        edges = np.flatnonzero(np.concatenate(([True], (keys[:, 1:] != keys[:, :-1]).any(axis=0), [True])))
+        links, low = np.zeros(len(ids), dtype=np.int64), ids.copy()
+        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            if end - start > 1:
+                cell, rows = slice(start, end), np.frombuffer(b"".join(units[start:end])).reshape(end - start, -1)
+                links[cell], low[cell] = cell_links(keys[0, start], ids[cell], copies[cell], rows, places[cell],
+                                                    blocks[cell], keys[2, start] != keys[3, start], least)
+        found = (links > 0) | (low != ids)
+        return pa.table({"vector": ids[found], "links": links[found], "low": low[found]})
 
     return compare
 
@@ -145,10 +158,12 @@ def near_duplicate_vectors(rows: DataFrame, least_cosine: float = 0.95) -> DataF
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("vector", "bucket", "size", "block", F.least("block", "other").alias("low_block"),
                      F.greatest("block", "other").alias("high_block")))
-    found = staged(cells.join(vectors.select("vector", "copies", "unit", "buckets"), "vector")
-                   .groupBy("bucket", "low_block", "high_block", "size")
-                   .applyInArrow(_compare(least_cosine, POLYTOPES), "vector long, links long, low long")
-                   .where("links > 0 or low <> vector"), "vector_links")
+    # A cell has at most about two blocks of rows; many small ones share a batch, which saves calls.
+    cells = staged(cells, "vector_cells")
+    batches = 1 + cells.count() // BATCH_ROWS
+    batch = F.pmod(F.xxhash64("bucket", "size", "low_block", "high_block"), F.lit(batches))
+    found = staged(cells.join(vectors.select("vector", "copies", "unit", "buckets"), "vector").groupBy(batch.alias("batch"))
+                   .applyInArrow(_compare(least_cosine, POLYTOPES), "vector long, links long, low long"), "vector_links")
     links = found.groupBy("vector").agg(F.sum("links").alias("links"))
     members = connected_components(found, "vector", "low").toDF("vector", "component")
     rooted = (vectors.select("vector", "first_id", "copies").join(links, "vector", "left").join(members, "vector", "left")
