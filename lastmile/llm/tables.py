@@ -10,6 +10,8 @@ from lastmile.session import run_folder
 #: Columns of a document table; corpus stages keep them.
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+BROADCAST_GROUPS = 10_000
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -48,6 +50,9 @@ def hashed_sample(rows: DataFrame, group: str, key: Column, per_group: int) -> D
     The sample is for fitting models, whose size must not follow the data.
     """
     sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+    # With few groups the rows stay where they are; a shuffle would gather each group's texts in one task.
+    if sizes.count() <= BROADCAST_GROUPS:
+        sizes = F.broadcast(sizes)
     draw = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_003)) / F.lit(1_000_003.0)
     return (rows.join(sizes, group)
             .where(draw < F.lit(float(per_group)) / F.col("_size"))
