@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastmile.operators import bookings, corrections, customers, legacy
 from lastmile.operators import dimensions as dims
 from lastmile.operators import extract as ex
 from lastmile.operators import facts as fx
@@ -195,6 +196,19 @@ def capped_deliveries(spark: SparkSession, root: str, n: int = 1000) -> DataFram
     return first_positions(d, ["trip_id", "delivery_id"], n).select("delivery_id", "trip_id", "position")
 
 
+def vehicle_cost_per_km(spark: SparkSession, root: str) -> DataFrame:
+    return rp.vehicle_cost_per_km(*_tables(spark, root, "vehicles", "trips", "routes", "maintenance"))
+
+
+def double_booked_trips(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.double_booked_trips(read_source(spark, root, "trips"))
+
+
+def legacy_delivery_import(spark: SparkSession, root: str) -> DataFrame:
+    """Old spreadsheet deliveries with typed times and the KPIs that follow from them."""
+    return legacy.import_legacy_deliveries(read_source(spark, root, "legacy_deliveries"))
+
+
 def driver_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return rp.driver_scorecard(_kpis(spark, root))
 
@@ -320,6 +334,28 @@ def resolve_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
                            "vehicle_key", "driver_key", "route_key", "customer_key")
 
 
+def customer_dimension_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild ``dim_customer`` from the customer register and all deliveries, and read it back."""
+    path = run_folder(spark, "customer_dimension_refresh") + "/dim_customer"
+    customers.customer_dimension(read_source(spark, root, "customers"), _extract(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def segment_sales_monthly(spark: SparkSession, root: str) -> DataFrame:
+    wh, _ = _single_batch_load(spark, root, "segment_sales_monthly")
+    return customers.segment_sales_monthly(wh.read("fact_deliveries"), wh.read("dim_customer"),
+                                           read_source(spark, root, "customers"))
+
+
+def fact_correction_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all facts, write them again with later delivery changes, and show what may have changed."""
+    wh, _ = _single_batch_load(spark, root, "fact_correction_load")
+    updates, deliveries = _tables(spark, root, "delivery_updates", "deliveries")
+    path = run_folder(spark, "fact_correction_load") + "/fact_deliveries"
+    corrections.correct_facts(wh.read("fact_deliveries"), updates, deliveries).write.parquet(path)
+    return spark.read.parquet(path).select("delivery_id", *corrections.CHANGED, "update_id", "updated_at")
+
+
 def sales_view(spark: SparkSession, root: str) -> DataFrame:
     wh, _ = _single_batch_load(spark, root, "sales_view")
     return vw.sales_view(wh.read("fact_deliveries"), wh.read("dim_date"), wh.read("dim_customer"))
@@ -335,35 +371,24 @@ def operations_view(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- landing, scans
 
 def raw_feed_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Land raw scans with their load time, quarantine invalid JSON, write typed scans."""
+    """Land raw scans with their load time, then write typed scans apart from records that are not valid JSON."""
     from lastmile.sources import landing as ld
-    rows = read_source(spark, root, "delivery_landing")
     out = run_folder(spark, "raw_feed_landing")
-    # Raw text with its load time, exactly as received, then the schema-on-read copy.
-    rows.select("load_id", "raw_data", "load_timestamp").write.mode("overwrite").parquet(out + "/landing")
-    rows = spark.read.parquet(out + "/landing")
-    ld.staging_rows(rows).write.mode("overwrite").parquet(out + "/staging_daily_load")
-    landed = spark.read.parquet(out + "/staging_daily_load")
-    parsed = ld.parse_scans(ld.land_raw(rows))
-    parsed.write.mode("overwrite").parquet(out + "/parsed")
-    staged = spark.read.parquet(out + "/parsed")
-    staged.where(~F.col("is_valid")).select("load_id", "load_timestamp", "raw_data") \
-        .write.mode("overwrite").parquet(out + "/quarantine")
-    staged.where(F.col("is_valid")).select(*ld.SCAN_COLUMNS) \
-        .write.mode("overwrite").parquet(out + "/scans")
-    landed.count()
-    return spark.read.parquet(out + "/scans").select(*ld.SCAN_COLUMNS)
+    # The raw text exactly as received, with its schema-on-read copy.
+    ld.land_raw(read_source(spark, root, "delivery_landing")).write.parquet(out + "/landing")
+    parsed = ld.parse_scans(spark.read.parquet(out + "/landing"))
+    parsed.write.partitionBy("is_valid").parquet(out + "/parsed")
+    return spark.read.schema(parsed.schema).parquet(out + "/parsed").where("is_valid").select(*ld.SCAN_COLUMNS)
 
 
 def latest_delivery_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all parsed scans into an empty per-delivery state table and read the table."""
+    """Merge all parsed scans into the stored per-delivery state and read the table."""
     from lastmile.sources import landing as ld
     from lastmile.streaming import scans as sc
     scans, _ = ld.split_landing(read_source(spark, root, "delivery_landing"))
-    out = run_folder(spark, "latest_delivery_scan")
-    sc.merge_scan_state(None, scans).write.mode("overwrite").parquet(out + "/state/v=1")
-    state = spark.read.schema(sc.PAIR_SCHEMA).parquet(out + "/state/v=1")
-    return sc.latest_scan_table(state)
+    state = run_folder(spark, "latest_delivery_scan") + "/state"
+    sc.update_scan_state(spark, state, scans)
+    return sc.latest_scan_table(sc.read_scan_state(spark, state))
 
 
 def write_clustered_deliveries(spark: SparkSession, root: str) -> DataFrame:

@@ -1,81 +1,80 @@
-"""Trip duration model: route medians scaled by departure-time and vehicle factors.
-
-The model is a product of per-group medians learned with grouped
-aggregates: the route's median training duration (the overall median for a
-route without training trips), times the median ratio of actual to route
-duration for the departure hour, the weekday and the vehicle class. Every
-factor is a mergeable quantile sketch per group, so training is two passes
-of partial aggregation, and prediction is a few joins to small factor tables.
+"""Trip duration model: a route's planned hours times factors learned from past trips.
+
+The planned hours are the route's estimate (or follow from its distance). How
+far trips depart from them is learned for the departure hour, the weekday, the
+vehicle class and the route, one after the other. Trips are read once and
+folded into sums by those four features; each factor comes from the sums that
+the earlier ones leave. A factor seen in few trips is pulled towards 1.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastmile.functions.timecols import hours_between, ntz_literal
+from lastmile.session import run_folder
 
 ETA_CUTOFF = dt.date(2025, 7, 1)
-FACTORS = ("_hour", "_dow", "_vtype")
-# Factor tables with a fixed number of rows (24 hours, 7 weekdays) are broadcast as is.
-BOUNDED_FACTORS = ("_hour", "_dow")
+FEATURES = ("hour", "weekday", "vehicle_type", "route_id")
+#: Typical speed on routes that have a distance but no estimate.
+KM_PER_HOUR = 60.0
+#: Trips that a factor needs before it counts half.
+THIN_TRIPS = 5
+#: Log ratios beyond this are recording errors, such as trips of a few seconds.
+MAX_LOG_RATIO = 1.5
 
 
 def _features(trips: DataFrame, routes: DataFrame, vehicles: DataFrame) -> DataFrame:
-    t = trips.where((F.col("status") == "completed")
-                    & (F.col("arrival_datetime") > F.col("departure_datetime")))
-    r = routes.select("route_id", "distance_km", "estimated_duration_hours")
-    v = vehicles.select("vehicle_id", "vehicle_type")
-    return (t.select("trip_id", "route_id", "vehicle_id", "departure_datetime", "arrival_datetime")
-            .join(r, "route_id", "left").join(v, "vehicle_id", "left")
-            .withColumn("hours", hours_between(F.col("departure_datetime"), F.col("arrival_datetime")))
-            .withColumn("_hour", F.hour("departure_datetime"))
-            .withColumn("_dow", F.dayofweek("departure_datetime"))
-            .withColumn("_vtype", F.coalesce(F.col("vehicle_type"), F.lit("?"))))
-
-
-def _median(col: str) -> F.Column:
-    return F.percentile_approx(col, 0.5, 10000)
-
-
-def _factor_side(model: dict[str, DataFrame], name: str) -> DataFrame:
-    if name in BOUNDED_FACTORS:
-        return F.broadcast(model[name])
-    if name == "route":
-        return model[name]
-    return model[name]
-
-
-def train_eta(train: DataFrame, routes: DataFrame) -> dict[str, DataFrame]:
-    """Learn route medians and the three multiplicative factors from training rows."""
-    route = train.groupBy("route_id").agg(_median("hours").alias("_route_h"))
-    overall = train.agg(_median("hours").alias("_all_h"))
-    model = {"route": route, "overall": overall, "_routes": routes.select("route_id")}
-    base = train.join(_factor_side(model, "route"), "route_id")
-    ratio = F.col("hours") / F.col("_route_h")
-    current = base.withColumn("_ratio", ratio)
-    for f in FACTORS:
-        factor = current.groupBy(f).agg(_median("_ratio").alias(f"{f}_k"))
-        model[f] = factor
-        current = (current.join(_factor_side(model, f), f, "left")
-                   .withColumn("_ratio", F.col("_ratio") / F.coalesce(F.col(f"{f}_k"), F.lit(1.0)))
-                   .drop(f"{f}_k"))
+    """Finished trips with their features, actual hours and the route's planned hours."""
+    planned = F.coalesce(F.nullif(F.col("estimated_duration_hours").cast("double"), F.lit(0.0)),
+                         F.nullif(F.col("distance_km").cast("double"), F.lit(0.0)) / KM_PER_HOUR)
+    return (trips.where((F.col("status") == "completed") & (F.col("arrival_datetime") > F.col("departure_datetime")))
+            .join(routes.select("route_id", planned.alias("planned")), "route_id", "left")
+            .join(vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id", "left")
+            .select("trip_id", "route_id", "vehicle_type", "departure_datetime",
+                    F.hour("departure_datetime").alias("hour"), F.dayofweek("departure_datetime").alias("weekday"),
+                    hours_between(F.col("departure_datetime"), F.col("arrival_datetime")).alias("hours"),
+                    F.coalesce("planned", F.lit(1.0)).alias("planned")))
+
+
+def _bounded(log_ratio: Column) -> Column:
+    return F.greatest(F.least(log_ratio, F.lit(MAX_LOG_RATIO)), F.lit(-MAX_LOG_RATIO))
+
+
+def train_eta(train: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Learn one small table of log factors for each feature, written to ``folder``.
+
+    Their file sizes let Spark broadcast the small ones when predicting.
+    """
+    spark = train.sparkSession
+    (train.groupBy(*FEATURES)
+     .agg(F.count(F.lit(1)).alias("n"), F.sum(_bounded(F.log(F.col("hours") / F.col("planned")))).alias("rest"))
+     .write.parquet(f"{folder}/sums"))
+    left = spark.read.parquet(f"{folder}/sums")
+    model = {}
+    for name in FEATURES:
+        (left.where(F.col(name).isNotNull()).groupBy(name)
+         .agg((F.sum("rest") / (F.sum("n") + THIN_TRIPS)).alias(f"{name}_factor"))
+         .write.parquet(f"{folder}/{name}"))
+        model[name] = spark.read.parquet(f"{folder}/{name}")
+        left = (left.join(model[name], name, "left")
+                .withColumn("rest", F.col("rest") - F.col("n") * F.coalesce(f"{name}_factor", F.lit(0.0)))
+                .drop(f"{name}_factor"))
     return model
 
 
 def predict_eta(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
     """Predicted hours and arrival for each row (uses no arrival of the predicted trip)."""
-    out = rows.join(_factor_side(model, "route"), "route_id", "left")
-    overall = model["overall"].first()[0]
-    pred = F.coalesce(F.col("_route_h"), F.lit(overall))
-    for f in FACTORS:
-        out = out.join(_factor_side(model, f), f, "left")
-        pred = pred * F.coalesce(F.col(f"{f}_k"), F.lit(1.0))
-    out = out.withColumn("predicted_hours", pred)
+    log_ratio = F.lit(0.0)
+    for name, factors in model.items():
+        rows = rows.join(factors, name, "left")
+        log_ratio = log_ratio + F.coalesce(f"{name}_factor", F.lit(0.0))
+    out = rows.select("trip_id", "departure_datetime", (F.col("planned") * F.exp(log_ratio)).alias("predicted_hours"))
     arrival = F.timestamp_add("MICROSECOND", (F.col("predicted_hours") * 3_600_000_000).cast("long"),
-                             F.col("departure_datetime"))
+                              F.col("departure_datetime"))
     return out.select("trip_id", "predicted_hours", arrival.alias("predicted_arrival"))
 
 
@@ -84,5 +83,5 @@ def trip_eta_model(trips: DataFrame, routes: DataFrame, vehicles: DataFrame,
     """Train on trips departing before ``cutoff``; predict every trip departing on or after it."""
     rows = _features(trips, routes, vehicles)
     cut = ntz_literal(dt.datetime.combine(cutoff, dt.time()))
-    model = train_eta(rows.where(F.col("departure_datetime") < cut), routes)
+    model = train_eta(rows.where(F.col("departure_datetime") < cut), run_folder(trips.sparkSession, "trip_eta"))
     return predict_eta(model, rows.where(F.col("departure_datetime") >= cut))

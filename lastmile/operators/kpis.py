@@ -68,6 +68,11 @@ def _double(c: str) -> Column:
     return F.col(c).cast("double")
 
 
+def delivery_revenue(base_revenue: float = BASE_REVENUE, revenue_per_kg: float = REVENUE_PER_KG) -> Column:
+    """A fixed fee and a price for each kilogram of ``package_weight_kg``."""
+    return r2(F.lit(base_revenue) + _double("package_weight_kg") * F.lit(revenue_per_kg))
+
+
 def delivery_money(df: DataFrame, fuel_price: float = FUEL_PRICE_PER_LITER,
                    base_revenue: float = BASE_REVENUE,
                    revenue_per_kg: float = REVENUE_PER_KG) -> DataFrame:
@@ -78,7 +83,7 @@ def delivery_money(df: DataFrame, fuel_price: float = FUEL_PRICE_PER_LITER,
     efficiency = r2(F.coalesce(F.try_divide(_double("distance_km"), litres), F.lit(0.0)))
     cost = r2((F.coalesce(litres, F.lit(0.0)) * F.lit(fuel_price)
                + F.coalesce(_double("toll_cost"), F.lit(0.0))) / n)
-    revenue = r2(F.lit(base_revenue) + _double("package_weight_kg") * F.lit(revenue_per_kg))
+    revenue = delivery_revenue(base_revenue, revenue_per_kg)
     return (df.withColumn("deliveries_per_hour", rate)
             .withColumn("fuel_efficiency_km_per_liter", efficiency)
             .withColumn("cost_per_delivery", cost)

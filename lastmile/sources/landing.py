@@ -17,7 +17,7 @@ SCAN_COLUMNS = ["load_id", "load_timestamp", "delivery_id", "tracking_number", "
 
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # Accepted event-time texts: 'YYYY-MM-DD HH:MM:SS', or 'YYYY-MM-DDTHH:MM:SS' with an optional 'Z'.
-EVENT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}(:[0-5]\d){2}|T\d{2}(:[0-5]\d){2}Z?)$"
+EVENT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}(:[0-5]\d){2}|T\d{2}(:[0-5]\d){2}Z?)\z"
 EVENT_TS_PARTS = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})"
 NUMBER_PATTERN = r"^\s*[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?\s*$"
 
@@ -83,8 +83,3 @@ def split_landing(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     scans = parsed.where(F.col("is_valid")).select(*SCAN_COLUMNS)
     quarantine = parsed.where(~F.col("is_valid")).select("load_id", "load_timestamp", "raw_data")
     return scans, quarantine
-
-
-def staging_rows(rows: DataFrame) -> DataFrame:
-    """Landing rows in the staging layout: raw ``VARIANT`` and load time."""
-    return land_raw(rows).select(F.col("raw_variant").alias("raw_data"), "load_timestamp")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastmile.functions.timecols import ntz_literal
+
 
 def write_clustered(df: DataFrame, path: str, partition_cols: dict[str, F.Column],
                     sort_cols: list[str], num_ranges: int | None = None) -> None:
@@ -34,9 +38,20 @@ def write_clustered_deliveries(deliveries: DataFrame, path: str) -> None:
                     ["scheduled_datetime"])
 
 
-def read_clustered_deliveries(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read the clustered table back with the original columns and types."""
+def read_clustered_deliveries(spark: SparkSession, path: str, schema, status: str | None = None,
+                              since: dt.datetime | None = None, until: dt.datetime | None = None) -> DataFrame:
+    """Read the clustered table back with the original columns and types.
+
+    With a status, or a span of scheduled times (``since`` included, ``until``
+    not), only the folders and row groups that may hold such rows are read.
+    """
     df = spark.read.parquet(path)
+    if status is not None:
+        df = df.where((F.col("_status") == status) & (F.col("delivery_status") == status))
+    if since is not None:
+        df = df.where((F.col("_month") >= f"{since:%Y-%m}") & (F.col("scheduled_datetime") >= ntz_literal(since)))
+    if until is not None:
+        df = df.where((F.col("_month") <= f"{until:%Y-%m}") & (F.col("scheduled_datetime") < ntz_literal(until)))
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 

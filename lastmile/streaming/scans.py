@@ -128,6 +128,31 @@ def merge_scan_state(state: DataFrame | None, scans: DataFrame) -> DataFrame:
         F.min("first_load_timestamp").alias("first_load_timestamp"))
 
 
+def _state_version(spark: SparkSession, folder: str) -> int:
+    """The newest complete version of the stored state, 0 if there is none."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/version=*/_SUCCESS")
+    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in store.globStatus(pattern) or []), default=0)
+
+
+def read_scan_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored state; empty before the first update."""
+    version = _state_version(spark, folder)
+    if not version:
+        return spark.createDataFrame([], PAIR_SCHEMA)
+    return spark.read.schema(PAIR_SCHEMA).parquet(f"{folder}/version={version}")
+
+
+def update_scan_state(spark: SparkSession, folder: str, scans: DataFrame) -> None:
+    """Merge new scans into the stored state and write it as the next version.
+
+    Readers see a version once it is complete, so an update that stops midway
+    changes nothing and can run again; its files are then written over.
+    """
+    merged = merge_scan_state(read_scan_state(spark, folder), scans)
+    merged.write.mode("overwrite").parquet(f"{folder}/version={_state_version(spark, folder) + 1}")
+
+
 def latest_scan_table(state: DataFrame) -> DataFrame:
     """Per delivery: the winning scan (latest event time, then load time, then load id)."""
     win = F.max(F.struct(F.col("event_ts"), F.col("last_load.load_timestamp").alias("lt"),

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("vehicles", "drivers", "routes", "trips", "deliveries", "maintenance", "cities",
-          "city_distances", "delivery_landing")
+          "city_distances", "delivery_landing", "customers", "delivery_updates", "legacy_deliveries")
 
 
 def duck(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -6,6 +6,7 @@ import pytest
 
 from lastmile import jobs
 from lastmile.plans import etl
+from lastmile.operators import bookings, corrections, customers, legacy
 from lastmile.operators import dimensions, facts, kpis, quality, reports, synthesis, views
 from lastmile.sources import layout
 from lastmile.streaming import alerts, incremental
@@ -13,6 +14,13 @@ from tests.compare import assert_same_rows, duck
 
 # (query, reference SQL, columns left out of the comparison, result order matters)
 CASES = {
+    "vehicle_cost_per_km": (jobs.vehicle_cost_per_km, reports.VEHICLE_COST_PER_KM_SQL, (), False),
+    "double_booked_trips": (jobs.double_booked_trips, bookings.DOUBLE_BOOKED_TRIPS_SQL, (), False),
+    "legacy_delivery_import": (jobs.legacy_delivery_import, legacy.LEGACY_DELIVERIES_SQL, (), False),
+    "customer_dimension_refresh": (jobs.customer_dimension_refresh, customers.CUSTOMER_DIMENSION_SQL,
+                                   ("customer_key",), False),
+    "segment_sales_monthly": (jobs.segment_sales_monthly, customers.SEGMENT_SALES_MONTHLY_SQL, (), False),
+    "fact_correction_load": (jobs.fact_correction_load, corrections.FACT_CORRECTION_SQL, (), False),
     "delivery_kpis": (jobs.delivery_kpis, kpis.DELIVERY_KPIS_SQL, (), False),
     "orphan_trips": (jobs.orphan_trips, quality.ORPHAN_TRIPS_SQL, (), False),
     "orphan_deliveries": (jobs.orphan_deliveries, quality.ORPHAN_DELIVERIES_SQL, (), False),
