@@ -12,6 +12,19 @@ DELIVERY_COLUMNS = ("delivery_id bigint, trip_id bigint, tracking_number string,
                     "delivery_status string, recipient_signature boolean")
 
 EXPECTED = {
+    "vehicle_cost_per_km": "vehicle_id bigint, trips bigint, distance_km decimal(20,2), fuel_cost decimal(20,2), "
+                           "toll_cost decimal(20,2), maintenance_cost decimal(20,2), total_cost decimal(20,2), "
+                           "cost_per_km double",
+    "double_booked_trips": "trip_id bigint, vehicle_id bigint, driver_id bigint, vehicle_conflicts bigint, "
+                           "driver_conflicts bigint",
+    "customer_dimension_refresh": "customer_key bigint, customer_id bigint, customer_name string, "
+                                  "customer_type string, city string, first_delivery_date date, "
+                                  "total_deliveries int, customer_category string",
+    "segment_sales_monthly": "month date, customer_type string, segment string, customers bigint, "
+                             "deliveries bigint, revenue decimal(20,2), on_time_share double",
+    "fact_correction_load": "delivery_id bigint, delivery_status string, delivered_time_key int, "
+                            "delivery_time_minutes int, delay_minutes int, is_on_time boolean, update_id bigint, "
+                            "updated_at timestamp_ntz",
     "sales_view": "full_date date, customer_name string, customer_type string, package_weight_kg decimal(10,2), "
                   "delivery_status string, revenue_per_delivery decimal(10,2)",
     "operations_view": "full_date date, hora string, license_plate string, conductor string, route_code string, "
