@@ -3,24 +3,26 @@
 A byte-pair model joins neighbouring symbols in the order of its merges. With
 dropout, each candidate merge that comes up in a word's agenda is skipped with
 a given chance, so one word is cut in different ways in different places. The
-draw is a keyed hash of seed, variant, word and the merges so far, not a
-random stream: a task that runs again gives the same pieces.
+draws are a keyed hash of seed, document and word position, not a random
+stream: a task that runs again gives the same pieces.
 
-Words that a task has seen are looked up. New ones are merged all at once: in
-each step every word takes the best candidate of its own agenda.
+How a word is cut depends only on which of its candidates are skipped, so each
+word and set of skips that a task has seen is looked up. New ones are merged
+all at once: in each step every word takes the best candidate of its own
+agenda.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,23 +30,29 @@ from lastmile.llm.grams import code_points
 
 SPACE = "▁"  # stands for a space inside pieces
 NO_MERGE = 1 << 30
-MIX = 0xD6E8FEB86659FD93  # an odd multiplier that spreads bits upwards
+STEP = np.uint64(0x9E3779B97F4A7C15)  # an odd number that sets draws far apart
 SYMBOLS = 1 << 21  # more than there are code points and pieces together
-LONG_WORD = 64
-CACHED_WORDS = 300_000
+LONG_WORD = 22  # such a word has at most 63 candidates: each merge brings up two new ones at most
+CACHED_CUTS = 400_000
 TEXTS_AT_ONCE = 500
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Evenly spread 64-bit hashes of 64-bit numbers."""
+    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> np.uint64(31)
+
+
 class PieceCodec:
     """Encoder and decoder for a byte-pair model with byte fallback.
 
-    ``dropout`` is the chance to skip a merge; with 0 the result is that of
-    the model itself. Words take turns among ``variants`` ways of skipping.
+    ``dropout`` is the chance to skip a merge, drawn anew for every candidate
+    of every word; with 0 the result is that of the model itself.
     """
 
-    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 2) -> None:
-        self.model, self.dropout, self.seed, self.variants = model, dropout, seed, variants if dropout else 1
-        self.limit = int(dropout * (1 << 32))
+    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0) -> None:
+        self.model, self.dropout, self.seed = model, dropout, seed
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.size = processor.get_piece_size()
         self.ids: dict[str, int] = {}
@@ -73,10 +81,17 @@ class PieceCodec:
         # Merges stay inside words if no piece has a space after another character.
         inside = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.word = re.compile(r"(?s).+" if inside else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.seen: list[dict[str, tuple[int, ...]]] = [{} for _ in range(self.variants)]
+        self._forget()
 
     def __reduce__(self):
-        return PieceCodec, (self.model, self.dropout, self.seed, self.variants)
+        return PieceCodec, (self.model, self.dropout, self.seed)
+
+    def _forget(self) -> None:
+        """Start the lookup afresh. Its first cut stands for a literal U+2581, which goes into byte pieces."""
+        self.cuts = [tuple(self.bytes[b] for b in SPACE.encode())]
+        self.origins, self.steps = [("", 0)], bytearray(1)  # word and skips of each cut; its number of candidates
+        self.whole = {"": 0}  # words to their cuts without a skip
+        self.further: dict[int, int] = {}  # a cut and the next skip, as one number, to the cut with that skip
 
     def _symbol(self, text: str) -> int | None:
         return int(self.chars[ord(text)]) if len(text) == 1 else self.ids.get(text)
@@ -96,11 +111,15 @@ class PieceCodec:
         rank, merged = self.merges[at].T
         return np.where(self.pairs[at] == wanted, rank, NO_MERGE), merged
 
-    def merge_words(self, words: list[str], states: list[int]) -> list[tuple[int, ...]]:
-        """Pieces of each word. In every step each word's best candidate is merged or skipped."""
+    def merge_words(self, words: list[str], skips: list[int]) -> list[tuple[tuple[int, ...], int]]:
+        """Pieces of each word, and how many candidates came up.
+
+        In every step each word's best candidate is merged, or skipped if the
+        step's bit is set in the word's ``skips`` (64 bits).
+        """
         symbols = self.chars[code_points("".join(words))]
         owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-        state = np.array(states, dtype=np.uint64)
+        skip, steps, step = np.array(skips, dtype=np.uint64), np.zeros(len(words), dtype=np.int64), 0
         rank, merged = np.full(len(symbols), NO_MERGE), np.zeros(len(symbols), dtype=np.int64)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         rank[inner], merged[inner] = self._candidates(symbols[inner], symbols[inner + 1])
@@ -115,12 +134,12 @@ class PieceCodec:
                 best = (np.cumsum(stay) - 1)[best[live] & 0xFFFFFFFF]
                 symbols, owner, rank, merged = symbols[stay], owner[stay], rank[stay], merged[stay]
             at = best & 0xFFFFFFFF
-            if self.limit:
-                words_at = owner[at]
-                state[words_at] = (state[words_at] ^ rank[at].astype(np.uint64)) * np.uint64(MIX)
-                skipped = state[words_at] >> np.uint64(32) < self.limit
+            steps[owner[at]] += 1
+            if step < 64:
+                skipped = (skip[owner[at]] >> np.uint64(step) & np.uint64(1)).astype(bool)
                 rank[at[skipped]] = NO_MERGE
                 at = at[~skipped]
+            step += 1
             symbols[at] = merged[at]
             stay = np.ones(len(symbols), dtype=bool)
             stay[at + 1] = False
@@ -134,22 +153,23 @@ class PieceCodec:
         owner, symbols = (np.concatenate(part) for part in zip(*done)) if done else (np.zeros(0, int),) * 2
         flat = symbols[np.argsort(owner, kind="stable")].tolist()
         ends = np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
-        return [self._pieces(flat[a:b]) for a, b in zip([0, *ends], ends)]
+        pieces = tuple if not flat or max(flat) < self.size else self._pieces
+        return [(pieces(flat[a:b]), n) for a, b, n in zip([0, *ends], ends, steps.tolist())]
 
-    def merge_long(self, word: str, state: int) -> tuple[int, ...]:
-        """The same for one word, with a heap for its agenda, as suits texts without spaces."""
+    def merge_long(self, word: str, skips: int) -> tuple[tuple[int, ...], int]:
+        """The same for one word and any number of bits, with a heap for its agenda, as suits texts without spaces."""
+        skip, step = skips.to_bytes(3 * len(word) // 8 + 9, "little"), 0
         rank, size, symbols = self.ranks.get, len(word), list(word)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         agenda = [(rank(a + b, NO_MERGE), i, i + 1, a, b) for i, (a, b) in enumerate(zip(symbols, symbols[1:]))]
         heapify(agenda)
         while agenda and agenda[0][0] != NO_MERGE:
-            best, left, right, a, b = heappop(agenda)
+            _, left, right, a, b = heappop(agenda)
             if symbols[left] != a or after[left] != right or symbols[right] != b:
                 continue  # one of the two has been merged otherwise
-            if self.limit:
-                state = (state ^ best) * MIX & 0xFFFFFFFFFFFFFFFF
-                if state >> 32 < self.limit:
-                    continue
+            step += 1
+            if skip[step - 1 >> 3] >> (step - 1 & 7) & 1:
+                continue
             symbols[left], symbols[right] = a + b, ""
             after[left] = right = after[right]
             if right < size:
@@ -158,41 +178,78 @@ class PieceCodec:
             if left:
                 other = before[left]
                 heappush(agenda, (rank(symbols[other] + a + b, NO_MERGE), other, left, symbols[other], a + b))
-        return self._pieces([self._symbol(s) for s in symbols if s])
-
-    def _learn(self, variant: int, words: set[str]) -> None:
-        """Add words to the variant's lookup; it starts afresh when full."""
-        seen = self.seen[variant]
-        if len(seen) > CACHED_WORDS:
-            seen.clear()
-        new = [w for w in words if w not in seen]
-        keys = [xxhash.xxh64_intdigest(f"{variant}:{w}".encode("utf-8", "surrogatepass"), self.seed) for w in new]
-        short = [i for i, w in enumerate(new) if len(w) <= LONG_WORD]
-        seen.update(zip([new[i] for i in short], self.merge_words([new[i] for i in short], [keys[i] for i in short])))
-        seen.update((w, self.merge_long(w, k)) for w, k in zip(new, keys) if len(w) > LONG_WORD)
-
-    def encode(self, texts: list[str], turns: list[int] | None = None) -> list[np.ndarray]:
-        """Piece ids of whole texts; ``turns`` says which variant each one's first word takes."""
-        split = []
+        return self._pieces([self._symbol(s) for s in symbols if s]), step
+
+    def _add(self, words: list[str], skips: list[int]) -> range:
+        """Add cuts to the lookup; returns their numbers."""
+        first = len(self.cuts)
+        found = self.merge_words([w if len(w) <= LONG_WORD else "" for w in words], skips)
+        for i in [i for i, w in enumerate(words) if len(w) > LONG_WORD]:
+            found[i] = self.merge_long(words[i], skips[i])
+        self.cuts += [cut for cut, _ in found]
+        self.steps += bytes([min(n, 255) for _, n in found])
+        self.origins += zip(words, skips)
+        return range(first, len(self.cuts))
+
+    def _next_skips(self, draws: np.ndarray) -> np.ndarray:
+        """How many candidates are merged before the next skip."""
+        if self.dropout >= 1:
+            return np.zeros(len(draws), dtype=np.int64)
+        chance = ((draws >> np.uint64(11)) + np.uint64(1)) / (1 << 53)
+        return np.minimum(np.log(chance) / math.log1p(-self.dropout), 1 << 30).astype(np.int64)
+
+    def _drop(self, cuts: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """The cuts that words have after their skips, from those without."""
+        live, skip = np.arange(len(cuts)), np.full(len(cuts), -1)
+        while True:
+            draws = draws + STEP
+            skip = skip + 1 + self._next_skips(mixed(draws))
+            due = skip < np.frombuffer(self.steps, dtype=np.uint8)[cuts[live]]
+            live, skip, draws = live[due], skip[due], draws[due]
+            if not len(live):
+                return cuts
+            wanted, place = np.unique(cuts[live] << 6 | skip, return_inverse=True)
+            wanted = wanted.tolist()
+            new = [k for k in wanted if k not in self.further]
+            origins = [self.origins[k >> 6] for k in new]
+            self.further.update(zip(new, self._add([w for w, _ in origins],
+                                                   [s | 1 << (k & 63) for k, (_, s) in zip(new, origins)])))
+            cuts[live] = np.array([self.further[k] for k in wanted])[place]
+
+    def _long_skips(self, word: str, draw: np.uint64) -> int:
+        """A bit for each candidate that may come up in a long word: set if it is skipped."""
+        draws = mixed(draw + STEP * np.arange(1, 3 * len(word) + 1, dtype=np.uint64))
+        bits = (draws >> np.uint64(11)) / (1 << 53) < self.dropout
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    def encode(self, texts: list[str], keys: list[int] | None = None) -> list[np.ndarray]:
+        """Piece ids of whole texts; the draws for each word follow from its text's key and its position."""
+        if len(self.cuts) > CACHED_CUTS:
+            self._forget()
+        words, ends = [], []
         for text in texts:
-            # A literal U+2581 goes into byte pieces, so it can't be taken for a space.
-            parts = [part.replace(" ", SPACE) for part in text.split(SPACE)] if text else []
-            split.append([self.word.findall(part if k else SPACE + part) for k, part in enumerate(parts)])
-        turns = turns or [0] * len(texts)
-        for v in range(self.variants):
-            self._learn(v, {w for parts, turn in zip(split, turns) for words in parts
-                            for w in words[(v - turn) % self.variants::self.variants]})
-        literal, out = [tuple(self.bytes[b] for b in SPACE.encode())], []
-        for parts, turn in zip(split, turns):
-            found: list[tuple[int, ...]] = []
-            for k, words in enumerate(parts):
-                cut = [()] * len(words)
-                for v in range(self.variants):
-                    turned = slice((v - turn) % self.variants, None, self.variants)
-                    cut[turned] = map(self.seen[v].__getitem__, words[turned])
-                found += literal + cut if k else cut
-            out.append(np.fromiter(chain.from_iterable(found), dtype=np.int32))
-        return out
+            # A literal U+2581 is set apart, so it can't be taken for a space.
+            for k, part in enumerate(text.split(SPACE) if text else []):
+                part = part.replace(" ", SPACE)
+                words += ["", *self.word.findall(part)] if k else self.word.findall(SPACE + part)
+            ends.append(len(words))
+        # With dropout hardly two long words are cut alike, so they are not looked up.
+        new = [w for w in set(words) - self.whole.keys() if not self.dropout or len(w) <= LONG_WORD]
+        self.whole.update(zip(new, self._add(new, [0] * len(new))))
+        cuts = np.fromiter(map(self.whole.get, words, repeat(0)), dtype=np.int64, count=len(words))
+        long: dict[int, tuple[int, ...]] = {}
+        if self.dropout:
+            starts, sizes = [0, *ends[:-1]], np.diff([0, *ends])
+            of_text = mixed(np.array(keys or [0] * len(texts), dtype=np.int64).view(np.uint64) ^ mixed(np.array([self.seed], dtype=np.uint64)))
+            position = np.arange(len(words)) - np.repeat(starts[:len(texts)], sizes)
+            draws = mixed(np.repeat(of_text, sizes) + position.astype(np.uint64))
+            long = {i: self.merge_long(words[i], self._long_skips(words[i], draws[i]))[0]
+                    for i in np.flatnonzero(cuts == 0).tolist() if words[i]}
+            cuts = self._drop(cuts, draws)
+        found = list(map(self.cuts.__getitem__, cuts.tolist()))
+        for i, cut in long.items():
+            found[i] = cut
+        return [np.fromiter(chain.from_iterable(found[a:b]), dtype=np.int32) for a, b in zip([0, *ends], ends)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded, without the space put before its first word."""
@@ -208,8 +265,9 @@ def load_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
 def encode_pieces(text: Column, key: Column, codec: PieceCodec, spark: SparkSession) -> Column:
     """Struct column ``(ids, lossless)``: the pieces, and whether decoding them gives the text back.
 
-    ``key`` (a number; null counts as 0) picks the variant that the text
-    starts with. A null text gives null ids; an empty one gives none.
+    ``key`` (a number; null counts as 0) tells documents apart: the same words
+    are cut otherwise under another key. A null text gives null ids; an empty
+    one gives none.
     """
     shared = spark.sparkContext.broadcast(codec)
 
@@ -218,8 +276,7 @@ def encode_pieces(text: Column, key: Column, codec: PieceCodec, spark: SparkSess
         codec, found, lossless = shared.value, [np.zeros(0, np.int32)], []
         for i in range(0, len(texts), TEXTS_AT_ONCE):
             part = texts[i:i + TEXTS_AT_ONCE].to_pylist()
-            turns = [(k or 0) % codec.variants for k in keys[i:i + TEXTS_AT_ONCE].to_pylist()]
-            coded = codec.encode([t or "" for t in part], turns)
+            coded = codec.encode([t or "" for t in part], [k or 0 for k in keys[i:i + TEXTS_AT_ONCE].to_pylist()])
             found += coded
             lossless += [None if t is None else codec.decode(ids) == t for t, ids in zip(part, coded)]
         offsets = pa.array(np.cumsum([len(ids) for ids in found]), pa.int32())

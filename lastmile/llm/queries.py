@@ -76,7 +76,7 @@ def subword_codes(spark: SparkSession, root: str) -> DataFrame:
     """Subword ids of every document under merge-dropout, and whether they decode to its text."""
     codec = pieces.PieceCodec(pieces.load_model(), dropout=0.1, seed=17)
     coded = read_table(spark, root, "documents").select(
-        "doc_id", pieces.encode_pieces(F.col("text"), F.col("doc_id"), codec, spark).alias("coded"))
+        "doc_id", pieces.encode_pieces(F.col("text"), F.xxhash64("doc_id", "text"), codec, spark).alias("coded"))
     return coded.select("doc_id", "coded.ids", F.size("coded.ids").alias("n_ids"), "coded.lossless")
 
 
