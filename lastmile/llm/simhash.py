@@ -102,8 +102,9 @@ def fingerprint_links(values: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, distance: int = 2) -> DataFrame:
-    """Return ``(doc_id, text_key, fingerprint, component_id)``, one row per document row.
+    """Return ``(doc_id, text_key, fingerprint, root, component_id)``, one row per document row.
 
+    ``root`` is a fingerprint that names the near-duplicate group.
     ``component_id`` is the smallest ``doc_id`` reachable over links, the
     document's own included. Null, empty and wordless texts have fingerprint 0
     and link like any other. Rows with a null ``doc_id`` take part but never
@@ -118,19 +119,20 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, distance: int =
     rooted = (values.join(members, values.fingerprint == members.node, "left")
               .select("fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("root")))
     roots = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    labels = rooted.join(roots, "root").select("fingerprint", "component_id")
-    return prints.join(labels, "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+    labels = rooted.join(roots, "root").select("fingerprint", "root", "component_id")
+    return prints.join(labels, "fingerprint").select("doc_id", "text_key", "fingerprint", "root", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, distance: int = 2) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id.
 
     Exact repetitions of a row collapse to one. Where one id has several
-    texts in a group, the text with the smallest hash stays.
+    texts in a group, the text with the smallest hash stays. A null id counts
+    as the largest; unrelated texts stay even if they share an id.
     """
     found = near_duplicates(docs, words_per_shingle, distance)
     kept = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy("component_id", "doc_id").agg(F.min("text_key").alias("text_key")))
+            .groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*"))
     rows = keyed_rows(docs)
     chosen = rows.join(kept, rows.doc_id.eqNullSafe(kept.doc_id) & (rows.text_key == kept.text_key), "left_semi")
     return chosen.dropDuplicates(["doc_id", "text_key"]).select("row.*")

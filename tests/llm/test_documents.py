@@ -63,6 +63,12 @@ def test_one_document_of_a_group_stays(spark):
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_unrelated_texts_that_share_an_id_stay(spark):
+    texts = [PROSE, "other words entirely here", "a third text about bread", "one more about distant stars", PROSE]
+    kept = simhash.drop_near_duplicates(table(spark, texts, [None, None, 3, 3, None])).collect()
+    assert sorted(r.text for r in kept) == sorted(texts[:4])
+
+
 def test_repeated_passages_are_cut_with_offsets(spark):
     passage = PROSE.split(". ")[1] + ". "
     texts = [PROSE, "New opening words for this page here. " + passage + "Then it ends in its own way.", None, "",
