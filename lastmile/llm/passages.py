@@ -2,7 +2,8 @@
 
 Each text is cut into lines, and lines into sentences. A unit's words are
 lower-cased and joined by single spaces, so spacing and case don't hide a
-repetition, and hashed to 128 bits. The occurrence that comes first by
+repetition, and hashed to 128 bits. Length counts in words or in letters, as
+some scripts put no spaces between words. The occurrence that comes first by
 document id and position stays; every other one is removed. Sentences catch
 passages that were pasted into the middle of a line.
 """
@@ -19,12 +20,25 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from lastmile.llm.tables import keyed_rows, text_key
 
-SENTENCE_END = re.compile(r"[.!?]\s+")
+SENTENCE_END = re.compile(r"[.!?]\s+|[。！？｡．]+[」』”’）]*\s*")
+WORD_LETTERS = 4  # so many letters count as a word
+DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")  # kana and ideographs count twice
 SPANS = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))
 
 
+def long_enough(words: list[str], least: int) -> bool:
+    """Whether a unit has ``least`` words, or as many letters as so many short words."""
+    if len(words) >= least:
+        return True
+    joined = "".join(words)
+    if len(joined) * 2 < least * WORD_LETTERS:
+        return False
+    letters = sum(map(str.isalpha, joined)) + (0 if joined.isascii() else len(DENSE.findall(joined)))
+    return letters >= least * WORD_LETTERS
+
+
 def text_units(text: str, line_words: int, sentence_words: int) -> list[tuple[bytes, int, int]]:
-    """``(digest, start, end)`` of each line and sentence with enough words.
+    """``(digest, start, end)`` of each line and sentence with enough words or letters.
 
     Offsets count code points; a unit includes the white space that ends it.
     """
@@ -32,7 +46,7 @@ def text_units(text: str, line_words: int, sentence_words: int) -> list[tuple[by
 
     def add(start: int, end: int, least: int) -> None:
         words = text[start:end].lower().split()
-        if len(words) >= least:
+        if long_enough(words, least):
             found.append((xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass")), start, end))
 
     start = 0
@@ -91,8 +105,9 @@ def repeated_spans(docs: DataFrame, line_words: int = 4, sentence_words: int = 6
     """``(doc_id, text_key, spans)`` of documents that repeat earlier lines or sentences.
 
     Earlier means a smaller ``doc_id`` (nulls first), then a smaller text hash
-    where texts share an id, then a smaller offset. Shorter units than the two
-    limits are never removed.
+    where texts share an id, then a smaller offset. Units with fewer words
+    than the two limits, and fewer than four letters for each of those, are
+    never removed.
     """
     found = docs.select("doc_id", text_key(F.col("text")).alias("text_key"),
                         F.explode(_units(F.col("text"), line_words, sentence_words)).alias("unit"))

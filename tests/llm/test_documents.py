@@ -81,6 +81,16 @@ def test_repeated_passages_are_cut_with_offsets(spark):
     assert rows[0].row == "y" and passages.drop_repeated_passages(table(spark, texts).limit(0)).count() == 0
 
 
+def test_passages_without_spaces_and_short_notices_are_cut(spark):
+    line, sentence = "昨夜河水漫过了古老的石桥。", "村里没有人料到收获前会下这么大的雨。"
+    thai = "แม่น้ำสูงขึ้นเหนือสะพานหินเก่า"
+    texts = [f"{line}{sentence}\n{thai}\nall rights reserved.\nyes, so\n--------------------\n",
+             f"新的开头在这里写着别的话。{sentence}结尾也不同。\n{thai}\nAll rights reserved.\nyes, so\n--------------------\n"]
+    first, second = passages.drop_repeated_passages(table(spark, texts)).orderBy("doc_id").collect()
+    assert first.text == texts[0]
+    assert second.text == "新的开头在这里写着别的话。结尾也不同。\nyes, so\n--------------------\n"
+
+
 @pytest.mark.parametrize("text", [
     # Made-up contact details, good and bad.
     "mail a.b@c.example.org, x_y@d.ef_g%h@i.jk.l or no@host; 1.2.3.4.5.6.7.8 999.1.1.1 007.0.0.1",
