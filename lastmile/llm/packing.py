@@ -64,10 +64,11 @@ def same_words(text: Column) -> Column:
 
 
 def pack_documents(docs: DataFrame, capacity: int = 16_384, per_source: int = 6,
-                   pieces_per_task: int = 10_000) -> DataFrame:
+                   pieces_per_task: int = 10_000, clusters: DataFrame | None = None) -> DataFrame:
     """Assign every piece of every document to a sequence.
 
-    ``docs`` has ``doc_id``, ``text``, ``source`` and ``cluster``. Returns
+    ``docs`` has ``doc_id``, ``text``, ``source`` and ``cluster``; the last may
+    come from ``clusters`` instead, by ``doc_id`` and ``text_key``. Returns
     ``doc_id``, ``text_key``, ``piece_start`` and ``piece_length`` (code
     points), ``sequence_id`` and ``sequence_offset``. A null or empty text
     needs no room: it returns one piece of length 0 without a sequence.
@@ -75,9 +76,13 @@ def pack_documents(docs: DataFrame, capacity: int = 16_384, per_source: int = 6,
     """
     length = F.coalesce(F.length("text"), F.lit(0))
     starts = F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), F.lit(capacity))
+    rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "source",
+                       *(["cluster"] if clusters is None else []), length.alias("length"), starts.alias("starts"))
+    if clusters is not None:  # texts stay out of this join
+        of_text = clusters.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "cluster").distinct()
+        rows = rows.join(of_text, rows.doc_id.eqNullSafe(F.col("_doc")) & (rows.text_key == F.col("_key")), "left")
     pieces = staged(
-        docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "source", "cluster",
-                    length.alias("length"), F.explode(starts).alias("piece_start"))
+        rows.select("doc_id", "text_key", "source", "cluster", "length", F.explode("starts").alias("piece_start"))
         .withColumn("piece_length", F.least(F.col("length") - F.col("piece_start"), F.lit(capacity)))
         .drop("length"), "pieces")
     schema = ("doc_id long, text_key long, piece_start int, piece_length int, sequence_id long, sequence_offset int")

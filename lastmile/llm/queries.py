@@ -58,11 +58,11 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Sequence and offset of every piece of every document.
 
-    Documents with the same words, whatever their case and spacing, form one
-    duplicate cluster.
+    Near copies form one duplicate cluster.
     """
     docs = read_table(spark, root, "documents")
-    return packing.pack_documents(docs.withColumn("cluster", packing.same_words(F.col("text"))))
+    clusters = simhash.near_duplicates(docs).withColumnRenamed("root", "cluster")
+    return packing.pack_documents(docs, clusters=clusters)
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:

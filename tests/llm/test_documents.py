@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from lastmile.llm import language, packing, passages, personal_data, quality, rules, simhash
+from lastmile.llm import language, packing, passages, personal_data, quality, queries, rules, simhash
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, removed string, row string"
 PROSE = ("The river rose above the old stone bridge during the night. Nobody in the village had expected so much "
@@ -173,6 +173,16 @@ def test_packing_respects_room_and_conflicts(spark):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    long = " ".join(f"{w}{i}" for i in range(12) for w in PROSE.split())
+    texts = [long, long + " end", long.replace("river0 ", "river0  "), "other words entirely here"]
+    table(spark, texts, [1, 2, None, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    prints = {r.text_key: r.root for r in simhash.near_duplicates(table(spark, texts)).collect()}
+    assert len(set(prints.values())) == 2
+    packed = queries.packed_sequences(spark, str(tmp_path)).where("piece_length > 100").collect()
+    assert len(packed) == len({r.sequence_id for r in packed}) == 3
+
+
 def test_rule_statistics_and_risk(spark):
     text = " ".join(f"w{i}" for i in range(12)) + "\n" + " ".join(f"w{i}" for i in range(12)) + "\n\n#a\n#a\n"
     assert rules.text_stats(text.encode()) == (26, 56, 2, 2, 24, 4, 0)
