@@ -1,8 +1,8 @@
 """Personal data and secrets in texts, found by weak supervision with Spark expressions only.
 
 Fixed patterns find e-mail addresses, IP addresses, payment cards and phone
-numbers; these spans always count. A wide pattern proposes further spans that
-may be keys or passwords. Three labelers vote on every span: the shape of the
+numbers; these spans always count. Wider patterns propose further spans that
+may be keys, passwords, bank accounts, or national phone and identity numbers. Three labelers vote on every span: the shape of the
 value (regular expressions), known prefixes and number ranges (gazetteer), and
 the words before it (context). Expectation-maximisation over the vote patterns
 estimates how reliable each labeler is and how likely each span is personal,
@@ -31,6 +31,10 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])[A-Za-z0-9_-]{16,}+",
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
+    "number": r"(?<![A-Za-z0-9+.,_/-])(?<![0-9)][ (])\(?[0-9](?:[ ()/-]{0,2}[0-9]){6,14}+(?![A-Za-z0-9_]|[.,/-][0-9])",
+    "password": r"(?i)(?<=(?:pass|password|passwd|pwd|token|secret|kennwort|passwort|contraseña)[\"']?\s{0,2}[:=]\s{0,2}[\"']?)"
+                r"(?<![^\s\"':=])[^\s\"',;<>:=]{4,}+",
 }
 KINDS = list(PATTERNS)
 BASE_KINDS = KINDS[:4]
@@ -38,6 +42,9 @@ CONTEXT_CHARS = 24
 
 IP_PARTS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 SHAPED = r"^(A[KS]IA[0-9A-Z]{16}|gh[opsu]_[A-Za-z0-9]{30,}|sk-[A-Za-z0-9-]{20,}|[0-9a-f]{16,}|[0-9A-F]{16,})$"
+#: Identity numbers, and phone numbers with an area code.
+GROUPED = r"^([0-9]{3}-[0-9]{2}-[0-9]{4}|\([0-9]{2,5}\) ?[0-9][0-9 /-]{4,}|0[0-9]{1,4}[ /-][0-9][0-9 /-]{4,}|[0-9]{3}[ -][0-9]{3}[ -][0-9]{4})$"
+HAS_PASSWORD = r"(?i)(pass|pwd|token|secret|kennwort|contraseña)[a-z]{0,4}[\"']?\s{0,2}[:=]"
 PLAIN = r"^[0-9_-]+$|^[A-Za-z]+[_-]?[0-9]{1,4}$|^[a-z]+(-[a-z0-9]+)+$"
 #: Prefixes of access keys, card issuers' ranges and common dialling codes.
 KNOWN = {
@@ -48,7 +55,7 @@ KNOWN = {
 }
 PRIVATE_IP = r"^(0|10|127|192\.168|169\.254)\."
 SPEAKS_FOR = (r"(?i)(mail|contact|phone|tel|call|fon|mobile|card|visa|iban|host|ip|pass|password|passwd|pwd|"
-              r"token|secret|key|credential|kennwort|contraseña)[\s\"':=(]{0,6}$")
+              r"token|secret|key|credential|kennwort|passwort|contraseña|ssn)[\s\"':=(]{0,6}$")
 SPEAKS_AGAINST = r"(?i)(isbn|issn|doi|version|page|figure|table|chapter|commit|order|part)[\s\"':=#(]{0,6}$"
 LABELERS = ["shape", "known", "context"]
 #: Votes expected of a labeler on spans that are personal, as a number of observations each.
@@ -89,11 +96,13 @@ def _vote(support: Column, against: Column) -> Column:
 def _judged(span: Column) -> Column:
     """A span without its text, but with the labelers' votes and its features."""
     value, before = span["value"], span.before
-    proposed = span.kind == KINDS.index("secret")
+    proposed = span.kind >= len(BASE_KINDS)
+    number = span.kind == KINDS.index("number")
     known = reduce(lambda a, b: a | b, [(span.kind == KINDS.index(k)) & value.rlike(p) for k, p in KNOWN.items()])
     return F.struct(
         span.start.alias("start"), span.kind.alias("kind"), span.end.alias("end"),
-        _vote(~proposed | value.rlike(SHAPED), value.rlike(PLAIN)).alias("shape"),
+        _vote(~proposed | (span.kind == KINDS.index("iban")) | F.when(number, value.rlike(GROUPED)).otherwise(value.rlike(SHAPED)),
+              number | value.rlike(PLAIN)).alias("shape"),
         _vote(known, (span.kind == KINDS.index("ip")) & value.rlike(PRIVATE_IP)).alias("known"),
         _vote(before.rlike(SPEAKS_FOR), before.rlike(SPEAKS_AGAINST)).alias("context"),
         (F.length(value) >= 20).cast("int").alias("long"),
@@ -106,7 +115,8 @@ def candidate_spans(docs: DataFrame, keep: list[str]) -> DataFrame:
     """The ``keep`` columns of ``docs`` in a struct ``row``, and the judged spans of ``text``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     has_digit, has_at = text.rlike("[0-9]"), F.contains(text, F.lit("@"))
-    found = [_spans(text, kind, has_at if kind == "email" else has_digit) for kind in KINDS]
+    present = {"email": has_at, "password": text.rlike(HAS_PASSWORD)}
+    found = [_spans(text, kind, present.get(kind, has_digit)) for kind in KINDS]
     empty = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string,before:string>>)")
     rows = docs.select(F.struct(*keep).alias("row"), F.concat(*[F.coalesce(f, empty) for f in found]).alias("spans"))
     return rows.select("row", F.transform("spans", _judged).alias("spans"))

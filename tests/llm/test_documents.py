@@ -124,6 +124,15 @@ def test_personal_data_is_masked(spark):
     assert masked == {0: "Write to [EMAIL] today", 1: "password=[SECRET] ok", 2: None, 3: "nothing here"}
 
 
+def test_proposed_forms_are_masked(spark):
+    # Invented numbers, account and password.
+    texts = ["phone 030 1234567 today", "ssn 123-45-6789 on file", "iban DE89 3704 0044 0532 0130 00 please",
+             "password: hunter2! ok", "from 1990-1995 and on 2024-01-10 it rained", "call (555) 010-9999 now"]
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(table(spark, texts)).collect()}
+    assert masked == {0: "phone [NUMBER] today", 1: "ssn [NUMBER] on file", 2: "iban [IBAN] please",
+                      3: "password: [PASSWORD] ok", 4: texts[4], 5: "call [NUMBER] now"}
+
+
 def test_quality_and_language_on_held_out_texts(spark):
     draw = np.random.default_rng(3)
     vocabulary = {"en": "the river and stone with night under from house", "de": "der fluss und das haus unter nacht mit zwischen",
