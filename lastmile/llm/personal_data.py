@@ -200,14 +200,15 @@ def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
     ``spans`` holds ``start``, ``kind`` (an index into ``KINDS``) and ``end``
     in code points, in that order. Spans of the fixed patterns are always
     kept; a proposed one is kept if the classifier accepts it and it touches
-    none of those. Null and empty texts have no spans; repeated rows each get
+    none of those, nor lies within one of an earlier kind. Null and empty texts have no spans; repeated rows each get
     their own result.
     """
     candidates = staged(candidate_spans(docs, keep), "personal_data")
     chosen = F.filter("spans", _accepted(fit(candidates)))
     fixed = F.filter(chosen, lambda s: s.kind < len(BASE_KINDS))
     free = F.filter(chosen, lambda s: (s.kind < len(BASE_KINDS)) | ~F.exists(
-        fixed, lambda b: (b.start < s.end) & (s.start < b.end)))
+        fixed, lambda b: (b.start < s.end) & (s.start < b.end)) & ~F.exists(
+        chosen, lambda b: (b.kind < s.kind) & (b.start <= s.start) & (s.end <= b.end)))
     bare = F.transform(free, lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end")))
     return candidates.select("row", F.when(F.size("spans") > 0, F.array_sort(bare)).otherwise(
         F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")).alias("spans"))

@@ -124,6 +124,12 @@ def test_personal_data_is_masked(spark):
     assert masked == {0: "Write to [EMAIL] today", 1: "password=[SECRET] ok", 2: None, 3: "nothing here"}
 
 
+def test_a_value_counts_once(spark):
+    # Invented key.
+    found = personal_data.find_personal_data(table(spark, ["password=7602ad27cf5550de1c ok"]), ["doc_id"]).first()
+    assert [(s.start, personal_data.KINDS[s.kind], s.end) for s in found.spans] == [(9, "secret", 27)]
+
+
 def test_proposed_forms_are_masked(spark):
     # Invented numbers, account and password.
     texts = ["phone 030 1234567 today", "ssn 123-45-6789 on file", "iban DE89 3704 0044 0532 0130 00 please",
