@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.llm import language as languages
-from lastmile.llm import archives, packing, passages, pieces, quality, rules, simhash, vectors
+from lastmile.llm import archives, packing, passages, pieces, quality, rules, simhash, token_files, vectors
 from lastmile.llm import personal_data as personal
 from lastmile.session import run_folder
 from lastmile.llm.tables import in_holdout, read_table
@@ -91,3 +91,10 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     written = archives.write_archives(read_table(spark, root, "pages"), folder)
     return archives.read_archives(written, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to searchable files, and read length, place and checksum of each back."""
+    folder = run_folder(spark, "stored_tokens")
+    files = token_files.write_token_files(read_table(spark, root, "documents"), folder, token_files.load_tokenizer())
+    return token_files.read_documents(files, folder)
