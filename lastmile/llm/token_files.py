@@ -14,7 +14,9 @@ import re
 import uuid
 import zlib
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import compress, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,25 @@ def gathered(flat: np.ndarray, ends: np.ndarray, at: np.ndarray) -> tuple[np.nda
     return flat[np.repeat(ends[at] - done[:-1], sizes) + np.arange(done[-1])], done
 
 
+class Numbered:
+    """Ids of strings seen before, in one array."""
+
+    def __init__(self) -> None:
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.ids, self.ends = array("i"), array("q", [0])
+
+    def look_up(self, strings: list[str], merge) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all strings in turn, and where each ends; ``merge`` gives the same for new ones."""
+        known = len(self.numbers)
+        at = np.fromiter(map(self.numbers.__getitem__, strings), dtype=np.int64, count=len(strings))
+        if known < len(self.numbers):
+            ids, ends = merge([*islice(self.numbers, known, None)])
+            self.ends.frombytes((ends + len(self.ids)).astype(np.int64).tobytes())
+            self.ids.frombytes(ids.tobytes())
+        ids, ends = gathered(np.frombuffer(self.ids, dtype=np.int32), np.frombuffer(self.ends, dtype=np.int64), at)
+        return ids, ends[1:]
+
+
 class TextEncoder:
     """Ids of whole texts, equal to the tokenizer's own, with each word merged only once.
 
@@ -68,7 +89,6 @@ class TextEncoder:
         self.by_word = (parts.get("normalizer") is None and cut.get("type") == "ByteLevel" and cut.get("use_regex", True)
                         and not cut.get("add_prefix_space"))
         self.space = re.compile(r"(?<=\S) (?=\S)")
-        self.mixed = re.compile(r"[^\S \n]|  | \n|\n ")
         self.cuts = regex.compile(CUTS)
         self.latin = re.compile("[\x01-\u024f]*")  # letters and digits that every edition of Unicode knows
         self._forget()
@@ -77,55 +97,49 @@ class TextEncoder:
         return TextEncoder, (self.definition,)
 
     def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.flat, self.ends = array("i"), array("q", [0])
+        self.words, self.parts = Numbered(), Numbered()
 
-    def _words(self, text: str) -> list[str]:
-        """Parts of a text between single spaces; the first one has a space put before it, to tell it apart."""
-        words = self.space.split(text) if self.mixed.search(text) else text.split(" ")
+    def _split(self, text: str) -> list[str]:
+        """What lies between single spaces; the first word has a space put before it, to tell it apart."""
+        single = len(text.split()) == text.count(" ") + text.count("\n") + 1
+        words = text.split(" ") if single else self.space.split(text)
         words[0] = " " + words[0]
         return words
 
-    def _add(self, words: list[str]) -> None:
-        """Look up new words: parts of Latin ones are merged together, once each, others by themselves."""
-        plain = [w for w in words if self.latin.fullmatch(w)]
-        parts = [self.cuts.findall(w[1:] if w[:1] == " " else " " + w) for w in plain]
-        flat = [part for of_word in parts for part in of_word]
-        distinct = {part: i for i, part in enumerate(dict.fromkeys(flat))}
-        if distinct:
-            written = "\0".join(distinct).encode().decode("latin-1").translate(BYTE_CHARS).split(BYTE_CHARS[0])
-            code = self.merger.encode_batch_fast([written], is_pretokenized=True, add_special_tokens=False)[0]
-            merged = np.array(code.ids, dtype=np.int32)
-            # A part ends with the id that completes its characters.
-            ends = np.searchsorted(np.cumsum(self.widths[merged]), np.cumsum([0, *map(len, written)]), side="right")
-            at = np.fromiter(map(distinct.__getitem__, flat), dtype=np.int64, count=len(flat))
-            ids, done = gathered(merged, ends, at)
-            last = done[np.cumsum([len(of_word) for of_word in parts])]
-            self.ends.frombytes((last + len(self.flat)).astype(np.int64).tobytes())
-            self.flat.frombytes(ids.tobytes())
-        else:
-            self.ends.extend([len(self.flat)] * len(plain))
-        other = [w for w in words if not self.latin.fullmatch(w)]
-        for code in self.tokenizer.encode_batch_fast([w[1:] if w[:1] == " " else " " + w for w in other], add_special_tokens=False):
-            self.flat.extend(code.ids)
-            self.ends.append(len(self.flat))
-        self.numbers.update(zip(plain + other, range(len(self.numbers), len(self.numbers) + len(words))))
+    def _merge_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of parts that the tokenizer doesn't cut further, all merged in one call."""
+        written = "\0".join(parts).encode().decode("latin-1").translate(BYTE_CHARS).split(BYTE_CHARS[0])
+        code = self.merger.encode_batch_fast([written], is_pretokenized=True, add_special_tokens=False)[0]
+        ids = np.array(code.ids, dtype=np.int32)
+        # A part ends with the id that completes its characters.
+        return ids, np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum([*map(len, written)]), side="right")
+
+    def _merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words: Latin ones from their parts, each of which is merged only once, others by the tokenizer."""
+        latin = np.fromiter((self.latin.fullmatch(w) is not None for w in words), dtype=bool, count=len(words))
+        words = [w[1:] if w[:1] == " " else " " + w for w in words]
+        cut = [[w] if w[1:].isalpha() and w[0] == " " else self.cuts.findall(w) for w in compress(words, latin)]
+        ids, ends = self.parts.look_up([part for parts in cut for part in parts], self._merge_parts)
+        whole = self.tokenizer.encode_batch_fast([*compress(words, ~latin)], add_special_tokens=False)
+        done = np.concatenate(([0], ends[np.cumsum([0, *map(len, cut)])[1:] - 1] if cut else [],
+                               len(ids) + np.cumsum([len(code.ids) for code in whole]))).astype(np.int64)
+        ids = np.concatenate((ids, np.array([i for code in whole for i in code.ids], dtype=np.int32)))
+        ids, ends = gathered(ids, done, np.argsort(np.argsort(~latin, kind="stable")))
+        return ids, ends[1:]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text ends."""
         if not self.by_word:
             found = [code.ids for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             return np.array([i for ids in found for i in ids], dtype=np.int32), np.cumsum([len(ids) for ids in found], dtype=np.int64)
-        if len(self.numbers) > CACHED_WORDS:
+        if len(self.words.numbers) > CACHED_WORDS:
             self._forget()
         words, ends = [], []
         for text in texts:
-            words += self._words(text)
+            words += self._split(text)
             ends.append(len(words))
-        self._add(list(set(words) - self.numbers.keys()))
-        at = np.fromiter(map(self.numbers.__getitem__, words), dtype=np.int64, count=len(words))
-        ids, done = gathered(np.frombuffer(self.flat, dtype=np.int32), np.frombuffer(self.ends, dtype=np.int64), at)
-        return ids, done[ends]
+        ids, done = self.words.look_up(words, self._merge_words)
+        return ids, np.concatenate(([0], done))[ends]
 
 
 def load_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
