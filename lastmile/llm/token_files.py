@@ -121,8 +121,8 @@ class TextEncoder:
         cut = [[w] if w[1:].isalpha() and w[0] == " " else self.cuts.findall(w) for w in compress(words, latin)]
         ids, ends = self.parts.look_up([part for parts in cut for part in parts], self._merge_parts)
         whole = self.tokenizer.encode_batch_fast([*compress(words, ~latin)], add_special_tokens=False)
-        done = np.concatenate(([0], ends[np.cumsum([0, *map(len, cut)])[1:] - 1] if cut else [],
-                               len(ids) + np.cumsum([len(code.ids) for code in whole]))).astype(np.int64)
+        done = np.concatenate((np.concatenate(([0], ends))[np.cumsum([0, *map(len, cut)])],
+                               len(ids) + np.cumsum([len(code.ids) for code in whole], dtype=np.int64)))
         ids = np.concatenate((ids, np.array([i for code in whole for i in code.ids], dtype=np.int32)))
         ids, ends = gathered(ids, done, np.argsort(np.argsort(~latin, kind="stable")))
         return ids, ends[1:]
