@@ -122,19 +122,37 @@ def load_dimensions(spark: SparkSession, wh: Warehouse, kpis: DataFrame, drivers
             future.result()
 
 
+def held_ids(facts: DataFrame) -> DataFrame:
+    """The delivery ids of a batch as bit sets, one for each range of ids, with the range's largest fact key."""
+    return facts.groupBy(F.bitmap_bucket_number("delivery_id").alias("id_range")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("delivery_id")).alias("ids"), F.max("delivery_key").alias("last_key"))
+
+
+def without_held_ids(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """Rows whose ``delivery_id`` is in none of the bit sets."""
+    sets = held.select(F.col("id_range").alias("_range"), F.col("ids").alias("_ids"))
+    place = F.bitmap_bit_position("delivery_id")
+    byte = F.conv(F.hex(F.substring("_ids", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    bit = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2
+    return (rows.join(sets, F.bitmap_bucket_number("delivery_id") == F.col("_range"), "left")
+            .where(F.coalesce(bit == 0, F.lit(True))).select(*rows.columns))
+
+
 def load_facts(wh: Warehouse, kpis: DataFrame, batch_id: int, load_ts: dt.datetime) -> int:
     """Write the batch's facts; deliveries held by any other complete batch are skipped.
 
     Deliveries that an earlier run of this batch has loaded keep their key and
-    load time.
+    load time. Which ids are held is known from the bit sets beside each batch,
+    so the facts of other batches aren't read.
     """
     own, new, offset = None, kpis, 0
-    if not wh.is_empty("fact_deliveries"):
-        held = wh.read("fact_deliveries").select("delivery_id", "delivery_key", "etl_batch_id", "etl_timestamp")
-        offset = max_key(held, "delivery_key")
-        own = (held.where(F.col("etl_batch_id") == batch_id)
+    if not wh.is_empty("fact_ids"):
+        held = (wh.read("fact_ids").groupBy("id_range")
+                .agg(F.bitmap_or_agg("ids").alias("ids"), F.max("last_key").alias("last_key")))
+        offset = max_key(held, "last_key")
+        own = (wh.read("fact_deliveries").where(F.col("etl_batch_id") == batch_id)
                .select("delivery_id", "delivery_key", F.col("etl_timestamp").alias("_loaded")))
-        new = kpis.join(held.select("delivery_id"), "delivery_id", "left_anti")
+        new = without_held_ids(kpis, held)
     # Keys are issued on the staged rows, before the dimension lookups, so the
     # two passes key assignment needs read staged files rather than joins.
     keyed = assign_keys(new, ["delivery_id"], "delivery_key", offset)
@@ -150,6 +168,7 @@ def load_facts(wh: Warehouse, kpis: DataFrame, batch_id: int, load_ts: dt.dateti
         facts = (facts.join(own.select("delivery_id", "_loaded"), "delivery_id", "left")
                  .withColumn("etl_timestamp", F.coalesce("_loaded", "etl_timestamp")).select(*columns))
     wh.write_batch("fact_deliveries", facts, batch_id)
+    wh.write_batch("fact_ids", held_ids(wh.read_attempt("fact_deliveries", batch_id)), batch_id)
     # Counted from the written files, which stays exact when tasks are retried.
     return wh.read_attempt("fact_deliveries", batch_id).count()
 

@@ -4,7 +4,9 @@ Every table is a folder partitioned by ``etl_batch_id`` and ``attempt``. Each
 run of a batch writes a new attempt, dimensions first, facts next and the
 summary row last. Readers see, for each batch, the latest attempt that has a
 summary row: a half-written attempt is never read, and what a rerun replaces
-stays readable until the rerun is complete.
+stays readable until the rerun is complete. Facts that change later are not
+rewritten: the changed rows are kept beside the batches, and readers take the
+newest.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastmile import schemas as S
+from lastmile.plans.changes import ChangeLog, with_changes
 from lastmile.session import path_exists
 
 TABLE_SCHEMAS = {
@@ -23,6 +26,7 @@ TABLE_SCHEMAS = {
     "dim_route": S.DIM_ROUTE,
     "dim_date": S.DIM_DATE,
     "fact_deliveries": S.FACT_DELIVERIES,
+    "fact_ids": S.FACT_IDS,
     "daily_performance_summary": S.DAILY_PERFORMANCE_SUMMARY,
 }
 
@@ -36,6 +40,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._attempts: dict[int, int] = {}
+        stored = T.StructType([*S.FACT_DELIVERIES.fields, T.StructField("attempt", T.LongType())])
+        self.fact_changes = ChangeLog(spark, self.path("fact_changes"), stored)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -70,17 +76,33 @@ class Warehouse:
         value = self._stored(SUMMARY).agg(F.max("batch_id")).first()[0]
         return int(value) if value is not None else 0
 
+    def last_number(self) -> int:
+        """The largest number given to a complete batch or set of fact changes."""
+        return max([self.last_batch_id(), *self.fact_changes.numbers()])
+
     def read(self, table: str, as_of: int | None = None) -> DataFrame:
-        """Rows of complete batches, optionally only up to batch ``as_of``.
+        """Rows of complete batches, optionally as they stood after batch ``as_of``.
 
         The batch filter prunes partitions.
         """
-        df = self._stored(table)
-        if as_of is not None:
-            df = df.where(F.col("etl_batch_id") <= as_of)
-        df = df.join(self.completed_attempts(), ["etl_batch_id", "attempt"], "left_semi")
+        def complete(df: DataFrame) -> DataFrame:
+            if as_of is not None:
+                df = df.where(F.col("etl_batch_id") <= as_of)
+            return df.join(self.completed_attempts(), ["etl_batch_id", "attempt"], "left_semi")
+
         columns = self._schema(table).fieldNames()
-        return df.select(*[c for c in columns if table != SUMMARY or c != "etl_batch_id"])
+        df = complete(self._stored(table)).select(*[c for c in columns if table != SUMMARY or c != "etl_batch_id"])
+        if table == "fact_deliveries":
+            changes = self.fact_changes.rows(until=as_of)
+            # A change made to an earlier attempt of a batch is void once the batch has run again.
+            df = with_changes(df, complete(changes) if changes is not None else None, "delivery_id")
+        return df
+
+    def change_facts(self, facts: DataFrame) -> int:
+        """Keep changed rows of loaded facts; return the number under which they are stored."""
+        number = self.last_number() + 1
+        self.fact_changes.write(number, facts.join(self.completed_attempts(), "etl_batch_id"))
+        return number
 
     def is_empty(self, table: str) -> bool:
         """No rows of complete batches; no job when the table was never written."""

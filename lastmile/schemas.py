@@ -227,6 +227,9 @@ DIM_CUSTOMER = _struct(
     ("customer_category", STR),
 )
 
+# Bit sets of the delivery ids that a batch holds, and the largest fact key in each.
+FACT_IDS = _struct(("id_range", LONG), ("ids", T.BinaryType()), ("last_key", LONG))
+
 FACT_DELIVERIES = _struct(
     ("delivery_key", LONG), ("date_key", INT), ("scheduled_time_key", INT),
     ("delivered_time_key", INT), ("vehicle_key", LONG), ("driver_key", LONG), ("route_key", LONG),

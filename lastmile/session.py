@@ -82,3 +82,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def complete_folders(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Numbers ``n``, in order, for which the folder ``name=n`` in ``root`` was written completely."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}=*/_SUCCESS")
+    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in store.globStatus(pattern) or [])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastmile.schemas import DELIVERY_LANDING
+from lastmile.session import complete_folders
 from lastmile.sources.landing import land_raw, parse_scans
 from lastmile.streaming.sinks import file_stream, read_epochs, read_latest, write_epoch
 
@@ -130,9 +131,7 @@ def merge_scan_state(state: DataFrame | None, scans: DataFrame) -> DataFrame:
 
 def _state_version(spark: SparkSession, folder: str) -> int:
     """The newest complete version of the stored state, 0 if there is none."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/version=*/_SUCCESS")
-    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in store.globStatus(pattern) or []), default=0)
+    return max(complete_folders(spark, folder, "version"), default=0)
 
 
 def read_scan_state(spark: SparkSession, folder: str) -> DataFrame:
