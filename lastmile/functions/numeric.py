@@ -47,6 +47,12 @@ def exact_mean(col: Column, places: int = 2, precision: int = 10) -> Column:
     return (rounded.cast("decimal(38,0)") / F.lit(scale)).cast(f"decimal({precision},{places})")
 
 
+def mean_of_sum(total: Column, n: Column, places: int = 2, precision: int = 10) -> Column:
+    """Exact mean of whole numbers from their sum and count, rounded half away from zero; NULL for none."""
+    units = _half_up_div(total.cast("decimal(38,0)") * 10 ** places, F.when(n > 0, n.cast("decimal(38,0)")))
+    return (units.cast("decimal(38,0)") / F.lit(10 ** places)).cast(f"decimal({precision},{places})")
+
+
 def exact_sum(col: Column, precision: int = 20, places: int = 2) -> Column:
     """Aggregate: exact decimal sum cast to ``decimal(precision, places)``."""
     return F.sum(col.cast(f"decimal(38,{places})")).cast(f"decimal({precision},{places})")

@@ -23,7 +23,9 @@ from lastmile.operators import kpis as kp
 from lastmile.operators import quality as qa
 from lastmile.operators import reports as rp
 from lastmile.operators import views as vw
+from lastmile.operators import name_matches, usage, validity
 from lastmile.operators.keys import first_positions, max_key
+from lastmile.plans import restatement
 from lastmile.plans.etl import run_etl
 from lastmile.plans.warehouse import Warehouse
 from lastmile.session import run_folder
@@ -200,6 +202,18 @@ def vehicle_cost_per_km(spark: SparkSession, root: str) -> DataFrame:
     return rp.vehicle_cost_per_km(*_tables(spark, root, "vehicles", "trips", "routes", "maintenance"))
 
 
+def vehicle_time_in_use(spark: SparkSession, root: str) -> DataFrame:
+    return usage.vehicle_time_in_use(*_tables(spark, root, "vehicles", "trips"))
+
+
+def vehicle_empty_kilometres(spark: SparkSession, root: str) -> DataFrame:
+    return usage.vehicle_empty_kilometres(*_tables(spark, root, "vehicles", "trips", "routes", "city_distances"))
+
+
+def unregistered_customer_matches(spark: SparkSession, root: str) -> DataFrame:
+    return name_matches.unregistered_customer_matches(*_tables(spark, root, "customers", "deliveries", "legacy_deliveries"))
+
+
 def double_booked_trips(spark: SparkSession, root: str) -> DataFrame:
     return bookings.double_booked_trips(read_source(spark, root, "trips"))
 
@@ -356,6 +370,53 @@ def fact_correction_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select("delivery_id", *corrections.CHANGED, "update_id", "updated_at")
 
 
+def facts_by_vehicle_version(spark: SparkSession, root: str) -> DataFrame:
+    """Write ``dim_vehicle`` with a version for each service, and link every fact to the one valid at departure."""
+    wh, _ = _single_batch_load(spark, root, "facts_by_vehicle_version")
+    vehicles, maintenance, trips = _tables(spark, root, "vehicles", "maintenance", "trips")
+    path = run_folder(spark, "facts_by_vehicle_version") + "/dim_vehicle"
+    validity.service_versions(vehicles, maintenance).write.parquet(path)
+    return validity.facts_by_vehicle_version(wh.read("fact_deliveries"), trips, spark.read.parquet(path))
+
+
+def _updates_between(updates: DataFrame, times: list[dt.date]) -> list[DataFrame]:
+    """Updates before the first time, those from each time to the next, and all from the last time on."""
+    marks = [None, *times, None]
+    return [updates.where(F.lit(True) if start is None else F.col("updated_at") >= F.lit(start))
+            .where(F.lit(True) if end is None else F.col("updated_at") < F.lit(end)) for start, end in zip(marks, marks[1:])]
+
+
+def fact_history_retention(spark: SparkSession, root: str, first_load: dt.date = dt.date(2025, 11, 3), loads: int = 11,
+                           days_between: int = 7, keep_days: int = 30) -> DataFrame:
+    """Correct the facts in weekly loads, give up states older than ``keep_days``, and count facts in the others."""
+    wh, _ = _single_batch_load(spark, root, "fact_history_retention")
+    updates, deliveries = _tables(spark, root, "delivery_updates", "deliveries")
+    table = restatement.corrected_table(spark, run_folder(spark, "fact_history_retention") + "/facts", wh.read("fact_deliveries"))
+    dates = [first_load + dt.timedelta(days_between * i) for i in range(loads)]
+    for number, part in enumerate(_updates_between(updates, dates[:-1]), 1):
+        restatement.apply_updates(table, number, part, deliveries)
+    since = dates[-1] - dt.timedelta(keep_days)
+    # A state was in use until the next load, so the last one before the limit is needed too.
+    table.keep_since(max([n for n, day in enumerate(dates, 1) if day <= since], default=1))
+    figures = restatement.version_figures(table, table.versions())
+    days = spark.createDataFrame(list(enumerate(dates, 1)), "version int, load_date date")
+    return days.join(figures, "version", "left").select("load_date", F.col("facts").isNotNull().alias("is_readable"), "facts", "delivered", "late")
+
+
+def daily_performance_restatement(spark: SparkSession, root: str,
+                                  times: tuple[dt.date, ...] = (dt.date(2025, 12, 1), dt.date(2026, 1, 1))) -> DataFrame:
+    """Keep the stored daily report up to date while corrections come in parts, cut at ``times``."""
+    wh, _ = _single_batch_load(spark, root, "daily_performance_restatement")
+    updates, deliveries = _tables(spark, root, "delivery_updates", "deliveries")
+    out = run_folder(spark, "daily_performance_restatement")
+    table = restatement.corrected_table(spark, out + "/facts", wh.read("fact_deliveries"))
+    restatement.add_to_report(table, out + "/report", 0)
+    for number, part in enumerate(_updates_between(updates, list(times)), 1):
+        restatement.apply_updates(table, number, part, deliveries)
+        restatement.add_to_report(table, out + "/report", number)
+    return restatement.restated_days(spark.read.parquet(out + "/report"))
+
+
 def sales_view(spark: SparkSession, root: str) -> DataFrame:
     wh, _ = _single_batch_load(spark, root, "sales_view")
     return vw.sales_view(wh.read("fact_deliveries"), wh.read("dim_date"), wh.read("dim_customer"))
@@ -450,6 +511,15 @@ def stream_scan_validation(spark: SparkSession, root: str) -> DataFrame:
     return sc.read_scan_status(spark, out + "/accepted", out + "/quarantine")
 
 
+def delivery_scan_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Stream deliveries and scans together, and say for each delivery whether its scan agrees."""
+    from lastmile.streaming import reconciliation as rc
+    out = run_folder(spark, "delivery_scan_reconciliation")
+    rc.run_reconciliation(spark, table_files(spark, root, "deliveries"), table_files(spark, root, "delivery_landing"),
+                          out + "/changes", out + "/checkpoint")
+    return rc.read_reconciliation(spark, out + "/changes")
+
+
 # ------------------------------------------------------------------ synthesis
 
 def weighted_assign(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from lastmile import jobs
-from lastmile.plans import etl
+from lastmile.operators import name_matches, usage, validity
+from lastmile.plans import etl, restatement
 from lastmile.operators import bookings, corrections, customers, legacy
 from lastmile.operators import dimensions, facts, kpis, quality, reports, synthesis, views
 from lastmile.sources import layout
@@ -14,6 +15,14 @@ from tests.compare import assert_same_rows, duck
 
 # (query, reference SQL, columns left out of the comparison, result order matters)
 CASES = {
+    "vehicle_time_in_use": (jobs.vehicle_time_in_use, usage.VEHICLE_TIME_IN_USE_SQL, (), False),
+    "vehicle_empty_kilometres": (jobs.vehicle_empty_kilometres, usage.VEHICLE_EMPTY_KILOMETRES_SQL, (), False),
+    "unregistered_customer_matches": (jobs.unregistered_customer_matches, name_matches.UNREGISTERED_CUSTOMER_MATCHES_SQL,
+                                      (), False),
+    "facts_by_vehicle_version": (jobs.facts_by_vehicle_version, validity.FACTS_BY_VEHICLE_VERSION_SQL, ("vehicle_key",), False),
+    "daily_performance_restatement": (jobs.daily_performance_restatement, restatement.DAILY_PERFORMANCE_RESTATEMENT_SQL,
+                                      (), False),
+    "fact_history_retention": (jobs.fact_history_retention, restatement.FACT_HISTORY_RETENTION_SQL, (), False),
     "vehicle_cost_per_km": (jobs.vehicle_cost_per_km, reports.VEHICLE_COST_PER_KM_SQL, (), False),
     "double_booked_trips": (jobs.double_booked_trips, bookings.DOUBLE_BOOKED_TRIPS_SQL, (), False),
     "legacy_delivery_import": (jobs.legacy_delivery_import, legacy.LEGACY_DELIVERIES_SQL, (), False),
