@@ -111,7 +111,7 @@ def test_profile_stays_within_its_bounds(spark, odd):
         known, distinct = [v for v in values if v is not None], len({t for t in texts if t is not None})
         assert (r.row_count, r.null_count) == (len(values), len(values) - len(known))
         assert abs(r.distinct_count - distinct) <= max(2, 0.05 * distinct), r
-        most = max((texts.count(t) for t in random.Random(1).sample(texts, 50) if t is not None), default=0) if known else 0
+        most = max((texts.count(t) for t in set(texts[:50]) if t is not None), default=0) if known else 0
         assert not known or texts.count(r.common_value) >= most - 0.01 * len(texts), r
         if known and r.p50 is not None:
             as_text = dict(zip(texts, values))
