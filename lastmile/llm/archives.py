@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from lastmile.llm import zip_reader
 from lastmile.llm.tables import staged
 
+READ_TASKS, STEP_BYTES = 10_000, 1 << 16
 RECORDS = "archive/data.warc.gz"
 INDEX = "indexes/ranges.txt"
 LEAST_SHARED = 100
@@ -116,6 +117,18 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                   .mapInArrow(_archive_writer(folder, date), "path string"), "archives")
 
 
+def next_member(data: bytes, at: int) -> tuple[bytes, int]:
+    """Content of the gzip member at a place in ``data``, and where it ends."""
+    member, parts = zlib.decompressobj(31), []
+    while not member.eof:
+        if at >= len(data):
+            raise ValueError("a record ends too early")
+        piece = data[at:at + STEP_BYTES]
+        parts.append(member.decompress(piece))
+        at += len(piece) - len(member.unused_data)
+    return b"".join(parts), at
+
+
 def read_archives(archives: DataFrame, folder: str, with_payload: bool = False) -> DataFrame:
     """Read every record of the archives whose paths are in ``archives``, all in ``folder``.
 
@@ -147,13 +160,12 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = False)
         for part in (row for batch in batches for row in batch.to_pylist()):
             with store.open_input_file(part["path"]) as file:
                 data = file.read_at(part["end"] - part["start"], part["start"])
-            records = []
-            while data:
-                member = zlib.decompressobj(31)
-                record = parse_record(member.decompress(data))
+            records, at = [], 0
+            while at < len(data):
+                content, at = next_member(data, at)
+                record = parse_record(content)
                 records.append({name: record[name] for name in names})
-                data = member.unused_data
             yield pa.RecordBatch.from_pylist(records, schema=arrow)
 
-    ranges = archives.mapInArrow(locate, "path string, start long, end long")
-    return ranges.repartition("path", "start").mapInArrow(load, schema)
+    ranges = staged(archives.mapInArrow(locate, "path string, start long, end long"), "archive_ranges")
+    return ranges.repartition(max(1, min(ranges.count(), READ_TASKS)), "path", "start").mapInArrow(load, schema)

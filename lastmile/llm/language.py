@@ -29,13 +29,12 @@ FAMILIES = {
 }
 PAIR_TERMS = 512
 TRIPLE_TERMS = 1536
-LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letter_vector(text: str | None) -> np.ndarray:
     """Unit vector of a whole text's letter sequences; all zero without letters."""
-    if not text or not LETTER.search(text):
+    if not text or not any(map(str.isalpha, text)):
         return np.zeros(PAIR_TERMS + TRIPLE_TERMS, np.float32)
     points = code_points(f" {NOT_LETTERS.sub(' ', text.lower()).strip()} ")
     counts = np.sqrt(np.concatenate((gram_counts(points, 2, PAIR_TERMS), gram_counts(points, 3, TRIPLE_TERMS))))

@@ -57,6 +57,7 @@ PRIVATE_IP = r"^(0|10|127|192\.168|169\.254)\."
 SPEAKS_FOR = (r"(?i)(mail|contact|phone|tel|call|fon|mobile|card|visa|iban|host|ip|pass|password|passwd|pwd|"
               r"token|secret|key|credential|kennwort|passwort|contraseña|ssn)[\s\"':=(]{0,6}$")
 SPEAKS_AGAINST = r"(?i)(isbn|issn|doi|version|page|figure|table|chapter|commit|order|part)[\s\"':=#(]{0,6}$"
+GROUP = 200  # spans gathered at once
 LABELERS = ["shape", "known", "context"]
 #: Votes expected of a labeler on spans that are personal, as a number of observations each.
 EXPECTED = {1: 12, 0: 7, -1: 1}
@@ -68,16 +69,11 @@ def _spans(text: Column, kind: str, present: Column) -> Column:
     pattern = F.lit(PATTERNS[kind])
     values = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.split(text, PATTERNS[kind], -1)  # gaps lie between matches, so lengths give positions
-    placed = F.aggregate(
-        F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda v, g: F.struct(v.alias("value"), g.alias("gap"))),
-        F.struct(F.lit(0).alias("end"), F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string>>)").alias("found")),
-        lambda done, x: F.struct(
-            (done.end + F.length(x.gap) + F.length(x.value)).alias("end"),
-            F.array_append(done.found, F.struct(
-                (done.end + F.length(x.gap)).alias("start"),
-                (done.end + F.length(x.gap) + F.length(x.value)).alias("end"),
-                x["value"].alias("value"), F.right(x.gap, F.lit(CONTEXT_CHARS)).alias("before"))).alias("found")),
-        lambda done: done.found)
+    pairs = F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
+    placed = _carried(pairs, F.lit(0), "struct<start:int,end:int,value:string,before:string>", lambda end, x: F.struct(
+        (end + F.length(x.gap) + F.length(x["value"])).alias("state"), F.struct(
+            (end + F.length(x.gap)).alias("start"), (end + F.length(x.gap) + F.length(x["value"])).alias("end"),
+            x["value"].alias("value"), F.right(x.gap, F.lit(CONTEXT_CHARS)).alias("before")).alias("result")))
     checks = {
         "ip": lambda s: s["value"].rlike(IP_PARTS),
         "card": lambda s: F.call_function("luhn_check", F.regexp_replace(s["value"], "[ -]", "")),
@@ -194,6 +190,62 @@ def _accepted(weights: list[float]):
     return accept
 
 
+def _proposed(span: Column) -> Column:
+    return span.kind >= len(BASE_KINDS)
+
+
+def _places(spans: Column) -> Column:
+    """Start, kind and end of spans, in this order."""
+    return F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end"))))
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once, however often or in whatever loop it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _carried(items: Column, state: Column, result: str, step) -> Column:
+    """Results of going through ``items`` with a state; ``step(state, item)`` gives a struct (state, result).
+
+    Results are gathered in groups, as adding to a list copies it.
+    """
+    none = F.expr(f"cast(array() as array<{result}>)")
+    groups = _once(items, lambda found: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(found) / GROUP).cast("int")), lambda i: F.slice(found, i * GROUP + 1, GROUP)))
+
+    def joined(done: Column, new: Column, add) -> Column:
+        return _once(new, lambda n: F.struct(n.state.alias("state"), add(done.found, n).alias("found")))
+
+    def in_group(done: Column, group: Column) -> Column:
+        inner = F.aggregate(group, F.struct(done.state.alias("state"), none.alias("found")),
+                            lambda d, item: joined(d, step(d.state, item), lambda found, n: F.array_append(found, n.result)))
+        return joined(done, inner, lambda found, n: F.array_append(found, n.found))
+
+    empty = F.expr(f"cast(array() as array<array<{result}>>)")
+    return F.flatten(F.aggregate(groups, F.struct(state.alias("state"), empty.alias("found")), in_group).found)
+
+
+def _without_overlaps(spans: Column) -> Column:
+    """Leave out proposed spans that touch a fixed one or lie within one of an earlier kind.
+
+    The spans are gone through twice in order of place: backwards for the start
+    of the next fixed span, then forwards for the furthest end of each kind.
+    """
+    ahead = _carried(F.reverse(_places(spans)), F.lit(1 << 30), "struct<start:int,kind:int,end:int,next:int>", lambda start, s: F.struct(
+        F.when(_proposed(s), start).otherwise(s.start).alias("state"),
+        F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end"), start.alias("next")).alias("result")))
+
+    def judge(ends: Column, s: Column) -> Column:
+        touches = (s.next < s.end) | (F.array_max(F.slice(ends, 1, len(BASE_KINDS))) > s.start)
+        inside = F.array_max(F.slice(ends, 1, s.kind)) >= s.end
+        moved = F.transform(ends, lambda end, kind: F.when(kind == s.kind, F.greatest(end, s.end)).otherwise(end))
+        return F.struct(moved.alias("state"), F.struct(
+            s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end"), (~_proposed(s) | ~(touches | inside)).alias("free")).alias("result"))
+
+    judged = _carried(F.reverse(ahead), F.array_repeat(F.lit(-1), len(KINDS)), "struct<start:int,kind:int,end:int,free:boolean>", judge)
+    return _places(F.filter(judged, lambda s: s.free))
+
+
 def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Return ``(row, spans)`` for every row: its ``keep`` columns and the personal data in ``text``.
 
@@ -204,14 +256,9 @@ def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
     their own result.
     """
     candidates = staged(candidate_spans(docs, keep), "personal_data")
-    chosen = F.filter("spans", _accepted(fit(candidates)))
-    fixed = F.filter(chosen, lambda s: s.kind < len(BASE_KINDS))
-    free = F.filter(chosen, lambda s: (s.kind < len(BASE_KINDS)) | ~F.exists(
-        fixed, lambda b: (b.start < s.end) & (s.start < b.end)) & ~F.exists(
-        chosen, lambda b: (b.kind < s.kind) & (b.start <= s.start) & (s.end <= b.end)))
-    bare = F.transform(free, lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end")))
-    return candidates.select("row", F.when(F.size("spans") > 0, F.array_sort(bare)).otherwise(
-        F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")).alias("spans"))
+    chosen = candidates.select("row", F.filter("spans", _accepted(fit(candidates))).alias("spans"))
+    return chosen.select("row", F.when(F.exists("spans", _proposed), _without_overlaps(F.col("spans")))
+                         .otherwise(_places(F.col("spans"))).alias("spans"))
 
 
 def of_kind(spans: Column, name: str) -> Column:

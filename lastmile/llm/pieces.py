@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from heapq import heapify, heappop, heappush
 from itertools import chain, repeat
 
@@ -26,14 +27,14 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from lastmile.llm.grams import code_points
+from lastmile.llm.grams import code_points, gathered
 
 SPACE = "▁"  # stands for a space inside pieces
 NO_MERGE = 1 << 30
 STEP = np.uint64(0x9E3779B97F4A7C15)  # an odd number that sets draws far apart
 SYMBOLS = 1 << 21  # more than there are code points and pieces together
 LONG_WORD = 22  # such a word has at most 63 candidates: each merge brings up two new ones at most
-CACHED_CUTS = 400_000
+CACHED_CUTS, CACHED_IDS = 400_000, 1 << 24
 TEXTS_AT_ONCE = 500
 
 
@@ -56,16 +57,18 @@ class PieceCodec:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.size = processor.get_piece_size()
         self.ids: dict[str, int] = {}
-        self.raw = [b""] * self.size
+        raw = [b""] * self.size
         self.bytes = [0] * 256
         for i in range(self.size):
             piece = processor.id_to_piece(i)
             if processor.is_byte(i):
                 self.bytes[int(piece[3:5], 16)] = i
-                self.raw[i] = bytes([int(piece[3:5], 16)])
+                raw[i] = bytes([int(piece[3:5], 16)])
             elif not (processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i)):
                 self.ids[piece] = i
-                self.raw[i] = piece.replace(SPACE, " ").encode()
+                raw[i] = piece.replace(SPACE, " ").encode()
+        # The bytes of all pieces in one array, and where each piece ends.
+        self.raw, self.raw_ends = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
         scores = {piece: processor.get_score(i) for piece, i in self.ids.items()}
         order = {score: i for i, score in enumerate(sorted(set(scores.values()), reverse=True))}
         self.ranks = {piece: order[score] for piece, score in scores.items()}
@@ -88,7 +91,7 @@ class PieceCodec:
 
     def _forget(self) -> None:
         """Start the lookup afresh. Its first cut stands for a literal U+2581, which goes into byte pieces."""
-        self.cuts = [tuple(self.bytes[b] for b in SPACE.encode())]
+        self.flat, self.ends = array("i", [self.bytes[b] for b in SPACE.encode()]), array("q", [0, 3])  # ids of all cuts
         self.origins, self.steps = [("", 0)], bytearray(1)  # word and skips of each cut; its number of candidates
         self.whole = {"": 0}  # words to their cuts without a skip
         self.further: dict[int, int] = {}  # a cut and the next skip, as one number, to the cut with that skip
@@ -96,13 +99,17 @@ class PieceCodec:
     def _symbol(self, text: str) -> int | None:
         return int(self.chars[ord(text)]) if len(text) == 1 else self.ids.get(text)
 
-    def _pieces(self, symbols: list[int]) -> tuple[int, ...]:
-        """Symbols as piece ids; characters without a piece become bytes."""
-        if not symbols or max(symbols) < self.size:
-            return tuple(symbols)
-        return tuple(chain.from_iterable(
-            (s,) if s < self.size else [self.bytes[b] for b in chr(s - self.size).encode("utf-8", "surrogatepass")]
-            for s in symbols))
+    def _pieces(self, symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols as piece ids, and where each word ends; characters without a piece become bytes."""
+        odd = symbols >= self.size
+        if not odd.any():
+            return symbols, ends
+        written = [[self.bytes[b] for b in chr(s - self.size).encode("utf-8", "surrogatepass")] for s in symbols[odd].tolist()]
+        sizes = np.ones(len(symbols), dtype=np.int64)
+        sizes[odd] = [len(ids) for ids in written]
+        ids = np.repeat(symbols, sizes)
+        ids[np.repeat(odd, sizes)] = [*chain.from_iterable(written)]
+        return ids, np.concatenate(([0], np.cumsum(sizes)))[ends]
 
     def _candidates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and result of merging each pair of symbols."""
@@ -111,8 +118,8 @@ class PieceCodec:
         rank, merged = self.merges[at].T
         return np.where(self.pairs[at] == wanted, rank, NO_MERGE), merged
 
-    def merge_words(self, words: list[str], skips: list[int]) -> list[tuple[tuple[int, ...], int]]:
-        """Pieces of each word, and how many candidates came up.
+    def merge_words(self, words: list[str], skips: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces of all words in one array, where each word ends, and how many candidates came up.
 
         In every step each word's best candidate is merged, or skipped if the
         step's bit is set in the word's ``skips`` (64 bits).
@@ -151,13 +158,11 @@ class PieceCodec:
             near = near[owner[near] == owner[near + 1]]
             rank[near], merged[near] = self._candidates(symbols[near], symbols[near + 1])
         owner, symbols = (np.concatenate(part) for part in zip(*done)) if done else (np.zeros(0, int),) * 2
-        flat = symbols[np.argsort(owner, kind="stable")].tolist()
-        ends = np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
-        pieces = tuple if not flat or max(flat) < self.size else self._pieces
-        return [(pieces(flat[a:b]), n) for a, b, n in zip([0, *ends], ends, steps.tolist())]
+        ids, ends = self._pieces(symbols[np.argsort(owner, kind="stable")], np.cumsum(np.bincount(owner, minlength=len(words))))
+        return ids, ends, steps
 
-    def merge_long(self, word: str, skips: int) -> tuple[tuple[int, ...], int]:
-        """The same for one word and any number of bits, with a heap for its agenda, as suits texts without spaces."""
+    def merge_long(self, word: str, skips: int) -> np.ndarray:
+        """The pieces of one word with any number of bits, by a heap for its agenda, as suits texts without spaces."""
         skip, step = skips.to_bytes(3 * len(word) // 8 + 9, "little"), 0
         rank, size, symbols = self.ranks.get, len(word), list(word)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
@@ -178,18 +183,26 @@ class PieceCodec:
             if left:
                 other = before[left]
                 heappush(agenda, (rank(symbols[other] + a + b, NO_MERGE), other, left, symbols[other], a + b))
-        return self._pieces([self._symbol(s) for s in symbols if s]), step
+        found = np.array([self._symbol(s) for s in symbols if s], dtype=np.int64)
+        return self._pieces(found, np.array([len(found)]))[0]
 
     def _add(self, words: list[str], skips: list[int]) -> range:
-        """Add cuts to the lookup; returns their numbers."""
-        first = len(self.cuts)
-        found = self.merge_words([w if len(w) <= LONG_WORD else "" for w in words], skips)
-        for i in [i for i, w in enumerate(words) if len(w) > LONG_WORD]:
-            found[i] = self.merge_long(words[i], skips[i])
-        self.cuts += [cut for cut, _ in found]
-        self.steps += bytes([min(n, 255) for _, n in found])
+        """Add cuts of short words to the lookup; returns their numbers."""
+        first = len(self.steps)
+        ids, ends, steps = self.merge_words(words, skips)
+        self.ends.frombytes((ends + len(self.flat)).astype(np.int64).tobytes())
+        self.flat.frombytes(ids.astype(np.int32).tobytes())
+        self.steps += np.minimum(steps, 255).astype(np.uint8).tobytes()
         self.origins += zip(words, skips)
-        return range(first, len(self.cuts))
+        return range(first, len(self.steps))
+
+    def _add_long(self, word: str, skips: int) -> int:
+        """Add the cut of a long word, which further skips can't change."""
+        self.flat.frombytes(self.merge_long(word, skips).astype(np.int32).tobytes())
+        self.ends.append(len(self.flat))
+        self.steps.append(0)
+        self.origins.append(("", 0))
+        return len(self.steps) - 1
 
     def _next_skips(self, draws: np.ndarray) -> np.ndarray:
         """How many candidates are merged before the next skip."""
@@ -224,7 +237,7 @@ class PieceCodec:
 
     def encode(self, texts: list[str], keys: list[int] | None = None) -> list[np.ndarray]:
         """Piece ids of whole texts; the draws for each word follow from its text's key and its position."""
-        if len(self.cuts) > CACHED_CUTS:
+        if len(self.steps) > CACHED_CUTS or len(self.flat) > CACHED_IDS:
             self._forget()
         words, ends = [], []
         for text in texts:
@@ -233,27 +246,26 @@ class PieceCodec:
                 part = part.replace(" ", SPACE)
                 words += ["", *self.word.findall(part)] if k else self.word.findall(SPACE + part)
             ends.append(len(words))
-        # With dropout hardly two long words are cut alike, so they are not looked up.
-        new = [w for w in set(words) - self.whole.keys() if not self.dropout or len(w) <= LONG_WORD]
+        unknown = set(words) - self.whole.keys()
+        new = [w for w in unknown if len(w) <= LONG_WORD]
         self.whole.update(zip(new, self._add(new, [0] * len(new))))
+        if not self.dropout:  # with it hardly two long words are cut alike, so they are not looked up
+            self.whole.update((w, self._add_long(w, 0)) for w in unknown if len(w) > LONG_WORD)
         cuts = np.fromiter(map(self.whole.get, words, repeat(0)), dtype=np.int64, count=len(words))
-        long: dict[int, tuple[int, ...]] = {}
         if self.dropout:
             starts, sizes = [0, *ends[:-1]], np.diff([0, *ends])
             of_text = mixed(np.array(keys or [0] * len(texts), dtype=np.int64).view(np.uint64) ^ mixed(np.array([self.seed], dtype=np.uint64)))
             position = np.arange(len(words)) - np.repeat(starts[:len(texts)], sizes)
             draws = mixed(np.repeat(of_text, sizes) + position.astype(np.uint64))
-            long = {i: self.merge_long(words[i], self._long_skips(words[i], draws[i]))[0]
-                    for i in np.flatnonzero(cuts == 0).tolist() if words[i]}
+            long = [i for i in np.flatnonzero(cuts == 0).tolist() if words[i]]
             cuts = self._drop(cuts, draws)
-        found = list(map(self.cuts.__getitem__, cuts.tolist()))
-        for i, cut in long.items():
-            found[i] = cut
-        return [np.fromiter(chain.from_iterable(found[a:b]), dtype=np.int32) for a, b in zip([0, *ends], ends)]
+            cuts[long] = [self._add_long(words[i], self._long_skips(words[i], draws[i])) for i in long]
+        ids, done = gathered(np.frombuffer(self.flat, dtype=np.int32), np.frombuffer(self.ends, dtype=np.int64), cuts)
+        return np.split(ids, done[ends[:-1]]) if texts else []
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded, without the space put before its first word."""
-        return b"".join(map(self.raw.__getitem__, ids.tolist()))[1:].decode("utf-8", "surrogatepass")
+        return gathered(self.raw, self.raw_ends, ids)[0].tobytes()[1:].decode("utf-8", "surrogatepass")
 
 
 def load_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:

@@ -93,17 +93,33 @@ def _ratio(name: str) -> Column:
     return F.coalesce(F.col(top) / F.nullif(F.col(bottom), F.lit(0)), F.lit(0.0))
 
 
-def choose_cutoffs(good: DataFrame, stratum: str, risk: float, confidence: float) -> list[tuple[str, list[float | None]]]:
-    """For each stratum with enough good documents, a cutoff (or None) for each rule."""
-    least = math.log(1 / (1 - confidence)) / -math.log1p(-risk / len(RATIOS))
+def choose_cutoffs(good: DataFrame, stratum: str, risk: float, confidence: float) -> dict[str | None, list[float | None]]:
+    """A cutoff (or None) for each rule in each stratum with enough good documents, and in a pool of all others.
+
+    The pool, under None, takes the smallest strata and the documents without
+    one. If they are too few, the next larger strata join them. Nothing comes
+    back if even all good documents are too few.
+    """
     over = [F.sum((_ratio(name) > cut).cast("long")).alias(f"{name}_{i}")
             for name in RATIOS for i, cut in enumerate(CUTOFFS)]
-    counts = (good.where(F.col(stratum).isNotNull()).groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), *over)
-              .where(F.col("n") >= least).collect())
+    counts = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), *over).collect()
+    # The level allows for every cutoff tried in every stratum; fewer documents could not meet it even without a rejection.
     level = (1 - confidence) / max(1, len(counts) * len(RATIOS) * len(CUTOFFS))
-    return [(row[stratum], [next((cut for i, cut in enumerate(CUTOFFS)
-                                  if tail_below(row[f"{name}_{i}"], row["n"], risk / len(RATIOS)) <= level), None)
-                            for name in RATIOS]) for row in counts]
+    least = math.log(level) / math.log1p(-risk / len(RATIOS))
+    groups, pool = {}, None
+    for row in sorted(counts, key=lambda r: (r[stratum] is not None, r["n"], r[stratum] or "")):
+        numbers = [*row][1:]
+        if pool is None or row[stratum] is None or row["n"] < least or pool[0] < least:
+            pool = numbers if pool is None else [a + b for a, b in zip(pool, numbers)]
+        else:
+            groups[row[stratum]] = numbers
+    if pool is None or pool[0] < least:
+        return {}
+    groups[None] = pool
+    size = len(CUTOFFS)
+    return {group: [next((cut for cut, rejected in zip(CUTOFFS, numbers[1 + r * size:1 + (r + 1) * size])
+                          if tail_below(rejected, numbers[0], risk / len(RATIOS)) <= level), None) for r in range(len(RATIOS))]
+            for group, numbers in groups.items()}
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, risk: float = 0.02, confidence: float = 0.95) -> DataFrame:
@@ -112,17 +128,20 @@ def apply_rules(docs: DataFrame, labels: DataFrame, risk: float = 0.02, confiden
     Returns ``doc_id``, ``lang``, the counts in ``STATS``, ``base_failed``
     (under 20 words, or over 30 % of them in repeated windows) and ``kept``.
     ``labels`` has ``doc_id`` and ``quality``; documents with quality 1 guard
-    the cutoffs. Null and empty texts fail; documents whose language is null or
-    has no cutoffs are judged by the base alone; repeated rows each get a row.
+    the cutoffs. Each language has its own, as far as it has enough of them; the
+    others and documents without a language share theirs, and the limit on
+    false rejections holds for them together. With too few labels altogether
+    only the base counts. Null and empty texts fail; repeated rows each get a row.
     """
     rows = staged(docs.select("doc_id", "lang", stats_column(F.col("text")).alias("stats"))
                   .select("doc_id", "lang", "stats.*"), "text_stats")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
     chosen = choose_cutoffs(rows.where(~failed).join(good, "doc_id", "left_semi"), "lang", risk, confidence)
-    # One row for each language with hundreds of labelled documents.
-    limits = docs.sparkSession.createDataFrame([(lang, *cuts) for lang, cuts in chosen],
+    # One row for each language with hundreds of labelled documents, and one for all others.
+    limits = docs.sparkSession.createDataFrame([(lang, *cuts) for lang, cuts in chosen.items()],
                                                "_lang string, " + ", ".join(f"_{name} double" for name in RATIOS))
+    own = F.when(F.col("lang").isin([lang for lang in chosen if lang is not None]), F.col("lang"))
     within = reduce(lambda a, b: a & b, [F.coalesce(_ratio(name) <= F.col(f"_{name}"), F.lit(True)) for name in RATIOS])
-    return (rows.join(F.broadcast(limits), F.col("lang") == F.col("_lang"), "left")
+    return (rows.join(F.broadcast(limits), own.eqNullSafe(F.col("_lang")), "left")
             .select("doc_id", "lang", *STATS, failed.alias("base_failed"), (~failed & within).alias("kept")))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lastmile.llm.grams import gathered
 from lastmile.llm.tables import staged
 from lastmile.llm.wavelets import WaveletFile, pack
 
@@ -44,13 +45,6 @@ PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARS = {b: chr(b) for b in PRINTED} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - PRINTED))}
 
 
-def gathered(flat: np.ndarray, ends: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists with the numbers ``at``, one after the other, and where each ends; list i is ``flat[ends[i]:ends[i + 1]]``."""
-    sizes = ends[at + 1] - ends[at]
-    done = np.concatenate(([0], np.cumsum(sizes)))
-    return flat[np.repeat(ends[at] - done[:-1], sizes) + np.arange(done[-1])], done
-
-
 class Numbered:
     """Ids of strings seen before, in one array."""
 

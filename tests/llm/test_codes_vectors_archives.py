@@ -25,6 +25,12 @@ def model():
     return pieces.load_model()
 
 
+def cut(codec, words, skips):
+    """Each word's pieces under the given skips."""
+    ids, ends, _ = codec.merge_words(words, skips)
+    return [tuple(part.tolist()) for part in np.split(ids, ends[:-1])]
+
+
 def test_codes_equal_the_model_and_decode_losslessly(model):
     plain, varied = pieces.PieceCodec(model), pieces.PieceCodec(model, dropout=0.3, seed=5)
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -36,26 +42,26 @@ def test_codes_equal_the_model_and_decode_losslessly(model):
     assert [varied.decode(ids) for ids in first] == TEXTS
     assert first[3].tolist() != plain.encode(TEXTS)[3].tolist()
     words = ["▁another", "thousands", "x", "▁▁b", "日本"]
-    assert varied.merge_words(words, [9] * 5) == [varied.merge_long(w, 9) for w in words]
+    assert cut(varied, words, [9] * 5) == [tuple(varied.merge_long(w, 9).tolist()) for w in words]
 
 
 def test_every_occurrence_of_a_word_is_cut_anew(model):
     codec, word = pieces.PieceCodec(model, dropout=0.1, seed=5), "▁another"
-    whole, _ = codec.merge_words([word], [0])[0]
+    whole = cut(codec, [word], [0])[0]
 
     def cuts(key):
         ids, found = codec.encode([" ".join(["another"] * 4000)], [key])[0].tolist(), [[]]
         for i in ids:
-            if codec.raw[i].startswith(b" ") and found[-1]:
+            if codec.raw[codec.raw_ends[i]] == ord(" ") and found[-1]:
                 found.append([])
             found[-1].append(i)
-        return [tuple(cut) for cut in found]
+        return [tuple(ids) for ids in found]
 
     first, other = cuts(1), cuts(2)
     assert len(first) == 4000 and len(set(first)) > 5 and first != other
     bits = np.packbits(np.random.default_rng(4).random((4000, 64)) < 0.1, axis=1).view(np.uint64).ravel().tolist()
-    free = [cut for cut, _ in codec.merge_words([word] * 4000, bits)]
-    assert all(abs(first.count(cut) - free.count(cut)) < 150 for cut in {*first, *free})
+    free = cut(codec, [word] * 4000, bits)
+    assert all(abs(first.count(ids) - free.count(ids)) < 150 for ids in {*first, *free})
     assert first.count(whole) < 3500
     long = codec.encode(["thousands" * 5 + " " + "thousands" * 5])[0].tolist()
     assert codec.decode(np.array(long)) == "thousands" * 5 + " " + "thousands" * 5

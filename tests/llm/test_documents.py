@@ -211,3 +211,24 @@ def test_rule_statistics_and_risk(spark):
     kept = {r.doc_id: r.kept for r in rules.apply_rules(docs, labels).collect()}
     assert all(kept[i] for i in range(3000)) and not any(kept[i] for i in range(3000, 3050))
     assert not kept[3050] and rules.apply_rules(docs.limit(0), labels).count() == 0
+
+
+def test_personal_data_keeps_pace_with_many_numbers_in_one_text(spark):
+    # Made-up phone numbers; every proposed one must come back once, in order.
+    numbers = [f"555 {i % 900 + 100} {i % 9000 + 1000}" for i in range(3000)]
+    found = personal_data.find_personal_data(table(spark, ["Call " + ", ".join(numbers) + " or mail a@b.co"]), ["doc_id"]).first().spans
+    assert [s.start for s in found] == sorted(s.start for s in found)
+    assert len(found) in (1, 3001)  # the classifier judges all numbers alike
+
+
+def test_small_languages_share_cutoffs(spark):
+    columns = sorted({c for pair in rules.RATIOS.values() for c in pair})
+    langs = ["en"] * 5000 + ["fr"] * 1500 + ["de"] * 1500 + [None] * 100
+    rows = spark.createDataFrame([(lang, *[100 if c == "n_words" else 1 for c in columns]) for lang in langs],
+                                 "lang string, " + ", ".join(f"{c} long" for c in columns))
+    assert set(rules.choose_cutoffs(rows, "lang", 0.02, 0.95)) == {"en", None}
+    assert rules.choose_cutoffs(rows.limit(50), "lang", 0.02, 0.95) == {}
+
+
+def test_number_forms_are_not_letters():
+    assert not language.letter_vector("½² ① 12").any() and language.letter_vector("½ a").any()
