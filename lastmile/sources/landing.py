@@ -23,7 +23,12 @@ NUMBER_PATTERN = r"^\s*[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?\s*$"
 
 
 def land_raw(rows: DataFrame) -> DataFrame:
-    """(load_id, raw_data, load_timestamp) plus the parsed ``VARIANT`` (NULL when invalid)."""
+    """(load_id, raw_data, load_timestamp) plus the parsed ``VARIANT`` (NULL when invalid).
+
+    An object may repeat a field name, of which the last value counts. The
+    session's setting for this is turned on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return rows.select("load_id", "raw_data", "load_timestamp",
                        F.try_parse_json("raw_data").alias("raw_variant"))
 
