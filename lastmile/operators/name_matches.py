@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastmile.operators.extract import distinct_deliveries
 
 PIECE = 3
+#: Longs in a signature.
+WORDS = 4
+BITS = [f"bits{i}" for i in range(WORDS)]
+#: Names are looked up by their size in steps of this many pieces.
+BAND = 4
+#: Names take few bytes but much work, so they are dealt to this many tasks.
+TASKS = 64
+#: Keeps rounding from ruling out a pair; scores are compared exactly in the end.
+SLACK = 1e-6
 
 
 def plain_name(name: Column) -> Column:
@@ -20,32 +31,53 @@ def pieces(name: Column) -> Column:
     return F.when(F.char_length(name) >= PIECE, F.array_distinct(F.transform(starts, lambda i: F.substring(name, i, F.lit(PIECE)))))
 
 
+def signature(piece: Column) -> list[Column]:
+    """Aggregates of a name's pieces that tell how many pieces two names at least don't share.
+
+    Each piece flips one of 256 bits, so two signatures differ in no more bits
+    than there are pieces that only one of the names has.
+    """
+    bit = F.pmod(F.xxhash64(piece), F.lit(64 * WORDS))
+    flipped = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    return [F.bit_xor(F.when(bit.between(64 * i, 64 * i + 63), flipped).otherwise(F.lit(0).cast("long"))).alias(f"bits{i}") for i in range(WORDS)]
+
+
 def similar_names(left: DataFrame, right: DataFrame, least: float = 0.5) -> DataFrame:
     """Pairs (``left``, ``right``, ``score``) of names that share enough of their pieces.
 
     The score is the share of common pieces among all pieces of the two; both
     inputs have distinct names in a column ``name``. Pieces are put in order,
-    the rarest first. Names with the least score must then share one of the
-    first few, so only names that do are compared, and frequent pieces, which
-    would bring nearly all names together, are hardly ever looked up.
+    the rarest first. How many pieces two names must share follows from their
+    sizes, and the first piece they share must leave room for the others. So
+    names are looked up by their first few pieces and by the sizes for which
+    there is room, and frequent pieces are hardly ever looked up. Signatures
+    then rule out nearly all other pairs before any pieces are compared.
     """
-    cut = (left.select("name", F.lit(0).alias("side")).unionByName(right.select("name", F.lit(1).alias("side")))
-           .withColumn("pieces", pieces(F.col("name"))).where("pieces is not null"))
-    single = cut.select("name", "side", F.explode("pieces").alias("piece"))
-    counted = single.join(single.groupBy("piece").agg(F.count(F.lit(1)).alias("n")), "piece")
-    size = F.count(F.lit(1)).over(Window.partitionBy("name", "side"))
-    place = F.row_number().over(Window.partitionBy("name", "side").orderBy("n", "piece"))
-    first = (counted.withColumns({"size": size, "place": place})
-             .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * F.lit(least)) + 1))
+    single = (left.select("name", F.lit(0).alias("side")).unionByName(right.select("name", F.lit(1).alias("side")))
+              .repartition(TASKS, "name").select("name", "side", F.explode(pieces(F.col("name"))).alias("piece")))
+    ordered = (single.join(single.groupBy("piece").agg(F.count(F.lit(1)).alias("n")), "piece").groupBy("name", "side")
+               .agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("pieces"), F.count(F.lit(1)).alias("size"), *signature(F.col("piece"))))
+    share = least / (1 + least)  # of the pieces of both names, counted twice where both have them
 
     def looked_up(side: int, name: str) -> DataFrame:
-        return first.where(F.col("side") == side).select("piece", F.col("name").alias(name), F.col("size").alias(f"{name}_size"))
-
-    long_enough = F.least("left_size", "right_size") >= F.greatest("left_size", "right_size") * F.lit(least)
-    pairs = looked_up(0, "left").join(looked_up(1, "right"), "piece").where(long_enough).select("left", "right").distinct()
-    a, b = pieces(F.col("left")), pieces(F.col("right"))
-    score = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    return pairs.withColumn("score", score).where(F.col("score") >= least)
+        """Names by piece, with the number of pieces from that one on (``room``)."""
+        return (ordered.where(F.col("side") == side)
+                .select(F.col("name").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("size", *BITS)], F.posexplode("pieces").alias("place", "found"))
+                .withColumns({"piece": F.col("found.piece"), f"{name}_room": F.col(f"{name}_size") - F.col("place")})
+                .where(F.col(f"{name}_room") >= F.col(f"{name}_size") * F.lit(least) - SLACK).drop("place", "found"))
+
+    smallest, largest = F.col("left_size") * F.lit(least), F.col("left_room") / F.lit(share) - F.col("left_size")
+    bands = F.sequence(F.floor((smallest - SLACK) / BAND), F.floor((largest + SLACK) / BAND))
+    a = looked_up(0, "left").withColumn("band", F.explode(bands))
+    b = looked_up(1, "right").withColumn("band", F.floor(F.col("right_size") / BAND))
+    both = F.col("left_size") + F.col("right_size")
+    needed = both * F.lit(share) - SLACK
+    unshared = reduce(Column.__add__, [F.bit_count(F.col(f"left_{c}").bitwiseXOR(F.col(f"right_{c}"))) for c in BITS])
+    # The score needs a grouped value, so it is computed for the pairs that are left and not within the join.
+    pairs = (a.join(b, ["piece", "band"]).where((F.least("left_room", "right_room") >= needed) & (unshared <= both - 2 * needed))
+             .groupBy("left", "right").agg(F.max(both).alias("both")))
+    shared = F.size(F.array_intersect(pieces(F.col("left")), pieces(F.col("right"))))
+    return pairs.select("left", "right", (shared / (F.col("both") - shared)).alias("score")).where(F.col("score") >= least)
 
 
 def unregistered_customer_matches(customers: DataFrame, deliveries: DataFrame, legacy: DataFrame) -> DataFrame:
