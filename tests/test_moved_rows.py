@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from lastmile.operators.extract import distinct_deliveries
+from lastmile.plans.etl import number_staged_rows
 from tests.test_plans import plan_text
 
 
@@ -12,3 +15,14 @@ def test_trips_are_filtered_before_deliveries_are_shuffled(spark):
     assert [tuple(r) for r in even.collect()] == [(1, 4, "a")]
     plan = plan_text(even)
     assert plan.index("Exchange") < plan.index("% 2")
+
+
+def test_staged_rows_get_dense_keys_where_they_are(spark, tmp_path):
+    path = str(tmp_path / "staged")
+    spark.range(0, 100_000, 1, 2).write.parquet(path)
+    rows = (spark.read.parquet(path).withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+            .where("id % 7 != 3"))
+    keyed = number_staged_rows(rows, "key", 10)
+    keys = [r["key"] for r in keyed.orderBy("id").collect()]
+    assert sorted(keys) == list(range(11, 11 + len(keys))) and len(keys) == rows.count()
+    assert keyed.columns == ["id", "key"]
