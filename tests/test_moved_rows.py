@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from lastmile.operators.extract import distinct_deliveries
+from lastmile.plans.changes import with_changes
 from lastmile.plans.etl import number_staged_rows
 from tests.test_plans import plan_text
 
@@ -26,3 +27,12 @@ def test_staged_rows_get_dense_keys_where_they_are(spark, tmp_path):
     keys = [r["key"] for r in keyed.orderBy("id").collect()]
     assert sorted(keys) == list(range(11, 11 + len(keys))) and len(keys) == rows.count()
     assert keyed.columns == ["id", "key"]
+
+
+def test_changes_leave_out_columns_that_nobody_reads(spark, tmp_path):
+    for name, rows in (("rows", [(1, 1, "x"), (2, 2, "x")]), ("changes", [(1, 5, "y", 1), (1, None, "z", 2)])):
+        schema = "id long, n long, note string" + (", change long" if name == "changes" else "")
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / name))
+    now = with_changes(spark.read.parquet(str(tmp_path / "rows")), spark.read.parquet(str(tmp_path / "changes")), "id")
+    assert sorted(map(tuple, now.collect())) == [(1, None, "z"), (2, 2, "x")]
+    assert "note" not in plan_text(now.select("id", "n"))
