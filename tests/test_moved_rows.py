@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from lastmile.operators.extract import distinct_deliveries
+from lastmile import jobs
+from lastmile.operators.extract import delivery_extract, distinct_deliveries
 from lastmile.plans.changes import with_changes
-from lastmile.plans.etl import number_staged_rows
+from lastmile.plans.etl import batch_extract, number_staged_rows
+from lastmile.plans.warehouse import Warehouse
+from lastmile.sources.tables import read_source
+from lastmile.streaming.incremental import incremental_load
 from tests.test_plans import plan_text
 
 
@@ -36,3 +42,24 @@ def test_changes_leave_out_columns_that_nobody_reads(spark, tmp_path):
     now = with_changes(spark.read.parquet(str(tmp_path / "rows")), spark.read.parquet(str(tmp_path / "changes")), "id")
     assert sorted(map(tuple, now.collect())) == [(1, None, "z"), (2, 2, "x")]
     assert "note" not in plan_text(now.select("id", "n"))
+
+
+def test_a_load_gathers_only_repeated_deliveries(spark, sf0001, tmp_path):
+    deliveries, *others = (read_source(spark, sf0001, n) for n in jobs.EXTRACT_SOURCES)
+    twice = deliveries.unionByName(deliveries.where("delivery_id % 10 = 0"))
+    loaded = batch_extract(Warehouse(spark, str(tmp_path)), 1, twice, *others)
+    assert sorted(map(repr, loaded.collect())) == sorted(map(repr, delivery_extract(deliveries, *others).collect()))
+    repeated = {r[0] for r in spark.read.parquet(f"{tmp_path}/_repeated_ids/etl_batch_id=1").collect()}
+    assert repeated == {r[0] for r in twice.where("trip_id is not null").groupBy("delivery_id").count().where("count > 1").collect()}
+
+
+def test_deliveries_that_come_again_are_not_staged(spark, sf0001, tmp_path):
+    deliveries, *others = (read_source(spark, sf0001, n) for n in jobs.EXTRACT_SOURCES)
+    arrivals, wh = str(tmp_path / "arrivals"), Warehouse(spark, str(tmp_path / "warehouse"))
+    for _ in range(2):
+        deliveries.where("delivery_id % 3 = 0").write.mode("append").parquet(arrivals)
+        incremental_load(spark, arrivals, deliveries.schema, *others, spark.read.parquet(arrivals), wh.root,
+                         str(tmp_path / "checkpoint"), dt.date(2026, 1, 1))
+    staged = [spark.read.parquet(f"{wh.root}/_staging/etl_batch_id={n}").count() for n in (1, 2)]
+    assert staged[0] == wh.read("fact_deliveries").count() > 0 and staged[1] == 0
+    assert wh.fact_changes.numbers() == []
