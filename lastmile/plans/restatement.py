@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +11,8 @@ from pyspark.sql import types as T
 from lastmile.functions.numeric import mean_of_sum
 from lastmile.operators.corrections import CHANGED, FACT_CORRECTION_SQL, correct_facts
 from lastmile.operators.facts import FACT_LOAD_SQL
-from lastmile.plans.changes import VersionedTable
+from lastmile.plans.changes import VersionedTable, with_changes
+from lastmile.session import run_folder
 
 
 def corrected_table(spark, root: str, facts: DataFrame) -> VersionedTable:
@@ -22,9 +25,27 @@ def corrected_table(spark, root: str, facts: DataFrame) -> VersionedTable:
 
 def apply_updates(table: VersionedTable, number: int, updates: DataFrame, deliveries: DataFrame) -> None:
     """Store the facts that these updates are about, corrected, as version ``number``."""
-    ids = updates.select("delivery_id")
-    touched = table.read(number - 1).join(ids, "delivery_id", "left_semi")
-    table.write_changes(number, correct_facts(touched, updates, deliveries.join(ids, "delivery_id", "left_semi")))
+    apply_parts(table, number, [updates], deliveries)
+
+
+def apply_parts(table: VersionedTable, number: int, parts: list[DataFrame], deliveries: DataFrame) -> None:
+    """Apply updates that come in parts, as versions ``number``, ``number + 1`` and so on.
+
+    The facts and deliveries of all parts are looked up once, so that the whole
+    tables are read once, however many parts there are.
+    """
+    last, out = number - 1, run_folder(table.spark, "corrections")
+    ids = reduce(DataFrame.unionByName, [part.select("delivery_id") for part in parts])
+
+    def looked_up(name: str, rows: DataFrame) -> DataFrame:
+        rows.join(ids, "delivery_id", "left_semi").write.parquet(f"{out}/{name}", compression="zstd")
+        return table.spark.read.parquet(f"{out}/{name}")
+
+    facts = looked_up("facts", table.read(last))
+    schedule = looked_up("deliveries", deliveries.select("delivery_id", "scheduled_datetime"))
+    for version, part in enumerate(parts, number):
+        touched = with_changes(facts, table.log.rows(last, version - 1), table.key).join(part, "delivery_id", "left_semi")
+        table.write_changes(version, correct_facts(touched, part, schedule.join(part, "delivery_id", "left_semi")))
 
 
 def _figures(side: str) -> dict[str, Column]:

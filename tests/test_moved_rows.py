@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lastmile import jobs
 from lastmile.operators.extract import delivery_extract, distinct_deliveries
+from lastmile.plans import restatement
 from lastmile.plans.changes import with_changes
 from lastmile.plans.etl import batch_extract, number_staged_rows
 from lastmile.plans.warehouse import Warehouse
@@ -63,3 +64,18 @@ def test_deliveries_that_come_again_are_not_staged(spark, sf0001, tmp_path):
     staged = [spark.read.parquet(f"{wh.root}/_staging/etl_batch_id={n}").count() for n in (1, 2)]
     assert staged[0] == wh.read("fact_deliveries").count() > 0 and staged[1] == 0
     assert wh.fact_changes.numbers() == []
+
+
+def test_updates_in_parts_read_the_whole_table_once(spark, sf0001, tmp_path, monkeypatch):
+    facts, deliveries = jobs.fact_load(spark, sf0001), read_source(spark, sf0001, "deliveries")
+    updates = read_source(spark, sf0001, "delivery_updates")
+    parts = [updates.where(F.col("update_id") % 3 == n) for n in range(3)]
+    single, together = (restatement.corrected_table(spark, str(tmp_path / name), facts) for name in ("single", "together"))
+    for number, part in enumerate(parts, 1):
+        restatement.apply_updates(single, number, part, deliveries)
+    reads, read = [], together.read
+    monkeypatch.setattr(together, "read", lambda as_of=None: reads.append(as_of) or read(as_of))
+    restatement.apply_parts(together, 1, parts, deliveries)
+    assert reads == [0]
+    for number in (1, 2, 3):
+        assert sorted(map(repr, read(number).collect())) == sorted(map(repr, single.read(number).collect()))
