@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lastmile import jobs
 from lastmile.operators.extract import delivery_extract, distinct_deliveries
-from lastmile.plans import restatement
+from lastmile.plans import etl, restatement
 from lastmile.plans.changes import with_changes
 from lastmile.plans.etl import batch_extract, number_staged_rows
 from lastmile.plans.warehouse import Warehouse
@@ -79,3 +79,30 @@ def test_updates_in_parts_read_the_whole_table_once(spark, sf0001, tmp_path, mon
     assert reads == [0]
     for number in (1, 2, 3):
         assert sorted(map(repr, read(number).collect())) == sorted(map(repr, single.read(number).collect()))
+
+
+def test_deliveries_of_busy_customers_are_looked_up_where_they_are(spark, sf0001, tmp_path, monkeypatch):
+    kpis = jobs._kpis(spark, sf0001)
+    nameless = kpis.limit(1).withColumns({"delivery_id": F.lit(10**9), "customer_name": F.lit(None).cast("string")})
+    drivers, routes = read_source(spark, sf0001, "drivers"), read_source(spark, sf0001, "routes")
+    looked_up, resolve_keys = [], etl.fx.resolve_keys
+    monkeypatch.setattr(etl.fx, "resolve_keys", lambda rows, *dims: looked_up.append(rows) or resolve_keys(rows, *dims))
+
+    def load(name):
+        wh = Warehouse(spark, str(tmp_path / name))
+        for _ in range(2):
+            staged = etl.stage_kpis(wh, kpis.unionByName(nameless), 1)
+            etl.load_batch(spark, wh, staged, drivers, routes, 1, dt.date(2026, 1, 1), dt.datetime(2026, 1, 1))
+            names = wh.read("dim_customer").select("customer_key", "customer_name")
+            yield sorted(map(repr, wh.read("fact_deliveries").drop("delivery_key").join(names, "customer_key").collect()))
+
+    first, again = load("moved")
+    assert first == again and len(first) == kpis.count() + 1
+    monkeypatch.setattr(etl, "BUSY_CUSTOMERS", 5)
+    looked_up.clear()
+    loads = load("busy")
+    assert next(loads) == first
+    moved, kept = ({r[0]: r[1] for r in rows.groupBy("customer_name").count().collect()} for rows in looked_up)
+    assert 0 < len(kept) <= 5 and min(kept.values()) > max(moved.values()) and None in moved
+    assert sum(kept.values()) + sum(moved.values()) == len(first)
+    assert next(loads) == first
